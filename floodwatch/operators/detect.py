@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 from floodwatch.functions.ratios import ratio_or_null
 from floodwatch.functions.scoring import DEFAULT_PROFILE, SCORED_FEATURES, AttackProfile, flagged, score
 
-ACTUAL = F.col("is_ddos")
-PREDICTED = F.col("predicted")
+
+def _actual():
+    return F.col("is_ddos")
+
+
+def _predicted():
+    return F.col("predicted")
 
 
 def score_records(rated: DataFrame, profile: AttackProfile = DEFAULT_PROFILE) -> DataFrame:
@@ -38,19 +43,19 @@ def _cells(actual, predicted, suffix: str = ""):
 
 def confusion_matrix(flagged_rows: DataFrame) -> DataFrame:
     """One row ``(tp, fp, fn, tn)``: each record's own label against its verdict."""
-    return flagged_rows.agg(*_cells(ACTUAL, PREDICTED))
+    return flagged_rows.agg(*_cells(_actual(), _predicted()))
 
 
 def confusion_by(flagged_rows: DataFrame, by: list[str]) -> DataFrame:
     """Confusion counts per group."""
-    return flagged_rows.groupBy(*by).agg(*_cells(ACTUAL, PREDICTED))
+    return flagged_rows.groupBy(*by).agg(*_cells(_actual(), _predicted()))
 
 
 def threshold_sweep(scored: DataFrame, cutoffs: list[tuple[float, bool]]) -> DataFrame:
     """One confusion row per ``(threshold, inclusive)`` cut-off, all from one pass."""
     aggs = []
     for i, (thr, inc) in enumerate(cutoffs):
-        aggs.extend(_cells(ACTUAL, flagged(F.col("score"), thr, inc), f"_{i}"))
+        aggs.extend(_cells(_actual(), flagged(F.col("score"), thr, inc), f"_{i}"))
     wide = scored.agg(*aggs)
     rows = F.array(
         *[

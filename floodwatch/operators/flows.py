@@ -15,7 +15,9 @@ from floodwatch.operators.joins import skew_safe_lookup_join
 from floodwatch.schema import FLOW_FEATURES, FLOW_KEY
 from floodwatch.session import materialize
 
-TIMED = F.col("duration") > 0
+
+def _timed():
+    return F.col("duration") > 0
 
 
 def flow_rollup(records: DataFrame) -> DataFrame:
@@ -26,7 +28,7 @@ def flow_rollup(records: DataFrame) -> DataFrame:
     task in the shuffle, not one per record.
     """
     return (
-        records.filter(TIMED)
+        records.filter(_timed())
         .groupBy(*FLOW_KEY)
         .agg(
             F.bool_or("is_ddos").alias("is_ddos"),
@@ -52,10 +54,10 @@ def flow_table(records: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("n_records"),
             F.count_if(F.col("is_ddos")).alias("n_ddos"),
             F.count_if(~F.col("is_ddos")).alias("n_legit"),
-            F.count_if(TIMED).alias("n_timed"),
-            F.sum(F.when(TIMED, F.col("packets"))).alias("packets"),
-            F.sum(F.when(TIMED, F.col("bytes"))).alias("bytes"),
-            F.sum(F.when(TIMED, F.col("duration"))).alias("duration"),
+            F.count_if(_timed()).alias("n_timed"),
+            F.sum(F.when(_timed(), F.col("packets"))).alias("packets"),
+            F.sum(F.when(_timed(), F.col("bytes"))).alias("bytes"),
+            F.sum(F.when(_timed(), F.col("duration"))).alias("duration"),
         )
         .withColumn("flow_rate", ratio_or_zero(F.col("packets"), F.col("duration")))
         .withColumn("flow_byte_rate", ratio_or_zero(F.col("bytes"), F.col("duration")))

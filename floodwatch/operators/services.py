@@ -59,7 +59,7 @@ def top_services(ranked: DataFrame, k: int = 2) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("rank") <= k, F.col("n"))), F.lit(0)).alias("_top"),
         F.count_if(F.col("rank") <= k).alias("_k"),
     )
-    top = ranked.filter(F.col("rank") <= k).withColumn("_t", F.sum("n").over(Window.partitionBy()))
+    top = ranked.withColumn("_t", F.sum("n").over(Window.partitionBy())).filter(F.col("rank") <= k)
     top_rows = top.select(
         "rank",
         F.concat_ws(" - ", F.col("port").cast("string"), F.col("protocol")).alias("service"),

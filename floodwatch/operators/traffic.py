@@ -13,9 +13,17 @@ from pyspark.sql import functions as F
 from floodwatch.functions.ratios import percent
 from floodwatch.schema import TRANSPORT_PROTOCOLS
 
-TIMED = F.col("duration") > 0
-ATTACK = F.col("is_ddos")
-LEGIT = ~F.col("is_ddos")
+
+def _timed():
+    return F.col("duration") > 0
+
+
+def _attack():
+    return F.col("is_ddos")
+
+
+def _legit():
+    return ~F.col("is_ddos")
 
 
 def filter_class(records: DataFrame, is_ddos: bool) -> DataFrame:
@@ -25,7 +33,7 @@ def filter_class(records: DataFrame, is_ddos: bool) -> DataFrame:
 
 def filter_timed(records: DataFrame) -> DataFrame:
     """Records with a positive duration, the base of every rate."""
-    return records.filter(TIMED)
+    return records.filter(_timed())
 
 
 def timed_records_by_class(records: DataFrame, is_ddos: bool = True) -> DataFrame:
@@ -37,10 +45,10 @@ def record_counts(records: DataFrame) -> DataFrame:
     """One row: all records, per class, and per class among timed records."""
     return records.agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(ATTACK).alias("n_ddos"),
-        F.count_if(LEGIT).alias("n_legit"),
-        F.count_if(ATTACK & TIMED).alias("n_ddos_timed"),
-        F.count_if(LEGIT & TIMED).alias("n_legit_timed"),
+        F.count_if(_attack()).alias("n_ddos"),
+        F.count_if(_legit()).alias("n_legit"),
+        F.count_if(_attack() & _timed()).alias("n_ddos_timed"),
+        F.count_if(_legit() & _timed()).alias("n_legit_timed"),
     ).select(*[F.col(c).cast("bigint").alias(c) for c in ("n", "n_ddos", "n_legit", "n_ddos_timed", "n_legit_timed")])
 
 
@@ -64,7 +72,7 @@ def protocol_share(records: DataFrame) -> DataFrame:
 
     Both protocols always get a row; the share is null when there is no attack.
     """
-    attacks = records.filter(ATTACK)
+    attacks = records.filter(_attack())
     counts = attacks.agg(
         F.count(F.lit(1)).alias("_all"),
         *[F.count_if(F.col("protocol") == F.lit(p)).alias(p) for p in TRANSPORT_PROTOCOLS],
@@ -82,7 +90,7 @@ def destination_bytes(records: DataFrame) -> DataFrame:
     """
     return records.groupBy("dst_addr").agg(
         (F.sum("bytes") / F.lit(1024.0)).alias("total_kb"),
-        (F.sum(F.when(ATTACK, F.col("bytes"))) / F.lit(1024.0)).alias("ddos_kb"),
+        (F.sum(F.when(_attack(), F.col("bytes"))) / F.lit(1024.0)).alias("ddos_kb"),
     )
 
 
@@ -113,14 +121,14 @@ def target_traffic(volumes: DataFrame, k: int = 5) -> DataFrame:
 
 def attack_time_span(records: DataFrame) -> DataFrame:
     """One row: earliest and latest start time of any attack record (nulls if none)."""
-    return records.filter(ATTACK).agg(
+    return records.filter(_attack()).agg(
         F.min("start_time").alias("first_start"), F.max("start_time").alias("last_start")
     )
 
 
 def attack_time_span_by_target(records: DataFrame) -> DataFrame:
     """Per attacked address: attack records and their earliest and latest start time."""
-    return records.filter(ATTACK).groupBy("dst_addr").agg(
+    return records.filter(_attack()).groupBy("dst_addr").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),
         F.min("start_time").alias("first_start"),
         F.max("start_time").alias("last_start"),
