@@ -11,7 +11,7 @@ from floodwatch.plans.records_sql import (
 )
 
 
-def _fixed_score() -> str:
+def fixed_score_sql() -> str:
     p = DEFAULT_PROFILE
     addrs = ", ".join(f"'{a}'" for a in p.addresses)
     terms = [f"(CASE WHEN dst_port = {p.port} THEN 1 ELSE 0 END)", f"(CASE WHEN dst_addr IN ({addrs}) THEN 1 ELSE 0 END)"]
@@ -23,7 +23,7 @@ def _fixed_score() -> str:
 
 SCORE_RECORDS_SQL = f"""
 WITH v AS ({VALID_FLOW_RECORDS_SQL}), a AS ({attach_flow_rates_sql('v')})
-SELECT record_id, is_ddos, {_fixed_score()} AS score FROM a
+SELECT record_id, is_ddos, {fixed_score_sql()} AS score FROM a
 """
 
 FLAG_DDOS_SQL = f"SELECT *, score > 0.5 AS predicted FROM ({SCORE_RECORDS_SQL})"
@@ -54,7 +54,7 @@ FROM ({DETECTION_CONFUSION_MATRIX_SQL})
 
 CONFUSION_BY_TARGET_SQL = f"""
 WITH v AS ({VALID_FLOW_RECORDS_SQL}), a AS ({attach_flow_rates_sql('v')})
-SELECT dst_addr, {_CELLS} FROM (SELECT *, {_fixed_score()} > 0.5 AS predicted FROM a) GROUP BY dst_addr
+SELECT dst_addr, {_CELLS} FROM (SELECT *, {fixed_score_sql()} > 0.5 AS predicted FROM a) GROUP BY dst_addr
 """
 
 
@@ -128,7 +128,7 @@ SELECT {_CELLS} FROM (SELECT *, {_fitted_score()} > 0.5 AS predicted FROM a)
 _CAPTURE_ATTACHED = attach_flow_rates_sql("r")
 CAPTURE_CONFUSION_MATRIX_SQL = f"""
 WITH r AS ({INGEST_CAPTURE_RECORDS_SQL}), a AS ({_CAPTURE_ATTACHED})
-SELECT {_CELLS} FROM (SELECT *, {_fixed_score()} > 0.5 AS predicted FROM a)
+SELECT {_CELLS} FROM (SELECT *, {fixed_score_sql()} > 0.5 AS predicted FROM a)
 """
 
 CAPTURE_CLASS_SHARE_SQL = class_share_sql(f"r AS ({INGEST_CAPTURE_RECORDS_SQL})")

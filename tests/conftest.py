@@ -47,7 +47,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -57,9 +57,24 @@ def _norm(v):
     return v
 
 
+def _sort_key(row: tuple) -> str:
+    return repr(tuple(float(f"{v:.10g}") if isinstance(v, float) else v for v in row))
+
+
 def normalized_rows(rows) -> list[tuple]:
-    out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def rows_equal(a: tuple, b: tuple) -> bool:
+    return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -77,5 +92,5 @@ def assert_same(spark_df, con, sql: str) -> None:
     d_cols, d_rows = duck_rows(con, sql)
     assert s_cols == d_cols
     assert len(s_rows) == len(d_rows)
-    mismatched = [(a, b) for a, b in zip(s_rows, d_rows) if a != b]
+    mismatched = [(a, b) for a, b in zip(s_rows, d_rows) if not rows_equal(a, b)]
     assert not mismatched, mismatched[:5]
