@@ -15,6 +15,9 @@ from floodwatch.operators.joins import skew_safe_lookup_join
 from floodwatch.schema import FLOW_FEATURES, FLOW_KEY
 from floodwatch.session import materialize
 
+# Only the source address of a flow key may be null; it must match null.
+NULLABLE_KEY = ["src_addr"]
+
 
 def _timed():
     return F.col("duration") > 0
@@ -115,9 +118,11 @@ def attach_flow_rates(records: DataFrame, hot_share: float = 0.02) -> DataFrame:
     folder; records are joined back to it by flow key with hot flows salted, so a flow
     holding a third of all records is spread over many tasks.
     """
-    table = materialize(flow_table(records))
+    table = materialize(flow_table(records), "flow_table")
     flows = table.filter(F.col("n_timed") > 0).select(*FLOW_KEY, "flow_rate", "flow_byte_rate", "n_records")
-    joined = skew_safe_lookup_join(records, flows, FLOW_KEY, "n_records", hot_share=hot_share)
+    joined = skew_safe_lookup_join(
+        records, flows, FLOW_KEY, "n_records", hot_share=hot_share, nullable=NULLABLE_KEY
+    )
     return joined.select(
         *records.columns,
         ratio_or_zero(F.col("bytes"), F.col("duration")).alias("byte_rate"),

@@ -9,50 +9,49 @@ partitions; the hot-key list is small by construction and is broadcast.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from floodwatch.session import shuffle_partitions
 
 
 def null_safe_join(
-    left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner", extra: list[str] | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    extra: list[str] | None = None,
+    nullable: list[str] | None = None,
 ) -> DataFrame:
-    """Join on ``keys`` (plus ``extra`` plain keys) with null matching null.
+    """Join on ``keys`` (plus ``extra`` plain keys), with null matching null.
 
-    Output: every column of ``left`` followed by the non-key columns of ``right``.
-    Spark plans ``<=>`` keys as ordinary hash or sort-merge join keys.
+    ``nullable`` names the keys compared null-safely (default: all of them); the others
+    use plain equality, which hashes cheaper. Output: every column of ``left`` followed
+    by the non-key columns of ``right``. Spark plans ``<=>`` keys as ordinary hash or
+    sort-merge join keys.
     """
     extra = extra or []
+    nullable = keys if nullable is None else nullable
     lcols, rcols = left.columns, [c for c in right.columns if c not in keys and c not in extra]
     lft, rgt = left.alias("_l"), right.alias("_r")
     cond = None
-    for k in keys:
-        c = F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}"))
+    for k in [*keys, *extra]:
+        lk, rk = F.col(f"_l.{k}"), F.col(f"_r.{k}")
+        c = lk.eqNullSafe(rk) if k in nullable else lk == rk
         cond = c if cond is None else cond & c
-    for k in extra:
-        cond = cond & (F.col(f"_l.{k}") == F.col(f"_r.{k}"))
     joined = lft.join(rgt, cond, how)
     if how in ("left_semi", "left_anti"):
         return joined.select(*[F.col(f"_l.{c}").alias(c) for c in lcols])
     return joined.select(*[F.col(f"_l.{c}").alias(c) for c in lcols], *[F.col(f"_r.{c}").alias(c) for c in rcols])
 
 
-def hot_keys(lookup: DataFrame, keys: list[str], weight: str, hot_share: float) -> tuple[list, int]:
-    """Keys whose ``weight`` is at least ``hot_share`` of the total, and that total.
-
-    At most ``1 / hot_share`` keys qualify, so the list is bounded whatever the data
-    size. Two small actions; ``lookup`` should already be materialised.
-    """
-    total = lookup.agg(F.sum(weight)).first()[0] or 0
-    if total == 0:
-        return [], 0
-    threshold = max(1, math.ceil(hot_share * total))
-    rows = lookup.filter(F.col(weight) >= threshold).select(*keys, weight).collect()
-    return rows, int(total)
+def _key_condition(left: str, right: str, keys: list[str], nullable: list[str]):
+    cond = None
+    for k in keys:
+        lk, rk = F.col(f"{left}.{k}"), F.col(f"{right}.{k}")
+        c = lk.eqNullSafe(rk) if k in nullable else lk == rk
+        cond = c if cond is None else cond & c
+    return cond
 
 
 def skew_safe_lookup_join(
@@ -62,42 +61,58 @@ def skew_safe_lookup_join(
     weight: str,
     hot_share: float = 0.02,
     salt_by: list[str] | None = None,
+    nullable: list[str] | None = None,
 ) -> DataFrame:
     """Inner many-to-one join of ``big`` to ``lookup`` (one row per key) on ``keys``.
 
-    ``lookup[weight]`` is the number of ``big`` rows expected per key. Keys holding at
-    least ``hot_share`` of all rows are hot: their ``big`` rows are spread over
-    ``salts`` partitions by a deterministic hash of ``salt_by`` columns (so a retried
-    task sends every row to the same place), and their lookup row is replicated once
-    per salt. Cold keys join with salt 0. The number of salts of a hot key is sized so
-    that each piece is about one average shuffle partition.
+    ``lookup[weight]`` is the number of ``big`` rows expected per key; ``lookup`` should
+    be materialised, since it is read three times. Keys holding at least ``hot_share``
+    of all rows are hot, so at most ``1 / hot_share`` keys qualify and the hot-key table
+    is broadcast whatever the data size. A hot key's ``big`` rows are spread over
+    several salts by a deterministic hash of ``salt_by`` columns (a retried task sends
+    every row to the same place) and its lookup row is replicated once per salt; cold
+    keys join with salt 0. A hot key gets about one salt per average shuffle partition
+    it would otherwise fill. The total weight is a scalar subquery, so the whole plan
+    stays lazy.
     """
-    hot, total = hot_keys(lookup, keys, weight, hot_share)
-    out_lookup = lookup.drop(weight)
-    if not hot:
-        return null_safe_join(big, out_lookup, keys)
+    nullable = keys if nullable is None else nullable
     parts = shuffle_partitions(big.sparkSession)
-    key_fields = [f for f in lookup.schema.fields if f.name in keys]
-    schema = T.StructType([*key_fields, T.StructField("_salts", T.IntegerType(), False)])
-    salted = [
-        (*[r[k] for k in keys], int(min(4 * parts, max(2, math.ceil(r[weight] * parts / total)))))
-        for r in hot
-    ]
-    hot_df = F.broadcast(big.sparkSession.createDataFrame(salted, schema))
-    salt_cols = salt_by or big.columns
-    big_salted = null_safe_join(big, hot_df, keys, "left").withColumn(
-        "_salt",
-        F.when(
-            F.col("_salts").isNotNull(), F.pmod(F.xxhash64(*salt_cols), F.col("_salts").cast("bigint"))
-        ).otherwise(F.lit(0).cast("bigint")),
-    ).drop("_salts")
-    lookup_salted = null_safe_join(out_lookup, hot_df, keys, "left").withColumn(
-        "_salt",
+    total = lookup.agg(F.sum(weight)).scalar()
+    salts = F.least(
+        F.lit(4 * parts), F.greatest(F.lit(2), F.ceil(F.col(weight) * F.lit(parts) / total))
+    ).cast("bigint")
+    hot = F.broadcast(
+        lookup.filter(F.col(weight) >= F.lit(hot_share) * total).select(
+            *[F.col(k).alias(f"_h_{k}") for k in keys], salts.alias("_salts")
+        )
+    ).alias("_h")
+    hot_keys = [f"_h_{k}" for k in keys]
+
+    def hot_condition(side: str):
+        cond = None
+        for k, hk in zip(keys, hot_keys):
+            lk, rk = F.col(f"{side}.{k}"), F.col(f"_h.{hk}")
+            c = lk.eqNullSafe(rk) if k in nullable else lk == rk
+            cond = c if cond is None else cond & c
+        return cond
+
+    salt_cols = [F.col(f"_b.{c}") for c in (salt_by or big.columns)]
+    big_salted = big.alias("_b").join(hot, hot_condition("_b"), "left").select(
+        *[F.col(f"_b.{c}").alias(c) for c in big.columns],
+        F.when(F.col("_h._salts").isNotNull(), F.pmod(F.xxhash64(*salt_cols), F.col("_h._salts")))
+        .otherwise(F.lit(0).cast("bigint"))
+        .alias("_salt"),
+    )
+    values = [c for c in lookup.columns if c not in keys and c != weight]
+    lookup_salted = lookup.alias("_k").join(hot, hot_condition("_k"), "left").select(
+        *[F.col(f"_k.{c}").alias(c) for c in keys],
+        *[F.col(f"_k.{c}").alias(c) for c in values],
         F.explode(
-            F.when(
-                F.col("_salts").isNotNull(),
-                F.sequence(F.lit(0).cast("bigint"), (F.col("_salts") - 1).cast("bigint")),
-            ).otherwise(F.array(F.lit(0).cast("bigint")))
-        ),
-    ).drop("_salts")
-    return null_safe_join(big_salted, lookup_salted, keys, extra=["_salt"]).drop("_salt")
+            F.when(F.col("_h._salts").isNotNull(), F.sequence(F.lit(0).cast("bigint"), F.col("_h._salts") - 1))
+            .otherwise(F.array(F.lit(0).cast("bigint")))
+        ).alias("_salt"),
+    )
+    cond = _key_condition("_l", "_r", keys, nullable) & (F.col("_l._salt") == F.col("_r._salt"))
+    return big_salted.alias("_l").join(lookup_salted.alias("_r"), cond, "inner").select(
+        *[F.col(f"_l.{c}").alias(c) for c in big.columns], *[F.col(f"_r.{c}").alias(c) for c in values]
+    )

@@ -93,7 +93,8 @@ def exact_quantiles(
     fractions = QUARTILES if fractions is None else fractions
     spark = df.sparkSession
     counts = materialize(
-        df.filter(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
+        df.filter(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c")),
+        "value_counts",
     )
     stats = counts.groupBy(*by).agg(
         F.sum("_c").cast("bigint").alias("n"),

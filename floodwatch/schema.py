@@ -102,3 +102,11 @@ LIVE_RECORD_COLUMNS = [
 # Names of the four per-record feature series.
 FEATURES = ("packets", "bytes", "rate", "byte_rate")
 FLOW_FEATURES = ("flow_rate", "flow_byte_rate")
+
+# Known table schemas, so reads skip schema inference from file footers.
+TABLE_SCHEMAS = {
+    "flow_records": FLOW_RECORD_SCHEMA,
+    "capture_lines": CAPTURE_LINE_SCHEMA,
+    "live_lines": LIVE_LINE_SCHEMA,
+    "port_lines": PORT_LINE_SCHEMA,
+}

@@ -7,10 +7,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from floodwatch.schema import TABLE_SCHEMAS
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read one Parquet table ``<data_dir>/<name>.parquet``.
+
+    Tables with a known layout are read with their declared schema, which skips
+    schema inference from file footers.
+    """
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -39,14 +48,17 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/floodwatch/{purpose}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, purpose: str = "intermediate") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     Used for intermediates that several later passes read (the flow table, value
-    counts for order statistics), so a lost executor costs a re-read, not a recompute.
+    counts for order statistics): it is computed once, its lineage is cut, and a lost
+    executor costs a re-read rather than a recompute. Reading it back as Parquet also
+    gives the planner its real size for join planning.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
