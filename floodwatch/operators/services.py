@@ -1,7 +1,7 @@
 """Attacked services: counts per (port, protocol), catalogue labels, ranking and top-k.
 
 Counts are aggregated before the catalogue join, so the join sees one row per
-attacked service rather than one per record. The catalogue is a fixed reference table;
+attacked service rather than one per record. The catalogue is a fixed lookup table;
 Spark broadcasts it when its measured size is under the broadcast threshold and falls
 back to a shuffle join otherwise.
 """

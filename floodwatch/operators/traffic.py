@@ -133,3 +133,23 @@ def attack_time_span_by_target(records: DataFrame) -> DataFrame:
         F.min("start_time").alias("first_start"),
         F.max("start_time").alias("last_start"),
     )
+
+
+def attack_rate_timeline(records: DataFrame, minutes: int = 1) -> DataFrame:
+    """Attack records, packets and kilobytes per destination per tumbling window of start time.
+
+    Windows are aligned to the epoch, so the result does not depend on the session time
+    zone; the grouping combines map-side, so a flooded target costs one partial row per
+    task and window.
+    """
+    win = F.window("start_time", f"{minutes} minutes")
+    return (
+        records.filter(_attack())
+        .groupBy("dst_addr", win.alias("_w"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("n"),
+            F.sum("packets").cast("bigint").alias("packets"),
+            (F.sum("bytes") / F.lit(1024.0)).alias("kb"),
+        )
+        .select("dst_addr", F.col("_w.start").alias("minute"), "n", "packets", "kb")
+    )

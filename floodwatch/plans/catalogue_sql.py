@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the port catalogue and attacked-service jobs."""
+"""DuckDB SQL stating independently the results of the port catalogue and attacked-service jobs."""
 
 from floodwatch.plans.records_sql import VALID_FLOW_RECORDS_SQL
 

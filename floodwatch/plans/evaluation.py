@@ -18,8 +18,8 @@ from floodwatch.plans.records import valid_flow_records
 from floodwatch.session import read_table
 from floodwatch.sources.capture import parse_capture_lines
 
-# The cut-offs the original analyses used: strict 0.5, inclusive 0.5 and inclusive 0.1.
-REFERENCE_CUTOFFS = [(0.5, False), (0.5, True), (0.1, True)]
+# Cut-offs compared by the sweep: the strict default 0.5, the inclusive 0.5, and a permissive inclusive 0.1.
+STANDARD_CUTOFFS = [(0.5, False), (0.5, True), (0.1, True)]
 
 
 def scored(records: DataFrame, profile: AttackProfile = DEFAULT_PROFILE) -> DataFrame:
@@ -43,8 +43,8 @@ def detection_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_sweep_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confusion matrices at each reference cut-off, from one pass over the scores."""
-    return detect.threshold_sweep(score_records(spark, data_dir), REFERENCE_CUTOFFS)
+    """Confusion matrices at each standard cut-off, from one pass over the scores."""
+    return detect.threshold_sweep(score_records(spark, data_dir), STANDARD_CUTOFFS)
 
 
 def detection_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:

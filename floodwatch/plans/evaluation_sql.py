@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for scoring, flagging and evaluation jobs."""
+"""DuckDB SQL stating independently the results of scoring, flagging and evaluation jobs."""
 
 from floodwatch.functions.scoring import DEFAULT_PROFILE, SCORED_FEATURES
 from floodwatch.plans.catalogue_sql import PARSED_PORT_LINES_SQL, rank_services_sql

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for parsing raw capture and live lines."""
+"""DuckDB SQL stating independently the results of parsing raw capture and live lines."""
 
 _INTEGER = "'[+-]?[0-9]+'"
 _DIGITS = "'[0-9]+'"

@@ -145,3 +145,8 @@ def feature_density_curves(spark: SparkSession, data_dir: str, points: int = 101
 def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of each feature series in one pass."""
     return stats.approx_feature_quartiles(record_features(spark, data_dir))
+
+
+def attack_rate_timeline(spark: SparkSession, data_dir: str, minutes: int = 1) -> DataFrame:
+    """Attack volume per destination per minute of start time."""
+    return traffic.attack_rate_timeline(valid_flow_records(spark, data_dir), minutes)

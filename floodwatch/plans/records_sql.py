@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the flow-record jobs return.
+"""DuckDB SQL stating independently what the flow-record jobs return.
 
 Each constant reads the tables as views named after them and returns the same columns
 as the job of the same name; tests compare the two.
@@ -243,3 +243,17 @@ SELECT a.capture_file, CAST(a.rows AS BIGINT) AS rows, CAST(d.distinct_rows AS B
        CAST(a.rows - d.distinct_rows AS BIGINT) AS repeated, CAST(coalesce(c.copied_ids, 0) AS BIGINT) AS copied_ids
 FROM a JOIN d USING (capture_file) LEFT JOIN c USING (capture_file)
 """
+
+PACKET_FEATURE_REPORT_SQL = f"""
+WITH {_V}, {feature_profile_ctes('v')}
+SELECT fences.is_ddos, fences.feature, fences.n AS n_all, fences.min, fences.q1, fences.median, fences.q3,
+       fences.max, fences.lower, fences.upper, p.n, p.mean, p.stddev
+FROM fences JOIN p USING (is_ddos, feature)
+"""
+
+ATTACK_RATE_TIMELINE_SQL = f"""
+WITH {_V}
+SELECT dst_addr, time_bucket(INTERVAL '1 minute', start_time) AS minute, CAST(count(*) AS BIGINT) AS n,
+       CAST(sum(packets) AS BIGINT) AS packets, CAST(sum(bytes) AS DOUBLE) / 1024 AS kb
+FROM v WHERE is_ddos GROUP BY dst_addr, time_bucket(INTERVAL '1 minute', start_time)
+"""

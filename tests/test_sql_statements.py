@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns the same rows as DuckDB does."""
+"""Every job with an SQL statement of its result returns the same rows as DuckDB does."""
 
 from __future__ import annotations
 
@@ -33,6 +33,8 @@ CASES = {
     "fit_gaussian": (records.fit_gaussian, records_sql.FIT_GAUSSIAN_SQL),
     "packet_feature_profile": (records.packet_feature_profile, records_sql.PACKET_FEATURE_PROFILE_SQL),
     "feature_density_curves": (records.feature_density_curves, records_sql.FEATURE_DENSITY_CURVES_SQL),
+    "packet_feature_report": (records.packet_feature_report, records_sql.PACKET_FEATURE_REPORT_SQL),
+    "attack_rate_timeline": (records.attack_rate_timeline, records_sql.ATTACK_RATE_TIMELINE_SQL),
     "ingest_port_catalogue": (catalogue.ingest_port_catalogue, catalogue_sql.INGEST_PORT_CATALOGUE_SQL),
     "port_catalogue_duplicates": (catalogue.port_catalogue_duplicates, catalogue_sql.PORT_CATALOGUE_DUPLICATES_SQL),
     "port_catalogue_dedup": (catalogue.port_catalogue_dedup, catalogue_sql.PORT_CATALOGUE_DEDUP_SQL),
@@ -66,7 +68,7 @@ def dataset(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, dataset, name):
+def test_job_matches_sql(spark, dataset, name):
     path, con = dataset
     job, sql = CASES[name]
     assert_same(job(spark, path), con, sql)
