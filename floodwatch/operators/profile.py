@@ -34,7 +34,7 @@ def fit_profile(records: DataFrame, catalogue: DataFrame, addresses: int = 4) ->
     feats = stats.feature_profile(stats.record_features(records)).filter(F.col("is_ddos"))
     rates = flows.flow_rate_profile(flows.flow_rollup(records)).filter(F.col("is_ddos"))
     fitted = feats.select("feature", "mean", "stddev").unionByName(rates.select("feature", "mean", "stddev"))
-    expected = spark.createDataFrame([(f,) for f in SCORED_FEATURES], "term string")
+    expected = spark.range(1).select(F.explode(F.array(*[F.lit(f) for f in SCORED_FEATURES])).alias("term"))
     checked = expected.join(F.broadcast(fitted.withColumnRenamed("feature", "term")), "term", "left").select(
         "term",
         F.lit(None).cast("string").alias("value"),

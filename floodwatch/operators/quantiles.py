@@ -23,7 +23,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from floodwatch.operators.joins import null_safe_join
 from floodwatch.session import materialize
@@ -90,12 +89,32 @@ def exact_quantiles(
     ``by`` must define a modest number of series (each gets a row of statistics on the
     driver). Null values are ignored.
     """
-    fractions = QUARTILES if fractions is None else fractions
-    spark = df.sparkSession
-    counts = materialize(
+    counts = value_counts(df, value, by)
+    return quantiles_from_counts(counts, value, by, fractions, max_rows, buckets)
+
+
+def value_counts(df: DataFrame, value: str, by: list[str]) -> DataFrame:
+    """Distinct non-null values per series with their counts ``_c``, materialised once.
+
+    Aggregated with map-side combining, so repeated values cost one row per task; the
+    table is written to the checkpoint folder because several passes read it.
+    """
+    return materialize(
         df.filter(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c")),
         "value_counts",
     )
+
+
+def quantiles_from_counts(
+    counts: DataFrame,
+    value: str,
+    by: list[str],
+    fractions: dict[str, tuple[int, int]] | None = None,
+    max_rows: int = 1_000_000,
+    buckets: int = 64,
+) -> DataFrame:
+    """:func:`exact_quantiles` over a table from :func:`value_counts`."""
+    fractions = QUARTILES if fractions is None else fractions
     stats = counts.groupBy(*by).agg(
         F.sum("_c").cast("bigint").alias("n"),
         F.count(F.lit(1)).alias("_rows"),
@@ -166,18 +185,20 @@ def exact_quantiles(
     cand = counts.withColumn("_rid", _range_id(by, value, used)).filter(F.col("_rid").isNotNull())
     order = Window.partitionBy("_rid").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = cand.withColumn("_cum", F.sum("_c").over(order))
-    wanted = spark.createDataFrame(
-        targets,
-        T.StructType(
-            [
-                T.StructField("_rid", T.IntegerType()),
-                T.StructField("_name", T.StringType()),
-                T.StructField("_offset", T.LongType()),
-            ]
-        ),
-    )
-    picked = numbered.join(F.broadcast(wanted), "_rid").filter(
-        (F.col("_cum") - F.col("_c") <= F.col("_offset")) & (F.col("_offset") < F.col("_cum"))
+    # Each wanted position is a literal condition on (range, running count), so the plan
+    # needs no driver-built table; several positions may land on the same value.
+    hits = [
+        ((F.col("_rid") == F.lit(rid)) & (F.col("_cum") - F.col("_c") <= F.lit(off)) & (F.lit(off) < F.col("_cum")), name)
+        for rid, name, off in targets
+    ]
+    any_hit = None
+    for cond, _ in hits:
+        any_hit = cond if any_hit is None else any_hit | cond
+    names = F.array(*[F.when(cond, F.lit(name)) for cond, name in hits])
+    picked = (
+        numbered.filter(any_hit)
+        .select(*by, value, F.explode(names).alias("_name"))
+        .filter(F.col("_name").isNotNull())
     )
     pivot = picked.groupBy(*by).agg(
         *[F.max(F.when(F.col("_name") == F.lit(name), F.col(value))).alias(name) for name in fractions]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floodwatch.operators.joins import null_safe_join
-from floodwatch.operators.quantiles import approx_quantiles, exact_quantiles
+from floodwatch.operators.quantiles import approx_quantiles, exact_quantiles, quantiles_from_counts, value_counts
 
 SERIES = ["is_ddos", "feature"]
 
@@ -73,17 +73,46 @@ def fit_gaussian(features: DataFrame, by: list[str] | None = None) -> DataFrame:
     )
 
 
+def fit_gaussian_counts(counts: DataFrame, by: list[str], value: str = "value") -> DataFrame:
+    """Count, mean and population deviation per series from (value, count ``_c``) rows.
+
+    Two passes over the counts, the second around the per-series mean, which keeps the
+    variance numerically stable; the per-series means are one row per series and are
+    broadcast back.
+    """
+    v, c = F.col(value), F.col("_c")
+    first = counts.groupBy(*by).agg(F.sum(c).alias("_n"), (F.sum(v * c) / F.sum(c)).alias("mean"))
+    centred = null_safe_join(counts, F.broadcast(first), by)
+    second = centred.groupBy(*by).agg(
+        F.first("_n").alias("_n"),
+        F.first("mean").alias("mean"),
+        F.sum(c * F.pow(v - F.col("mean"), F.lit(2.0))).alias("_m2"),
+    )
+    return second.select(
+        *by,
+        F.col("_n").cast("bigint").alias("n"),
+        "mean",
+        F.sqrt(F.col("_m2") / F.col("_n")).alias("stddev"),
+    )
+
+
 def feature_profile_report(features: DataFrame, by: list[str] | None = None, **kwargs) -> DataFrame:
     """Per series: five-number summary, fences, and the fit of the trimmed values.
 
-    A series trimmed to nothing keeps its row with ``n = 0`` and null mean and stddev.
+    The raw feature rows are read once: they are collapsed into a materialised table of
+    distinct values with counts, and the summary, the trimming and the fit all work on
+    that table. A series trimmed to nothing keeps its row with ``n = 0`` and null mean
+    and stddev.
     """
     by = by or SERIES
-    fences = iqr_fences(five_number_summary(features, by, **kwargs))
-    fit = fit_gaussian(trim_outliers(features, fences, by), by)
-    report = null_safe_join(
-        fences.withColumnRenamed("n", "n_all"), F.broadcast(fit), by, "left"
+    counts = value_counts(features, "value", by)
+    fences = iqr_fences(quantiles_from_counts(counts, "value", by, **kwargs))
+    bounds = F.broadcast(fences.select(*by, "lower", "upper"))
+    inside = null_safe_join(counts, bounds, by).filter(
+        (F.col("value") > F.col("lower")) & (F.col("value") < F.col("upper"))
     )
+    fit = fit_gaussian_counts(inside.select(*by, "value", "_c"), by)
+    report = null_safe_join(fences.withColumnRenamed("n", "n_all"), F.broadcast(fit), by, "left")
     return report.withColumn("n", F.coalesce(F.col("n"), F.lit(0).cast("bigint")))
 
 
