@@ -39,9 +39,12 @@ def live_line_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_capture_files(
-    spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42, single_file: bool = True
+    spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42, single_file: bool = False
 ) -> DataFrame:
-    """A seeded sample of raw capture lines, written as text per capture file."""
+    """A seeded sample of raw capture lines, written as text per capture file.
+
+    ``single_file`` writes one part file per capture file's folder.
+    """
     lines = read_table(spark, data_dir, "capture_lines")
     sample = sampling.sample_lines(lines, fraction, seed)
     sampling.write_sample(sample, fresh_dir(spark, "capture_sample"), single_file=single_file)

@@ -34,11 +34,15 @@ def rejection_reason(records: DataFrame) -> Column:
 
 
 def is_valid(records: DataFrame) -> Column:
-    """True for records fit for analysis (see :func:`rejection_reason`)."""
+    """True for records fit for analysis (see :func:`rejection_reason`), else false or null.
+
+    Meant for filters, where null drops the row like false. It is kept a plain
+    conjunction so the protocol and not-null parts are pushed down to the Parquet scan.
+    """
     cond = F.col("protocol").isin(list(TRANSPORT_PROTOCOLS))
     for name in REQUIRED_COLUMNS:
         cond = cond & F.col(name).isNotNull()
-    return F.coalesce(cond & _finite(F.col("duration")) & _finite(F.col("rate")), F.lit(False))
+    return cond & _finite(F.col("duration")) & _finite(F.col("rate"))
 
 
 def valid_records(records: DataFrame) -> DataFrame:

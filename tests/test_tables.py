@@ -83,3 +83,22 @@ def test_flow_summary_merge_is_idempotent_and_matches_rollup(spark):
 
 def test_small_capture_lines_helper_round_trip(spark):
     assert parse_capture_lines(capture_lines(spark, [render(fields_of(HAND_ROWS[0], 1))])).count() == 1
+
+
+def test_scan_capture_reads_several_text_files_as_one_dataset(spark):
+    from floodwatch.sources.capture import scan_capture
+    from tests.fixtures import HEADER
+
+    root = fresh_dir(spark, "capture_text")
+    kinds = {"tcp": HAND_ROWS[:3], "udp": HAND_ROWS[3:6], "http": HAND_ROWS[6:]}
+    paths = []
+    for kind, rows in kinds.items():
+        lines = [HEADER] + [render(fields_of(r, i + 1)) for i, r in enumerate(rows)] + [render(fields_of(rows[0], 1))]
+        path = f"{root}/DDoS_{kind}"
+        spark.createDataFrame([(v,) for v in lines], "value string").coalesce(1).write.text(path)
+        paths.append(path)
+    lines = scan_capture(spark, paths)
+    assert lines.count() == len(HAND_ROWS) + 3 * 2
+    assert lines.select("file_name").distinct().count() == 3
+    parsed = parse_capture_lines(lines.withColumn("line_id", F.monotonically_increasing_id()), keep=["file_name"])
+    assert parsed.count() == len(HAND_ROWS) + 3
