@@ -52,29 +52,30 @@ def top_services(ranked: DataFrame, k: int = 2) -> DataFrame:
     """The top ``k`` ranked services labelled ``port - protocol``, plus an ``other`` row.
 
     Shares are of the labelled total T (not of all attack records); the remainder row
-    is always present, with count T minus the top rows' counts.
+    is always present, with count T minus the top rows' counts. One global aggregation
+    yields T and the top rows (at most ``k`` collected), so the ranking is evaluated
+    once and an empty ranking still gives the remainder row.
     """
-    totals = ranked.agg(
+    top = F.col("rank") <= k
+    service = F.concat_ws(" - ", F.col("port").cast("string"), F.col("protocol"))
+    agg = ranked.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("_t"),
-        F.coalesce(F.sum(F.when(F.col("rank") <= k, F.col("n"))), F.lit(0)).alias("_top"),
-        F.count_if(F.col("rank") <= k).alias("_k"),
+        F.coalesce(F.sum(F.when(top, F.col("n"))), F.lit(0)).alias("_top"),
+        F.count_if(top).alias("_k"),
+        F.collect_list(
+            F.when(top, F.struct("rank", service.alias("service"), "description", "n"))
+        ).alias("_rows"),
     )
-    top = ranked.withColumn("_t", F.sum("n").over(Window.partitionBy())).filter(F.col("rank") <= k)
-    top_rows = top.select(
-        "rank",
-        F.concat_ws(" - ", F.col("port").cast("string"), F.col("protocol")).alias("service"),
-        "description",
-        "n",
-        percent(F.col("n"), F.col("_t")).alias("pct"),
-    )
-    other = totals.select(
+    other = F.struct(
         (F.col("_k") + 1).cast("bigint").alias("rank"),
         F.lit("other").alias("service"),
         F.lit("other").alias("description"),
         (F.col("_t") - F.col("_top")).cast("bigint").alias("n"),
-        percent(F.col("_t") - F.col("_top"), F.col("_t")).alias("pct"),
     )
-    return top_rows.unionByName(other)
+    rows = F.concat(F.array_sort(F.col("_rows")), F.array(other))
+    return agg.select("_t", F.inline(rows)).select(
+        "rank", "service", "description", "n", percent(F.col("n"), F.col("_t")).alias("pct")
+    )
 
 
 def unknown_services(counts: DataFrame, catalogue: DataFrame) -> DataFrame:

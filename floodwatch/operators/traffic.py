@@ -112,11 +112,15 @@ def top_targets(volumes: DataFrame, k: int = 5) -> DataFrame:
 def target_traffic(volumes: DataFrame, k: int = 5) -> DataFrame:
     """Total beside attack kilobytes for the ``k`` most attacked addresses only.
 
-    A semi-join of the per-address volumes to the top-k list, which has at most k rows
-    and is broadcast.
+    The per-address volumes already carry both sums, so restricting them to the top-k
+    attacked addresses is one ``TakeOrderedAndProject`` over a single aggregation.
     """
-    top = F.broadcast(top_targets(volumes, k).select("dst_addr"))
-    return volumes.join(top, "dst_addr", "left_semi").select("dst_addr", "total_kb", "ddos_kb")
+    return (
+        volumes.filter(F.col("ddos_kb").isNotNull())
+        .orderBy(F.col("ddos_kb").desc(), F.col("dst_addr").asc())
+        .limit(k)
+        .select("dst_addr", "total_kb", "ddos_kb")
+    )
 
 
 def attack_time_span(records: DataFrame) -> DataFrame:
