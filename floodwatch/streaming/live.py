@@ -30,6 +30,19 @@ TOTALS = ["total_packets", "total_bytes", "total_duration"]
 STATE_COLUMNS = [*FLOW_KEY, *LATEST, *TOTALS]
 
 
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on local disk instead of executor memory.
+
+    Per-flow state grows with the number of flows ever seen; RocksDB keeps it off the
+    JVM heap and checkpoints only changed files. Set before starting a query; a query
+    restarted from a checkpoint must keep the provider it started with.
+    """
+    spark.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
+
+
 def read_live_files(spark: SparkSession, landing: str, files_per_batch: int | None = 1) -> DataFrame:
     """Stream of live lines ``(line_id, arrival_time, value)`` from Parquet files.
 
