@@ -175,6 +175,15 @@ def start_query(
     return writer.start()
 
 
+def start_console_alerts(
+    lines: DataFrame, checkpoint: str, profile: AttackProfile = DEFAULT_PROFILE, rows: int = 10
+) -> StreamingQuery:
+    """Live detection printing each micro-batch's first ``rows`` scored flows to the console."""
+    scored = score_flows(flow_state(live_records(lines)), profile)
+    writer = scored.writeStream.outputMode("update").format("console").option("numRows", rows)
+    return writer.option("truncate", False).option("checkpointLocation", checkpoint).start()
+
+
 def start_live_detection(
     lines: DataFrame,
     sink: str,

@@ -119,3 +119,13 @@ def test_zero_deviation_term_is_an_indicator(spark):
     off["packets"] = 7
     assert _score_of(spark, 80, "192.168.100.3", at_mean, prof) == 1.0
     assert _score_of(spark, 80, "192.168.100.3", off, prof) == 0.875
+
+
+def test_percent_of_total(spark):
+    from floodwatch.functions.ratios import percent_of_total
+
+    df = spark.createDataFrame([("a", 3), ("b", 1)], "k string, n long")
+    got = {r["k"]: r["pct"] for r in percent_of_total(df, "n").collect()}
+    assert got == {"a": 75.0, "b": 25.0}
+    empty = spark.createDataFrame([("a", 0)], "k string, n long")
+    assert percent_of_total(empty, "n").first()["pct"] is None
