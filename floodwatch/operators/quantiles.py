@@ -19,6 +19,7 @@ counts, each at most (series x buckets) rows.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,39 +40,52 @@ class _Range:
     rows: int
 
 
-def _series_match(by: list[str], series: tuple) -> Column:
-    cond = F.lit(True)
-    for name, v in zip(by, series):
-        cond = cond & F.col(name).eqNullSafe(F.lit(v))
-    return cond
+def _lit(v) -> str:
+    # A Spark SQL literal that round-trips the Python value exactly.
+    if v is None:
+        return "NULL"
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, int):
+        return f"{v}L"
+    if isinstance(v, float):
+        return f"{v!r}D" if math.isfinite(v) else f"CAST('{v}' AS DOUBLE)"
+    return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _range_cond(by: list[str], value: str, r: _Range) -> Column:
-    cond = _series_match(by, r.series)
+def _name(c: str) -> str:
+    return "`" + c.replace("`", "``") + "`"
+
+
+def _series_match(by: list[str], series: tuple) -> str:
+    return " AND ".join(f"{_name(b)} <=> {_lit(v)}" for b, v in zip(by, series)) or "true"
+
+
+def _range_cond(by: list[str], value: str, r: _Range) -> str:
+    cond = [_series_match(by, r.series)]
     if r.lo is not None:
-        cond = cond & (F.col(value) > F.lit(r.lo))
+        cond.append(f"{_name(value)} > {_lit(r.lo)}")
     if r.hi is not None:
-        cond = cond & (F.col(value) <= F.lit(r.hi))
-    return cond
+        cond.append(f"{_name(value)} <= {_lit(r.hi)}")
+    return "(" + " AND ".join(cond) + ")"
 
 
 def _range_id(by: list[str], value: str, ranges: dict[int, _Range]) -> Column:
-    expr = None
-    for rid, r in ranges.items():
-        c = _range_cond(by, value, r)
-        expr = F.when(c, F.lit(rid)) if expr is None else expr.when(c, F.lit(rid))
-    return expr if expr is not None else F.lit(None).cast("int")
+    # Built as one SQL expression: a single call to the JVM however many ranges there are.
+    if not ranges:
+        return F.lit(None).cast("int")
+    whens = " ".join(f"WHEN {_range_cond(by, value, r)} THEN {rid}" for rid, r in ranges.items())
+    return F.expr(f"CASE {whens} END")
 
 
-def _bucket_tree(v: Column, bounds: list[float], lo: int, hi: int) -> Column:
+def _bucket_tree(v: str, bounds: list[float], lo: int, hi: int) -> str:
     # Bucket j holds values in (bounds[j-1], bounds[j]]; a balanced CASE tree keeps the
     # lookup logarithmic in the number of buckets and fully code-generated.
     if lo == hi:
-        return F.lit(lo)
+        return str(lo)
     mid = (lo + hi) // 2
-    return F.when(v <= F.lit(bounds[mid]), _bucket_tree(v, bounds, lo, mid)).otherwise(
-        _bucket_tree(v, bounds, mid + 1, hi)
-    )
+    left, right = _bucket_tree(v, bounds, lo, mid), _bucket_tree(v, bounds, mid + 1, hi)
+    return f"CASE WHEN {v} <= {_lit(bounds[mid])} THEN {left} ELSE {right} END"
 
 
 def exact_quantiles(
@@ -142,11 +156,10 @@ def quantiles_from_counts(
         pcts = [j / buckets for j in range(1, buckets)]
         bounds_rows = cand.groupBy("_rid").agg(F.percentile_approx(value, pcts, 10000).alias("_b")).collect()
         bounds = {r["_rid"]: sorted(set(r["_b"])) for r in bounds_rows}
-        bucket_expr = None
-        for rid, bs in bounds.items():
-            tree = _bucket_tree(F.col(value), bs, 0, len(bs))
-            c = F.col("_rid") == F.lit(rid)
-            bucket_expr = F.when(c, tree) if bucket_expr is None else bucket_expr.when(c, tree)
+        whens = " ".join(
+            f"WHEN _rid = {rid} THEN {_bucket_tree(_name(value), bs, 0, len(bs))}" for rid, bs in bounds.items()
+        )
+        bucket_expr = F.expr(f"CASE {whens} END")
         per_bucket = (
             cand.withColumn("_bk", bucket_expr)
             .groupBy("_rid", "_bk")
@@ -187,14 +200,9 @@ def quantiles_from_counts(
     numbered = cand.withColumn("_cum", F.sum("_c").over(order))
     # Each wanted position is a literal condition on (range, running count), so the plan
     # needs no driver-built table; several positions may land on the same value.
-    hits = [
-        ((F.col("_rid") == F.lit(rid)) & (F.col("_cum") - F.col("_c") <= F.lit(off)) & (F.lit(off) < F.col("_cum")), name)
-        for rid, name, off in targets
-    ]
-    any_hit = None
-    for cond, _ in hits:
-        any_hit = cond if any_hit is None else any_hit | cond
-    names = F.array(*[F.when(cond, F.lit(name)) for cond, name in hits])
+    hits = [(f"(_rid = {rid} AND _cum - _c <= {off}L AND {off}L < _cum)", name) for rid, name, off in targets]
+    any_hit = F.expr(" OR ".join(h for h, _ in hits))
+    names = F.expr("array(" + ", ".join(f"CASE WHEN {h} THEN {_lit(n)} END" for h, n in hits) + ")")
     picked = (
         numbered.filter(any_hit)
         .select(*by, value, F.explode(names).alias("_name"))
