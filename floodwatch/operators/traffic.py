@@ -157,3 +157,30 @@ def attack_rate_timeline(records: DataFrame, minutes: int = 1) -> DataFrame:
         )
         .select("dst_addr", F.col("_w.start").alias("minute"), "n", "packets", "kb")
     )
+
+
+def top_attack_sources(records: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` source addresses sending the most attack bytes, with their share.
+
+    One aggregation by source (map-side combined); the attack-byte total is a scalar
+    subquery rather than a window, so no step gathers all sources into one partition.
+    Ties are broken by address, null first.
+    """
+    attacks = records.filter(_attack())
+    total = attacks.agg(F.sum("bytes")).scalar()
+    per_source = attacks.groupBy("src_addr").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"),
+        F.sum("bytes").alias("_bytes"),
+        F.count_distinct("dst_addr").cast("bigint").alias("targets"),
+    )
+    order = [F.col("_bytes").desc(), F.col("src_addr").asc_nulls_first()]
+    best = per_source.orderBy(*order).limit(k)
+    rank = F.row_number().over(Window.orderBy(*order))
+    return best.select(
+        rank.cast("bigint").alias("rank"),
+        "src_addr",
+        "n",
+        (F.col("_bytes") / F.lit(1024.0)).alias("attack_kb"),
+        percent(F.col("_bytes"), total).alias("pct"),
+        "targets",
+    )

@@ -150,3 +150,8 @@ def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def attack_rate_timeline(spark: SparkSession, data_dir: str, minutes: int = 1) -> DataFrame:
     """Attack volume per destination per minute of start time."""
     return traffic.attack_rate_timeline(valid_flow_records(spark, data_dir), minutes)
+
+
+def top_attack_sources(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k sources sending the most attack bytes, with share and number of targets."""
+    return traffic.top_attack_sources(valid_flow_records(spark, data_dir), k)

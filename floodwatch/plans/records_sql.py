@@ -257,3 +257,13 @@ SELECT dst_addr, time_bucket(INTERVAL '1 minute', start_time) AS minute, CAST(co
        CAST(sum(packets) AS BIGINT) AS packets, CAST(sum(bytes) AS DOUBLE) / 1024 AS kb
 FROM v WHERE is_ddos GROUP BY dst_addr, time_bucket(INTERVAL '1 minute', start_time)
 """
+
+TOP_ATTACK_SOURCES_SQL = f"""
+WITH {_V}, a AS (SELECT * FROM v WHERE is_ddos),
+s AS (SELECT src_addr, count(*) AS n, sum(bytes) AS b, count(DISTINCT dst_addr) AS targets FROM a GROUP BY src_addr)
+SELECT CAST(row_number() OVER (ORDER BY b DESC, src_addr ASC NULLS FIRST) AS BIGINT) AS rank, src_addr,
+       CAST(n AS BIGINT) AS n, CAST(b AS DOUBLE) / 1024 AS attack_kb,
+       CASE WHEN (SELECT sum(bytes) FROM a) <> 0 THEN CAST(100 AS DOUBLE) * b / (SELECT sum(bytes) FROM a) END AS pct,
+       CAST(targets AS BIGINT) AS targets
+FROM s ORDER BY rank LIMIT 10
+"""

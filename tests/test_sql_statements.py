@@ -35,6 +35,7 @@ CASES = {
     "feature_density_curves": (records.feature_density_curves, records_sql.FEATURE_DENSITY_CURVES_SQL),
     "packet_feature_report": (records.packet_feature_report, records_sql.PACKET_FEATURE_REPORT_SQL),
     "attack_rate_timeline": (records.attack_rate_timeline, records_sql.ATTACK_RATE_TIMELINE_SQL),
+    "top_attack_sources": (records.top_attack_sources, records_sql.TOP_ATTACK_SOURCES_SQL),
     "ingest_port_catalogue": (catalogue.ingest_port_catalogue, catalogue_sql.INGEST_PORT_CATALOGUE_SQL),
     "port_catalogue_duplicates": (catalogue.port_catalogue_duplicates, catalogue_sql.PORT_CATALOGUE_DUPLICATES_SQL),
     "port_catalogue_dedup": (catalogue.port_catalogue_dedup, catalogue_sql.PORT_CATALOGUE_DEDUP_SQL),
