@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,8 @@ from pyspark.sql import types as T
 
 #: Characters that Python's ``str.split`` takes for white space and tokenizers do not.
 _NOT_SPACE = re.compile("[\x1c-\x1f]")
+#: Marks after a word that no rule joins to it.
+_MARKS = "!\"#$%&()*+,-./:;=?@[]^_`{}~"
 
 
 class WordIds:
@@ -31,7 +35,7 @@ class WordIds:
     unsigned 32-bit, as bytes) and encoding a known word is one dictionary lookup.
     """
 
-    def __init__(self, tokenizer_json: str, capacity: int = 600_000) -> None:
+    def __init__(self, tokenizer_json: str, capacity: int = 1_200_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -58,39 +62,43 @@ class WordIds:
             start = end
 
     def learn(self, words: set[str]) -> None:
+        """Encode new words: a plain lower-case word once, other forms and end marks from it."""
         if len(self.known) + len(words) > self.capacity:
-            self.known.clear()
-        known, plain, later = self.known, set(), []
-        for word in words:
-            if word in known:
-                continue
-            mark = word[-1] if word[-1] in ",." else ""
-            body = (word[:-1] if mark else word).lower()
+            # Words met first are the frequent ones.
+            self.known = dict(islice(self.known.items(), self.capacity // 2))
+        known, plain, odd, later = self.known, set(), set(), []
+        for word in words - known.keys():
+            stem = word.rstrip(_MARKS)
+            body = stem.lower()
             if body.isalpha() and max(body) < "ɐ":
-                if body not in known:
-                    plain.add(body)
+                mark = word[len(stem) :]
+                plain.add(body)
+                if mark:
+                    odd.add(mark)
                 if body != word:
                     later.append((word, body, mark))
             else:
-                known[word] = self._encode(word).tobytes()
-        if plain:
-            self._learn_plain(list(plain))
-        marks = {"": b"", **{m: self._encode(m).tobytes() for m in ",."}}
+                odd.add(word)
+        for word in odd - known.keys():
+            known[word] = self._encode(word).tobytes()
+        new = list(plain - known.keys())
+        for at in range(0, len(new), 5000):
+            self._learn_plain(new[at : at + 5000])
         for word, body, mark in later:
-            known[word] = known[body] + marks[mark]
+            known[word] = known[body] + known[mark] if mark else known[body]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, as bytes."""
-        for text in texts:
-            if _NOT_SPACE.search(text):
-                yield self._encode(text).tobytes()
-                continue
-            words = text.split()
-            try:
-                yield b"".join(map(self.known.__getitem__, words))
-            except KeyError:
-                self.learn(set(words))
-                yield b"".join(map(self.known.__getitem__, words))
+        split = [None if _NOT_SPACE.search(text) else text.split() for text in texts]
+        self.learn(set().union(*filter(None, split)))
+        for text, words in zip(texts, split):
+            yield self._encode(text).tobytes() if words is None else b"".join(map(self.known.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_json: str) -> WordIds:
+    """The worker process's encoder, so that its later tasks know the words of earlier ones."""
+    return WordIds(tokenizer_json)
 
 
 def cut_lengths(n: int, max_len: int) -> list[int]:
@@ -134,10 +142,10 @@ def pack_power_of_two(
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer.value)
+        words = word_ids(tokenizer.value)
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
+            for at in range(0, whole.num_rows, 400):
+                batch = whole.slice(at, 400)
                 texts = [t or "" for t in batch.column(1).to_pylist()]
                 row, start, length, total, ids = [], [], [], [], []
                 for i, data in enumerate(words.encode(texts)):
