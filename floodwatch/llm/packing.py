@@ -82,8 +82,8 @@ class WordIds:
         for word in odd - known.keys():
             known[word] = self._encode(word).tobytes()
         new = list(plain - known.keys())
-        for at in range(0, len(new), 5000):
-            self._learn_plain(new[at : at + 5000])
+        for at in range(0, len(new), 250):  # the tokenizer takes longer per word on long texts
+            self._learn_plain(new[at : at + 250])
         for word, body, mark in later:
             known[word] = known[body] + known[mark] if mark else known[body]
 
