@@ -25,7 +25,7 @@ from floodwatch.llm.components import connected_components
 from floodwatch.llm.url_filter import bloom_filter, may_contain
 from floodwatch.session import materialize
 
-BINS, SKETCH, TREES, DEPTH = 64, 256, 16, 4
+BINS, SKETCH, TREES, DEPTH = 64, 512, 16, 4
 _FACTORS = np.random.default_rng(11).integers(1 << 32, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 _PROBES = np.random.default_rng(12).integers(0, BINS, (48, BINS))
 
@@ -51,11 +51,12 @@ def shingle_hashes(text: str | None, width: int) -> np.ndarray:
 
 def signature(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Smallest hash in each of ``BINS`` coarse bins (0: none) and a byte of it in ``SKETCH`` fine ones."""
-    edges = np.arange(SKETCH, dtype=np.uint64) << np.uint64(56)
+    shift = np.uint64(65 - SKETCH.bit_length())
+    edges = np.arange(SKETCH, dtype=np.uint64) << shift
     at = np.searchsorted(hashes, edges)
     found = np.minimum(at, len(hashes) - 1)
     value = hashes[found]
-    there = (at < len(hashes)) & (value >> np.uint64(56) == np.arange(SKETCH, dtype=np.uint64))
+    there = (at < len(hashes)) & (value >> shift == np.arange(SKETCH, dtype=np.uint64))
     sketch = np.where(there, (value & np.uint64(0xFFFFFFFF)) % np.uint64(255) + np.uint64(1), 0).astype(np.uint8)
     coarse = np.where(there, (value >> np.uint64(8)).astype(np.uint32) | np.uint32(1), 0).reshape(BINS, -1)
     first = (coarse != 0).argmax(1)
@@ -105,8 +106,9 @@ def forest_regions(nodes: DataFrame, region_rows: int) -> DataFrame:
     """The regions of every node: (node, tree, region), those of a single node left out.
 
     A region is a shared prefix, first of ``DEPTH`` values. Prefixes of regions with more than
-    ``region_rows`` nodes are doubled until the regions are small. Nodes that agree in the
-    whole signature are dealt out over several regions, each with the smallest node in it.
+    ``region_rows`` nodes are doubled until the regions are small. So that no node of a crowded
+    region is left alone by that, its nodes are also dealt out at random over pieces of
+    about ``region_rows``, each with the smallest node in it.
     """
     parts, depth = [], DEPTH
     keyed = nodes.select("node", "label", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
@@ -119,15 +121,16 @@ def forest_regions(nodes: DataFrame, region_rows: int) -> DataFrame:
         large = sizes.filter(F.col("n") > region_rows)
         if not large.take(1):
             break
-        crowded = at_depth.join(large, "region")
+        crowded = materialize(at_depth.join(large, "region"), "crowded-regions")
+        pieces = F.ceil(F.col("n") / region_rows).cast("int")
+        piece = F.when(F.col("node") == F.col("first"), F.sequence(F.lit(0), pieces - 1)).otherwise(
+            F.array(F.pmod(F.xxhash64("node", "region"), pieces).cast("int"))
+        )
+        dealt = crowded.select("node", "tree", "region", F.explode(piece).alias("piece"))
+        parts.append(dealt.select("node", "tree", F.xxhash64("region", "piece").alias("region")))
         if depth == BINS:
-            pieces = F.ceil(F.col("n") / region_rows).cast("int")
-            piece = F.when(F.col("node") == F.col("first"), F.sequence(F.lit(0), pieces - 1)).otherwise(
-                F.array(F.pmod(F.xxhash64("node"), pieces).cast("int"))
-            )
-            parts.append(crowded.select("node", "tree", "region", F.explode(piece).alias("piece")).select("node", "tree", F.xxhash64("region", "piece").alias("region")))
             break
-        keyed = materialize(crowded.select("node", "label", "tree"), "crowded-regions")
+        keyed = crowded.select("node", "label", "tree")
         depth *= 2
     regions = parts[0]
     for part in parts[1:]:
@@ -139,7 +142,10 @@ def _by_region(members: DataFrame) -> DataFrame:
     """One row per node and region, regions together and in order."""
     return (
         members.select("node", "n_shingles", "sketch", "regions", "component", F.explode("regions").alias("r"))
-        .select("r.region", "r.tree", "node", "n_shingles", "sketch", "component", F.col("regions.tree").alias("trees"), F.col("regions.region").alias("others"))
+        .select(
+            "r.region", "r.tree", "node", "n_shingles", "sketch", "component",
+            F.slice("regions.tree", 1, 4 * TREES).alias("trees"), F.slice("regions.region", 1, 4 * TREES).alias("others"),
+        )
         .repartition("region").sortWithinPartitions("region", "node")
     )
 
@@ -272,7 +278,7 @@ def near_duplicate_groups(
     id_col: str = "doc_id",
     text_col: str = "text",
     region_rows: int = 2048,
-    margin: float = 0.08,
+    margin: float = 0.055,
 ) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``percent`` / 100.
 
