@@ -58,10 +58,8 @@ def closeness(x: Column, mean: float, stddev: float) -> Column:
     """``1 - min(|x - mean| / (3 * stddev), 1)``; with a zero deviation, 1 iff x == mean."""
     if stddev == 0:
         return F.when(x.cast("double") == F.lit(float(mean)), F.lit(1.0)).otherwise(F.lit(0.0))
-    scale = 3 * float(stddev)
-    return F.lit(1.0) - F.least(
-        F.abs(x.cast("double") - F.lit(float(mean))) / F.lit(scale), F.lit(1.0)
-    )
+    distance = F.abs(x.cast("double") - F.lit(float(mean))) / F.lit(3 * float(stddev))
+    return F.lit(1.0) - F.when(distance > 1, F.lit(1.0)).otherwise(distance)  # null stays null
 
 
 def score(

@@ -67,7 +67,7 @@ def fitted_profile_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion matrix of a profile fitted on, and applied to, the labelled records."""
     records = valid_flow_records(spark, data_dir)
     profile = load_profile(fit_profile(records, ingest_port_catalogue(spark, data_dir)))
-    return detect.confusion_matrix(detect.flag_ddos(scored(records, profile)))
+    return detect.confusion_matrix(detect.flag_ddos(scored(records, profile), profile.threshold))
 
 
 def profile_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def profile_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     train = records.filter(F.pmod(F.col("record_id"), F.lit(2)) == 0)
     test = records.filter(F.pmod(F.col("record_id"), F.lit(2)) == 1)
     profile = load_profile(fit_profile(train, ingest_port_catalogue(spark, data_dir)))
-    return detect.confusion_matrix(detect.flag_ddos(scored(test, profile)))
+    return detect.confusion_matrix(detect.flag_ddos(scored(test, profile), profile.threshold))
 
 
 def capture_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,8 @@ def _typed_fields(lines: DataFrame, min_fields: int) -> DataFrame:
     ints_ok = F.lit(True)
     for name in INTEGER_FIELDS:
         ints_ok = ints_ok & F.col(name).isNotNull()
-    decs_ok = F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
+    # A finite time beyond the timestamp range keeps its line and is left null.
+    decs_ok = F.col("_stime").isNotNull() & F.col("_ltime").isNotNull()
     decs_ok = decs_ok & F.col("duration").isNotNull() & F.col("rate").isNotNull()
     reason = (
         F.when(F.col("_n") < min_fields, F.lit("short"))

@@ -43,11 +43,11 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     )
 
 
-def read_live_files(spark: SparkSession, landing: str, files_per_batch: int | None = 1) -> DataFrame:
+def read_live_files(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream of live lines ``(line_id, arrival_time, value)`` from Parquet files.
 
     ``landing`` is a folder (or glob) where the feed lands files; each micro-batch takes
-    up to ``files_per_batch`` new files, oldest first. Files can be replayed, so a
+    all new files, or the oldest ``files_per_batch`` of them. Files can be replayed, so a
     restarted query loses nothing.
     """
     reader = spark.readStream.schema(LIVE_LINE_SCHEMA)
@@ -138,19 +138,18 @@ def wait_for_rows(query: StreamingQuery, rows: int, extra_batches: int = 0, dead
     """
     import time
 
-    start, seen, done_at = time.time(), -1, None
+    start, done_at = time.time(), None
+    read: dict[int, int] = {}  # by batch id, since Spark only keeps the last batches' progress
     while time.time() - start < deadline_s:
         if query.exception() is not None:
             raise query.exception()
-        progress = query.recentProgress
-        total = sum(p["numInputRows"] for p in progress)
-        last = progress[-1]["batchId"] if progress else -1
-        if total >= rows and done_at is None:
+        for p in query.recentProgress:
+            read[p["batchId"]] = max(p["numInputRows"], read.get(p["batchId"], 0))
+        last = max(read, default=-1)
+        if sum(read.values()) >= rows and done_at is None:
             done_at = last
         if done_at is not None and last >= done_at + extra_batches:
             return
-        if last != seen:
-            seen = last
         time.sleep(0.1)
     raise TimeoutError(f"streaming query did not read {rows} rows within {deadline_s} s")
 

@@ -11,7 +11,7 @@ from floodwatch.sources.records import valid_records
 from floodwatch.streaming.live import start_query
 
 
-def read_record_files(spark: SparkSession, landing: str, files_per_batch: int | None = 1) -> DataFrame:
+def read_record_files(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream of landed flow records from Parquet files in ``landing`` (folder or glob)."""
     reader = spark.readStream.schema(FLOW_RECORD_SCHEMA)
     if files_per_batch:

@@ -82,3 +82,10 @@ def test_port_catalogue_rules(spark):
     lines = ["port,protocol,description", "", "6000-6063,TCP,X11", "80,TCP,", '25,"TCP","Mail, plain"', "53,Udp,DNS"]
     got = [tuple(r)[1:] for r in parse_port_lines(port_lines(spark, lines)).orderBy("line_no").collect()]
     assert got == [(25, "tcp", "Mail"), (53, "udp", "DNS")]
+
+
+def test_times_beyond_the_timestamp_range_keep_their_line(spark):
+    """Epoch milliseconds instead of seconds; a line feed after a port is no digit."""
+    rows = [(1, "f", 1, changed(0, "1772431200123")), (2, "f", 2, changed(7, "80\n"))]
+    lines = spark.createDataFrame(rows, "line_id bigint, file_name string, line_no bigint, value string")
+    assert [(r["line_id"], r["start_time"]) for r in parse_capture_lines(lines).collect()] == [(1, None)]

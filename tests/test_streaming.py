@@ -50,7 +50,7 @@ def test_trace_in_one_run(spark):
     landing, sink, ck = (fresh_dir(spark, p) for p in ("t_land", "t_sink", "t_ck"))
     for b in range(3):
         land(spark, landing, b)
-    live.start_live_detection(live.read_live_files(spark, f"{landing}/*"), sink, ck, trigger={"availableNow": True}).awaitTermination()
+    live.start_live_detection(live.read_live_files(spark, f"{landing}/*", 1), sink, ck, trigger={"availableNow": True}).awaitTermination()
     check(by_batch(spark, sink))
 
 
@@ -58,7 +58,7 @@ def test_trace_with_restart_between_batches(spark):
     landing, sink, ck = (fresh_dir(spark, p) for p in ("r_land", "r_sink", "r_ck"))
     for b in range(3):
         land(spark, landing, b)
-        q = live.start_live_detection(live.read_live_files(spark, f"{landing}/*"), sink, ck, trigger={"availableNow": True})
+        q = live.start_live_detection(live.read_live_files(spark, f"{landing}/*", 1), sink, ck, trigger={"availableNow": True})
         q.awaitTermination()
     check(by_batch(spark, sink))
 
@@ -68,7 +68,7 @@ def test_idle_flow_is_rescored_once(spark):
     for b in range(3):
         land(spark, landing, b)
     q = live.start_idle_detection(
-        live.read_live_files(spark, f"{landing}/*"), sink, ck, trigger={"processingTime": "200 milliseconds"}
+        live.read_live_files(spark, f"{landing}/*", 1), sink, ck, trigger={"processingTime": "200 milliseconds"}
     )
     try:
         live.wait_for_rows(q, 4, extra_batches=2, deadline_s=120)
