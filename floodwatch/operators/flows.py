@@ -18,6 +18,9 @@ from floodwatch.session import materialize
 # Only the source address of a flow key may be null; it must match null.
 NULLABLE_KEY = ["src_addr"]
 
+# Identifier columns of landed records and of parsed capture lines.
+RECORD_IDS = ("record_id", "line_id")
+
 
 def _timed():
     return F.col("duration") > 0
@@ -58,6 +61,8 @@ def flow_table(records: DataFrame) -> DataFrame:
             F.count_if(F.col("is_ddos")).alias("n_ddos"),
             F.count_if(~F.col("is_ddos")).alias("n_legit"),
             F.count_if(_timed()).alias("n_timed"),
+            F.count_if(_timed() & F.col("is_ddos")).alias("n_ddos_timed"),
+            F.sum(F.when(F.col("is_ddos"), F.col("bytes"))).alias("ddos_bytes"),
             F.sum(F.when(_timed(), F.col("packets"))).alias("packets"),
             F.sum(F.when(_timed(), F.col("bytes"))).alias("bytes"),
             F.sum(F.when(_timed(), F.col("duration"))).alias("duration"),
@@ -110,18 +115,31 @@ def unscored_records(records: DataFrame) -> DataFrame:
     return totals.select(F.inline(rows)).select("is_ddos", F.col("n").cast("bigint"))
 
 
-def attach_flow_rates(records: DataFrame, hot_share: float = 0.02) -> DataFrame:
+def attach_flow_rates(
+    records: DataFrame, hot_share: float = 0.02, table: DataFrame | None = None
+) -> DataFrame:
     """Every record whose flow has a timed record, plus its own and its flow's rates.
 
     Adds ``byte_rate`` (bytes / duration, 0 for an untimed record), ``flow_rate`` and
     ``flow_byte_rate``. The per-flow table is materialised once in the checkpoint
-    folder; records are joined back to it by flow key with hot flows salted, so a flow
-    holding a third of all records is spread over many tasks.
+    folder, unless the caller passes it as ``table``; records are joined back to it by
+    flow key with hot flows salted, so a flow holding a third of all records is spread
+    over many tasks. The salt comes from the record's identifier where it has one, so
+    the join reads no column that the caller does not ask for.
     """
-    table = materialize(flow_table(records), "flow_table")
-    flows = table.filter(F.col("n_timed") > 0).select(*FLOW_KEY, "flow_rate", "flow_byte_rate", "n_records")
+    table = materialize(flow_table(records), "flow_table") if table is None else table
+    flows = table.select(
+        *FLOW_KEY, "flow_rate", "flow_byte_rate", "n_records", (F.col("n_timed") > 0).alias("_usable")
+    )
     joined = skew_safe_lookup_join(
-        records, flows, FLOW_KEY, "n_records", hot_share=hot_share, nullable=NULLABLE_KEY
+        records,
+        flows,
+        FLOW_KEY,
+        "n_records",
+        hot_share=hot_share,
+        salt_by=[c for c in RECORD_IDS if c in records.columns] or None,
+        nullable=NULLABLE_KEY,
+        usable="_usable",
     )
     return joined.select(
         *records.columns,

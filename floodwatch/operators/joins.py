@@ -62,6 +62,7 @@ def skew_safe_lookup_join(
     hot_share: float = 0.02,
     salt_by: list[str] | None = None,
     nullable: list[str] | None = None,
+    usable: str | None = None,
 ) -> DataFrame:
     """Inner many-to-one join of ``big`` to ``lookup`` (one row per key) on ``keys``.
 
@@ -74,6 +75,9 @@ def skew_safe_lookup_join(
     keys join with salt 0. A hot key gets about one salt per average shuffle partition
     it would otherwise fill. The total weight is a scalar subquery, so the whole plan
     stays lazy.
+
+    ``usable`` names a boolean lookup column: keys where it is false have no match. Rows
+    of hot keys without a match are dropped before the shuffle, not after it.
     """
     nullable = keys if nullable is None else nullable
     parts = shuffle_partitions(big.sparkSession)
@@ -83,7 +87,9 @@ def skew_safe_lookup_join(
     ).cast("bigint")
     hot = F.broadcast(
         lookup.filter(F.col(weight) >= F.lit(hot_share) * total).select(
-            *[F.col(k).alias(f"_h_{k}") for k in keys], salts.alias("_salts")
+            *[F.col(k).alias(f"_h_{k}") for k in keys],
+            salts.alias("_salts"),
+            (F.col(usable) if usable else F.lit(True)).alias("_usable"),
         )
     ).alias("_h")
     hot_keys = [f"_h_{k}" for k in keys]
@@ -97,7 +103,11 @@ def skew_safe_lookup_join(
         return cond
 
     salt_cols = [F.col(f"_b.{c}") for c in (salt_by or big.columns)]
-    big_salted = big.alias("_b").join(hot, hot_condition("_b"), "left").select(
+    marked = big.alias("_b").join(hot, hot_condition("_b"), "left")
+    if usable:
+        marked = marked.filter(F.coalesce(F.col("_h._usable"), F.lit(True)))
+        lookup = lookup.filter(F.col(usable)).drop(usable)
+    big_salted = marked.select(
         *[F.col(f"_b.{c}").alias(c) for c in big.columns],
         F.when(F.col("_h._salts").isNotNull(), F.pmod(F.xxhash64(*salt_cols), F.col("_h._salts")))
         .otherwise(F.lit(0).cast("bigint"))

@@ -12,27 +12,40 @@ from pyspark.sql import functions as F
 
 from floodwatch.functions.scoring import SCORED_FEATURES, AttackProfile
 from floodwatch.operators import flows, services, stats, traffic
+from floodwatch.session import materialize
 
 PROFILE_COLUMNS = ["term", "value", "mean", "stddev"]
 
 
-def fit_profile(records: DataFrame, catalogue: DataFrame, addresses: int = 4) -> DataFrame:
+def fit_profile(
+    records: DataFrame, catalogue: DataFrame, addresses: int = 4, table: DataFrame | None = None
+) -> DataFrame:
     """Profile rows ``(term, value, mean, stddev)`` fitted on valid labelled records.
 
+    Service counts, target volumes and flow rates all follow from the per-flow ``table``
+    (see :func:`floodwatch.operators.flows.flow_table`), written once when not given; only
+    the trimmed series read the attack records themselves.
+
     ``dst_port`` and ``dst_addr`` rows carry a value; the six feature rows carry a mean
     and deviation. The plan fails with a clear error when an attack series is empty.
     """
     spark = records.sparkSession
     none = F.lit(None).cast("double")
-    ranked = services.rank_services(services.label_services(services.service_counts(records), catalogue))
+    table = materialize(flows.flow_table(records), "flow_table") if table is None else table
+    attacked = table.filter(F.col("n_ddos") > 0)
+    counts = attacked.groupBy(F.col("dst_port").alias("port"), "protocol").agg(
+        F.sum("n_ddos").cast("bigint").alias("n")
+    )
+    volumes = attacked.groupBy("dst_addr").agg((F.sum("ddos_bytes") / F.lit(1024.0)).alias("ddos_kb"))
+    ranked = services.rank_services(services.label_services(counts, catalogue))
     port = ranked.filter(F.col("rank") == 1).select(
         F.lit("dst_port").alias("term"), F.col("port").cast("string").alias("value"), none.alias("mean"), none.alias("stddev")
     )
-    addrs = traffic.top_targets(traffic.destination_bytes(records), addresses).select(
+    addrs = traffic.top_targets(volumes, addresses).select(
         F.lit("dst_addr").alias("term"), F.col("dst_addr").alias("value"), none.alias("mean"), none.alias("stddev")
     )
-    feats = stats.feature_profile(stats.record_features(records)).filter(F.col("is_ddos"))
-    rates = flows.flow_rate_profile(flows.flow_rollup(records)).filter(F.col("is_ddos"))
+    feats = stats.feature_profile(stats.record_features(traffic.filter_class(records, True)))
+    rates = flows.flow_rate_profile(table.filter(F.col("n_ddos_timed") > 0).withColumn("is_ddos", F.lit(True)))
     fitted = feats.select("feature", "mean", "stddev").unionByName(rates.select("feature", "mean", "stddev"))
     expected = spark.range(1).select(F.explode(F.array(*[F.lit(f) for f in SCORED_FEATURES])).alias("term"))
     checked = expected.join(F.broadcast(fitted.withColumnRenamed("feature", "term")), "term", "left").select(

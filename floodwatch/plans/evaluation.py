@@ -15,16 +15,18 @@ from floodwatch.operators import detect, flows, traffic
 from floodwatch.operators.profile import fit_profile, load_profile
 from floodwatch.plans.catalogue import ingest_port_catalogue
 from floodwatch.plans.records import valid_flow_records
-from floodwatch.session import read_table
+from floodwatch.session import materialize, read_table
 from floodwatch.sources.capture import parse_capture_lines
 
 # Cut-offs compared by the sweep: the strict default 0.5, the inclusive 0.5, and a permissive inclusive 0.1.
 STANDARD_CUTOFFS = [(0.5, False), (0.5, True), (0.1, True)]
 
 
-def scored(records: DataFrame, profile: AttackProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Records joined to flow rates and scored against ``profile``."""
-    return detect.score_records(flows.attach_flow_rates(records), profile)
+def scored(
+    records: DataFrame, profile: AttackProfile = DEFAULT_PROFILE, table: DataFrame | None = None
+) -> DataFrame:
+    """Records joined to flow rates (of ``table`` when given) and scored against ``profile``."""
+    return detect.score_records(flows.attach_flow_rates(records, table=table), profile)
 
 
 def score_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +68,9 @@ def fit_detection_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def fitted_profile_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion matrix of a profile fitted on, and applied to, the labelled records."""
     records = valid_flow_records(spark, data_dir)
-    profile = load_profile(fit_profile(records, ingest_port_catalogue(spark, data_dir)))
-    return detect.confusion_matrix(detect.flag_ddos(scored(records, profile), profile.threshold))
+    table = materialize(flows.flow_table(records), "flow_table")
+    profile = load_profile(fit_profile(records, ingest_port_catalogue(spark, data_dir), table=table))
+    return detect.confusion_matrix(detect.flag_ddos(scored(records, profile, table), profile.threshold))
 
 
 def profile_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +88,12 @@ def capture_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capture_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The evaluation from raw capture text: parse, flows, rates, score, flag, count."""
-    return detect.confusion_matrix(detect.flag_ddos(scored(capture_records(spark, data_dir))))
+    """The evaluation from raw capture text: parse, flows, rates, score, flag, count.
+
+    The text is parsed once; flows and scores read the written records.
+    """
+    records = materialize(capture_records(spark, data_dir), "capture_records")
+    return detect.confusion_matrix(detect.flag_ddos(scored(records)))
 
 
 def capture_class_share(spark: SparkSession, data_dir: str) -> DataFrame:
