@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floodwatch.functions.ratios import ratio_or_zero
-from floodwatch.operators.joins import skew_safe_lookup_join
+from floodwatch.operators import stats
+from floodwatch.operators.joins import null_safe_join, skew_safe_lookup_join
 from floodwatch.schema import FLOW_FEATURES, FLOW_KEY
 from floodwatch.session import materialize
 
@@ -147,3 +148,24 @@ def attach_flow_rates(
         "flow_rate",
         "flow_byte_rate",
     )
+
+
+def flow_duration_profile(records: DataFrame) -> DataFrame:
+    """Per class, how long flows last and how many timed records they have.
+
+    Each flow weighs 1. Features ``duration`` and ``records`` get a five-number summary
+    and the mean and population deviation, untrimmed.
+    """
+    table = flow_table(records).filter(F.col("n_timed") > 0)
+    series = table.select(
+        (F.col("n_ddos_timed") > 0).alias("is_ddos"),
+        F.inline(
+            F.array(
+                F.struct(F.lit("duration").alias("feature"), F.col("duration").alias("value")),
+                F.struct(F.lit("records").alias("feature"), F.col("n_timed").cast("double").alias("value")),
+            )
+        ),
+    )
+    series = materialize(series, "flow_durations")
+    fits = stats.fit_gaussian(series).drop("n")
+    return null_safe_join(stats.five_number_summary(series), fits, stats.SERIES)

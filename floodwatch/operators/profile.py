@@ -7,7 +7,7 @@ class's trimmed packet, byte, rate and byte-rate fits and untrimmed flow-rate fi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodwatch.functions.scoring import SCORED_FEATURES, AttackProfile
@@ -72,3 +72,13 @@ def load_profile(profile_rows: DataFrame, threshold: float = 0.5) -> AttackProfi
     addresses = tuple(sorted(r["value"] for r in rows if r["term"] == "dst_addr"))
     gaussians = {r["term"]: (r["mean"], r["stddev"]) for r in rows if r["term"] in SCORED_FEATURES}
     return AttackProfile(port=int(ports[0]), addresses=addresses, gaussians=gaussians, threshold=threshold)
+
+
+def save_profile(profile_rows: DataFrame, path: str) -> None:
+    """Write fitted profile rows to a new folder ``path``, for jobs that run later."""
+    profile_rows.write.parquet(path)
+
+
+def read_profile(spark: SparkSession, path: str, threshold: float = 0.5) -> AttackProfile:
+    """The profile saved at ``path``."""
+    return load_profile(spark.read.parquet(path), threshold)

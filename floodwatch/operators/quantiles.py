@@ -92,14 +92,16 @@ def exact_quantiles(
     df: DataFrame,
     value: str,
     by: list[str],
-    fractions: dict[str, tuple[int, int]] | None = None,
+    fractions: dict[str, tuple[int, int] | int] | None = None,
     max_rows: int = 1_000_000,
     buckets: int = 64,
 ) -> DataFrame:
     """Per series of ``df`` grouped by ``by``: n, min, the requested positions, max.
 
     ``fractions`` maps an output name to ``(num, den)``; its value is the series value
-    at zero-based sorted position ``floor(n * num / den)``, with no interpolation.
+    at zero-based sorted position ``floor(n * num / den)``, with no interpolation. A
+    plain integer instead of ``(num, den)`` is the position itself; the value is null
+    where the series is not that long.
     ``by`` must define a modest number of series (each gets a row of statistics on the
     driver). Null values are ignored.
     """
@@ -123,7 +125,7 @@ def quantiles_from_counts(
     counts: DataFrame,
     value: str,
     by: list[str],
-    fractions: dict[str, tuple[int, int]] | None = None,
+    fractions: dict[str, tuple[int, int] | int] | None = None,
     max_rows: int = 1_000_000,
     buckets: int = 64,
 ) -> DataFrame:
@@ -142,8 +144,11 @@ def quantiles_from_counts(
     for i, row in enumerate(series_rows):
         key = tuple(row[b] for b in by)
         ranges[i] = _Range(key, None, None, int(row["_rows"]))
-        for name, (num, den) in fractions.items():
-            targets.append((i, name, (int(row["n"]) * num) // den))
+        for name, place in fractions.items():
+            n = int(row["n"])
+            position = place if isinstance(place, int) else n * place[0] // place[1]
+            if position < n:
+                targets.append((i, name, position))
 
     final: set[int] = set()
     next_id = len(ranges)
@@ -201,8 +206,8 @@ def quantiles_from_counts(
     # Each wanted position is a literal condition on (range, running count), so the plan
     # needs no driver-built table; several positions may land on the same value.
     hits = [(f"(_rid = {rid} AND _cum - _c <= {off}L AND {off}L < _cum)", name) for rid, name, off in targets]
-    any_hit = F.expr(" OR ".join(h for h, _ in hits))
-    names = F.expr("array(" + ", ".join(f"CASE WHEN {h} THEN {_lit(n)} END" for h, n in hits) + ")")
+    any_hit = F.expr(" OR ".join(h for h, _ in hits) or "false")
+    names = F.expr(f"array({', '.join(f'CASE WHEN {h} THEN {_lit(n)} END' for h, n in hits) or 'string(null)'})")
     picked = (
         numbered.filter(any_hit)
         .select(*by, value, F.explode(names).alias("_name"))
@@ -215,6 +220,17 @@ def quantiles_from_counts(
     return result.select(*by, "n", "min", *fractions.keys(), "max")
 
 
+def values_at_ranks(df: DataFrame, value: str, by: list[str], positions: list[int]) -> DataFrame:
+    """The values at zero-based sorted ``positions``: one row per series and position.
+
+    Positions at or beyond a series' length give no row.
+    """
+    places = {f"_p{p}": p for p in sorted(set(positions))}
+    wide = exact_quantiles(df, value, by, places)
+    rows = [F.struct(F.lit(p).cast("bigint").alias("position"), F.col(c).alias(value)) for c, p in places.items()]
+    return wide.select(*by, F.inline(F.array(*rows))).filter(F.col(value).isNotNull())
+
+
 def approx_quantiles(
     df: DataFrame, value: str, by: list[str], accuracy: int = 10000
 ) -> DataFrame:

@@ -82,3 +82,8 @@ def unknown_services(counts: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Attacked services with no catalogue line: an anti-join on port and protocol."""
     keys = catalogue.select("port", "protocol")
     return counts.join(keys, SERVICE_KEY, "left_anti").select("port", "protocol", "n")
+
+
+def with_share(ranked: DataFrame) -> DataFrame:
+    """Add each ranked service's share ``pct`` of the ranked total (bounded by the catalogue)."""
+    return ranked.withColumn("pct", percent(F.col("n"), F.sum("n").over(Window.partitionBy())))

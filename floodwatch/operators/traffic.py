@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from floodwatch.functions.ratios import percent
 from floodwatch.schema import TRANSPORT_PROTOCOLS
+from floodwatch.session import materialize
 
 
 def _timed():
@@ -184,3 +185,49 @@ def top_attack_sources(records: DataFrame, k: int = 10) -> DataFrame:
         percent(F.col("_bytes"), total).alias("pct"),
         "targets",
     )
+
+
+def attack_episodes(records: DataFrame, gap: int = 60) -> DataFrame:
+    """Attack traffic per destination, split where nothing starts for more than ``gap`` seconds.
+
+    Records that start within one ``gap``-long slot always belong together, so records are
+    first added up per slot and source; only slots, whose number depends on the time
+    covered and not on the traffic, are put in order per destination.
+    """
+    slot = F.floor(F.unix_micros("start_time") / F.lit(gap * 1_000_000)).alias("_slot")
+    parts = materialize(
+        records.filter(_attack())
+        .groupBy("dst_addr", slot, "src_addr")
+        .agg(
+            F.min("start_time").alias("first_start"),
+            F.max("start_time").alias("last_start"),
+            F.count(F.lit(1)).alias("records"),
+            F.sum("packets").alias("packets"),
+            F.sum("bytes").alias("bytes"),
+        ),
+        "attack_slots",
+    )
+    in_order = Window.partitionBy("dst_addr").orderBy("_slot")
+    pause = F.unix_micros("first_start") - F.lag(F.unix_micros("last_start")).over(in_order)
+    slots = parts.groupBy("dst_addr", "_slot").agg(
+        F.min("first_start").alias("first_start"), F.max("last_start").alias("last_start")
+    )
+    opened = slots.withColumn("_opens", F.when(pause <= gap * 1_000_000, 0).otherwise(1))
+    episodes = opened.select("dst_addr", "_slot", F.sum("_opens").over(in_order).alias("episode"))
+    per_source = (
+        parts.join(episodes, ["dst_addr", "_slot"])
+        .groupBy("dst_addr", "episode", "src_addr")
+        .agg(
+            F.min("first_start").alias("first_start"),
+            F.max("last_start").alias("last_start"),
+            *[F.sum(c).alias(c) for c in ("records", "packets", "bytes")],
+        )
+    )
+    return per_source.groupBy("dst_addr", "episode").agg(
+        F.min("first_start").alias("first_start"),
+        F.max("last_start").alias("last_start"),
+        F.sum("records").cast("bigint").alias("records"),
+        F.sum("packets").cast("bigint").alias("packets"),
+        (F.sum("bytes") / F.lit(1024.0)).alias("kb"),
+        F.count("src_addr").cast("bigint").alias("sources"),
+    )

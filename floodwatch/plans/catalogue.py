@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floodwatch.operators import services
 from floodwatch.plans.records import valid_flow_records
-from floodwatch.session import read_table
+from floodwatch.session import materialize, read_table
 from floodwatch.sources import ports
 
 
@@ -48,3 +48,14 @@ def top_attacked_services(spark: SparkSession, data_dir: str, k: int = 2) -> Dat
 def unknown_attack_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attacked services missing from the catalogue."""
     return services.unknown_services(service_counts(spark, data_dir), ingest_port_catalogue(spark, data_dir))
+
+
+def deduplicated_service_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attacked services ranked with one description each, and their share of the ranked total."""
+    labelled = services.label_services(service_counts(spark, data_dir), port_catalogue_dedup(spark, data_dir))
+    return services.with_share(services.rank_services(labelled))
+
+
+def expand_port_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue with port ranges spelt out, written as a table and read back."""
+    return materialize(ports.expand_port_catalogue(read_table(spark, data_dir, "port_lines")), "port_catalogue")

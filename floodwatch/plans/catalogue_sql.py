@@ -64,3 +64,26 @@ UNKNOWN_ATTACK_SERVICES_SQL = f"""
 SELECT s.port, s.protocol, s.n FROM ({_SERVICE_COUNTS}) s
 WHERE NOT EXISTS (SELECT 1 FROM ({PARSED_PORT_LINES_SQL}) c WHERE c.port = s.port AND c.protocol = s.protocol)
 """
+
+DEDUPLICATED_SERVICE_RANKING_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n DESC, description DESC, s.port, s.protocol) AS BIGINT) AS rank,
+       s.port, s.protocol, description, n, CAST(100 AS DOUBLE) * n / sum(n) OVER () AS pct
+FROM ({_SERVICE_COUNTS}) s JOIN ({PORT_CATALOGUE_DEDUP_SQL}) c ON s.port = c.port AND s.protocol = c.protocol
+"""
+
+EXPAND_PORT_CATALOGUE_SQL = f"""
+WITH single AS ({PORT_CATALOGUE_DEDUP_SQL}),
+spans AS (
+  SELECT TRY_CAST(split_part(f[1], '-', 1) AS BIGINT) AS lo, TRY_CAST(split_part(f[1], '-', 2) AS BIGINT) AS hi,
+         lower(f[2]) AS protocol, f[3] AS description
+  FROM (SELECT string_split(rtrim(replace(value, '"', ''), ','), ',') AS f FROM port_lines)
+  WHERE len(f) >= 3 AND regexp_full_match(f[1], '[0-9]+-[0-9]+')),
+ranged AS (
+  SELECT p.port, s.protocol, max(s.description) AS description
+  FROM spans s JOIN (SELECT range AS port FROM range(65536)) p ON p.port BETWEEN s.lo AND s.hi
+  WHERE s.hi <= 65535 GROUP BY ALL)
+SELECT port, protocol, description, false AS from_range FROM single
+UNION ALL
+SELECT port, protocol, description, true FROM ranged r
+WHERE NOT EXISTS (SELECT 1 FROM single s WHERE s.port = r.port AND s.protocol = r.protocol)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floodwatch.functions.density import density_curve
 from floodwatch.operators import flows, stats, traffic
+from floodwatch.operators.quantiles import values_at_ranks as values_at
 from floodwatch.session import fresh_dir, read_table
 from floodwatch.sources import records as rec
 
@@ -155,3 +156,21 @@ def attack_rate_timeline(spark: SparkSession, data_dir: str, minutes: int = 1) -
 def top_attack_sources(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k sources sending the most attack bytes, with share and number of targets."""
     return traffic.top_attack_sources(valid_flow_records(spark, data_dir), k)
+
+
+def flow_duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of flow durations and of timed records per flow, for each class."""
+    return flows.flow_duration_profile(valid_flow_records(spark, data_dir))
+
+
+def attack_episodes(spark: SparkSession, data_dir: str, gap: int = 60) -> DataFrame:
+    """Separate attack episodes per target, with their times, volume and sources."""
+    return traffic.attack_episodes(valid_flow_records(spark, data_dir), gap)
+
+
+def values_at_ranks(
+    spark: SparkSession, data_dir: str, positions: tuple[int, ...] = (0, 1, 10, 100, 1000, 10000, 100000)
+) -> DataFrame:
+    """The values at chosen positions of each sorted feature series, for example deep in a tail."""
+    features = stats.record_features(valid_flow_records(spark, data_dir))
+    return values_at(features, "value", stats.SERIES, list(positions))

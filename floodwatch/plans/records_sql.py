@@ -267,3 +267,35 @@ SELECT CAST(row_number() OVER (ORDER BY b DESC, src_addr ASC NULLS FIRST) AS BIG
        CAST(targets AS BIGINT) AS targets
 FROM s ORDER BY rank LIMIT 10
 """
+
+FLOW_DURATION_PROFILE_SQL = f"""
+WITH {_V},
+f AS (SELECT bool_or(is_ddos) AS is_ddos, sum(duration) AS duration, CAST(count(*) AS DOUBLE) AS records
+      FROM v WHERE duration > 0 GROUP BY src_addr, src_port, dst_addr, dst_port, protocol),
+s AS (SELECT is_ddos, 'duration' AS feature, duration AS value FROM f
+      UNION ALL SELECT is_ddos, 'records', records FROM f),
+a AS (SELECT is_ddos, feature, list_sort(list(value)) AS x, count(*) AS n, avg(value) AS mean,
+             stddev_pop(value) AS stddev FROM s GROUP BY is_ddos, feature)
+SELECT is_ddos, feature, n, x[1] AS min, x[n // 4 + 1] AS q1, x[n // 2 + 1] AS median, x[3 * n // 4 + 1] AS q3,
+       x[n] AS max, mean, stddev
+FROM a
+"""
+
+ATTACK_EPISODES_SQL = f"""
+WITH {_V},
+g AS (SELECT *, lag(start_time) OVER (PARTITION BY dst_addr ORDER BY start_time) AS before FROM v WHERE is_ddos),
+e AS (SELECT *, sum(CASE WHEN start_time - before <= INTERVAL 60 SECOND THEN 0 ELSE 1 END)
+                OVER (PARTITION BY dst_addr ORDER BY start_time) AS episode FROM g)
+SELECT dst_addr, CAST(episode AS BIGINT) AS episode, min(start_time) AS first_start, max(start_time) AS last_start,
+       count(*) AS records, CAST(sum(packets) AS BIGINT) AS packets, sum(bytes) / CAST(1024 AS DOUBLE) AS kb,
+       count(DISTINCT src_addr) AS sources
+FROM e GROUP BY dst_addr, episode
+"""
+
+VALUES_AT_RANKS_SQL = f"""
+WITH {_V}, s AS ({_RECORD_FEATURES})
+SELECT is_ddos, feature, position, value
+FROM (SELECT is_ddos, feature, value,
+             row_number() OVER (PARTITION BY is_ddos, feature ORDER BY value) - 1 AS position FROM s)
+WHERE position IN (0, 1, 10, 100, 1000, 10000, 100000)
+"""

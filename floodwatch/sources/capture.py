@@ -113,13 +113,13 @@ def capture_quality_report(lines: DataFrame) -> DataFrame:
     """Per capture file: lines, kept lines, drops by first failing check, repeated lines.
 
     A repeated line has the same text as a line with a smaller line number in the same
-    file, so each distinct (file, text) contributes its count minus one. Lines are first
-    collapsed to distinct (file, text) pairs with map-side combining, each distinct text
-    is judged once, and the per-file counts follow from the per-text counts.
+    file, so each distinct (file, text) contributes its count minus one. Each line is
+    judged where it is read; the shuffle carries a SHA-256 digest of its text and the
+    verdict, never the text, and the per-file counts follow from the per-text counts.
     """
-    per_text = lines.groupBy("file_name", "value").agg(F.count(F.lit(1)).alias("_c"))
-    judged = judge_capture_lines(per_text)
-    out = judged.groupBy("file_name").agg(
+    judged = judge_capture_lines(lines).select("file_name", F.unhex(F.sha2("value", 256)).alias("_text"), "_reason")
+    per_text = judged.groupBy("file_name", "_text", "_reason").agg(F.count(F.lit(1)).alias("_c"))
+    out = per_text.groupBy("file_name").agg(
         F.sum("_c").alias("lines"),
         F.sum(F.when(F.col("_reason").isNull(), F.col("_c"))).alias("kept"),
         *[F.sum(F.when(F.col("_reason") == F.lit(r), F.col("_c"))).alias(r) for r in DROP_REASONS],

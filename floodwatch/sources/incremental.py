@@ -10,13 +10,11 @@ after it was logged adds nothing.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodwatch.schema import RECORD_COLUMNS
-from floodwatch.session import path_exists
+from floodwatch.session import materialize, path_exists
 from floodwatch.sources.capture import parse_capture_lines
 
 LOG_SCHEMA = "file_name string, loaded_at timestamp"
@@ -40,30 +38,35 @@ def write_file_partitions(lines: DataFrame, table: str) -> None:
     )
 
 
-def log_files(spark: SparkSession, names: list[str], log: str) -> None:
-    """Append file names to the load log."""
-    now = dt.datetime.now(dt.timezone.utc)
-    spark.createDataFrame([(n, now) for n in names], LOG_SCHEMA).write.mode("append").parquet(log)
+def log_files(names: DataFrame, log: str) -> None:
+    """Append the files of ``names`` (``file_name``) to the load log."""
+    names.select("file_name", F.current_timestamp().alias("loaded_at")).write.mode("append").parquet(log)
 
 
-def ingest_new_files(spark: SparkSession, lines: DataFrame, table: str, log: str) -> list[str]:
+def ingest_new_files(spark: SparkSession, lines: DataFrame, table: str, log: str) -> DataFrame:
     """Load the delivered capture files that are not in the log; return their names.
 
-    ``lines`` holds whole files (``file_name``, ``line_id``, ``value``...). Only the
-    list of file names reaches the driver.
+    ``lines`` holds whole files (``file_name``, ``line_id``, ``value``...). The result has
+    one row ``file_name`` per file loaded by this run; no list of files reaches the driver.
     """
     delivered = lines.select("file_name").distinct()
     new = delivered.join(loaded_files(spark, log).select("file_name"), "file_name", "left_anti")
-    names = sorted(r["file_name"] for r in new.collect())
-    if names:
-        write_file_partitions(lines.filter(F.col("file_name").isin(names)), table)
-        log_files(spark, names, log)
-    return names
+    new = materialize(new, "new_files")
+    if not new.isEmpty():
+        write_file_partitions(lines.join(new, "file_name", "left_semi"), table)
+        log_files(new, log)
+    return new
 
 
 def read_records(spark: SparkSession, table: str, log: str) -> DataFrame:
-    """The records table restricted to logged files, in the ingest column order."""
+    """The records table restricted to logged files, in the ingest column order.
+
+    A missing table, and one whose files held no parsable line, read as empty.
+    """
+    lines = spark.createDataFrame([], "line_id long, file_name string, value string")
+    empty = parse_capture_lines(lines, keep=["line_id", "file_name"])
     if not path_exists(spark, table):
-        return parse_capture_lines(spark.createDataFrame([], "line_id long, value string")).select(*RECORD_COLUMNS)
-    logged = F.broadcast(loaded_files(spark, log).select("file_name").distinct())
-    return spark.read.parquet(table).join(logged, "file_name", "left_semi").select(*RECORD_COLUMNS)
+        return empty.select(*RECORD_COLUMNS)
+    logged = loaded_files(spark, log).select("file_name")
+    stored = spark.read.schema(empty.schema).parquet(table)
+    return stored.join(logged, "file_name", "left_semi").select(*RECORD_COLUMNS)

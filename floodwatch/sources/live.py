@@ -84,18 +84,21 @@ def live_line_quality_report(lines: DataFrame) -> DataFrame:
     """One row: lines, kept, drops by first failing check, untimed kept lines, resent lines.
 
     A resent line repeats the text of a line earlier in arrival order, so each distinct
-    text contributes its count minus one. Lines are first collapsed to distinct texts
-    (map-side combined), then each distinct text is judged once; since the verdict is
-    a function of the text alone, every count follows from the per-text counts.
+    text contributes its count minus one. Each line is judged where it is read; the
+    shuffle carries a SHA-256 digest of its text and the verdict, never the text. The
+    verdict is a function of the text alone, so every count follows from the per-text
+    counts.
     """
-    per_text = lines.groupBy("value").agg(F.count(F.lit(1)).alias("_c"))
-    judged = judge_live_lines(per_text)
+    verdicts = judge_live_lines(lines).select(
+        F.unhex(F.sha2("value", 256)).alias("_text"), "_reason", F.col("stime").isNull().alias("_untimed")
+    )
+    judged = verdicts.groupBy("_text", "_reason", "_untimed").agg(F.count(F.lit(1)).alias("_c"))
     kept = F.col("_reason").isNull()
     out = judged.agg(
         F.sum("_c").alias("lines"),
         F.sum(F.when(kept, F.col("_c"))).alias("kept"),
         *[F.sum(F.when(F.col("_reason") == F.lit(r), F.col("_c"))).alias(r) for r in DROP_REASONS],
-        F.sum(F.when(kept & F.col("stime").isNull(), F.col("_c"))).alias("untimed"),
+        F.sum(F.when(kept & F.col("_untimed"), F.col("_c"))).alias("untimed"),
         F.sum(F.col("_c") - 1).alias("resent"),
     )
     cols = ("lines", "kept", *DROP_REASONS, "untimed", "resent")

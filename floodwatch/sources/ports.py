@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floodwatch.functions.parsing import field, split_fields, strict_long
+from floodwatch.functions.parsing import DIGITS_PATTERN, field, split_fields, strict_long
 from floodwatch.schema import PORT_MIN_FIELDS
 
+MAX_PORT = 65535
+
 
 def parse_port_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Parsed catalogue rows ``(port, protocol, description)``; bad lines are dropped.
@@ -43,3 +45,31 @@ def port_catalogue_duplicates(catalogue: DataFrame) -> DataFrame:
 def port_catalogue_dedup(catalogue: DataFrame) -> DataFrame:
     """One row per service with its greatest description in code-point order."""
     return catalogue.groupBy("port", "protocol").agg(F.max("description").alias("description"))
+
+
+def expand_port_catalogue(lines: DataFrame) -> DataFrame:
+    """One row per service, listed alone or within a port range such as ``6000-6063``.
+
+    ``from_range`` is true where only ranges list the service. A line for the single port
+    wins over ranges; among equals the greatest description stays.
+    """
+    f = F.col("_f")
+    ends = F.split(field(f, 0), "-", -1)
+    first, last = (strict_long(F.get(ends, i), DIGITS_PATTERN) for i in (0, 1))
+    is_range = (F.size(ends) == 2) & (first <= last) & (last <= MAX_PORT)
+    single = strict_long(field(f, 0))
+    listed = F.when(single.isNotNull(), F.array(single)).when(is_range, F.sequence(first, last))
+    rows = (
+        lines.select(split_fields(F.col("value"), ",").alias("_f"))
+        .filter(F.size("_f") >= PORT_MIN_FIELDS)
+        .select(
+            F.explode(listed).alias("port"),
+            F.lower(field(f, 1)).alias("protocol"),
+            field(f, 2).alias("description"),
+            single.isNull().alias("_range"),
+        )
+    )
+    return rows.groupBy("port", "protocol").agg(
+        F.coalesce(F.max(F.when(~F.col("_range"), F.col("description"))), F.max("description")).alias("description"),
+        F.bool_and("_range").alias("from_range"),
+    )

@@ -67,14 +67,33 @@ def validate_flow_records(records: DataFrame, rejects_path: str) -> DataFrame:
     return valid_records(records)
 
 
+def row_digest(records: DataFrame) -> Column:
+    """SHA-256 over every column of a landed record: equal exactly where the rows are equal.
+
+    JSON leaves null fields out, which keeps null apart from the empty text. Times count
+    in whole microseconds, and adding 0 turns a negative zero into a plain one.
+    """
+    plain = []
+    for name in FLOW_RECORD_COLUMNS:
+        kind, value = records.schema[name].dataType.typeName(), F.col(name)
+        if kind == "timestamp":
+            value = F.unix_micros(value)
+        elif kind == "double":
+            value = value + F.lit(0.0)
+        plain.append(value.alias(name))
+    return F.unhex(F.sha2(F.to_json(F.struct(*plain)), 256))
+
+
 def duplicate_records_report(records: DataFrame) -> DataFrame:
     """Per capture file: rows, distinct rows, repeated rows and ids that occur twice.
 
     Rows compare on every column, null equal to null and NaN equal to NaN (Spark's
     grouping semantics). One aggregation collapses exact copies, with map-side
-    combining; a second, over the much smaller distinct-row table, counts ids.
+    combining; a second, over the distinct rows, counts ids. Rows travel as a digest
+    beside their file and id, not in full.
     """
-    distinct_rows = records.groupBy(*FLOW_RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    hashed = records.select("capture_file", "record_id", row_digest(records).alias("_row"))
+    distinct_rows = hashed.groupBy("capture_file", "record_id", "_row").agg(F.count(F.lit(1)).alias("_copies"))
     per_id = distinct_rows.groupBy("capture_file", "record_id").agg(
         F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct")
     )

@@ -36,6 +36,14 @@ CASES = {
     "packet_feature_report": (records.packet_feature_report, records_sql.PACKET_FEATURE_REPORT_SQL),
     "attack_rate_timeline": (records.attack_rate_timeline, records_sql.ATTACK_RATE_TIMELINE_SQL),
     "top_attack_sources": (records.top_attack_sources, records_sql.TOP_ATTACK_SOURCES_SQL),
+    "flow_duration_profile": (records.flow_duration_profile, records_sql.FLOW_DURATION_PROFILE_SQL),
+    "attack_episodes": (records.attack_episodes, records_sql.ATTACK_EPISODES_SQL),
+    "values_at_ranks": (records.values_at_ranks, records_sql.VALUES_AT_RANKS_SQL),
+    "deduplicated_service_ranking": (
+        catalogue.deduplicated_service_ranking,
+        catalogue_sql.DEDUPLICATED_SERVICE_RANKING_SQL,
+    ),
+    "expand_port_catalogue": (catalogue.expand_port_catalogue, catalogue_sql.EXPAND_PORT_CATALOGUE_SQL),
     "ingest_port_catalogue": (catalogue.ingest_port_catalogue, catalogue_sql.INGEST_PORT_CATALOGUE_SQL),
     "port_catalogue_duplicates": (catalogue.port_catalogue_duplicates, catalogue_sql.PORT_CATALOGUE_DUPLICATES_SQL),
     "port_catalogue_dedup": (catalogue.port_catalogue_dedup, catalogue_sql.PORT_CATALOGUE_DEDUP_SQL),

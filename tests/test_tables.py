@@ -53,18 +53,30 @@ def test_incremental_ingest_is_exactly_once(spark):
     lines = many_lines(spark, 300, files=3)
     table, log = fresh_dir(spark, "inc_table"), fresh_dir(spark, "inc_log")
     files = ["flood_0.csv", "flood_1.csv", "flood_2.csv"]
-    assert incremental.ingest_new_files(spark, lines.filter(F.col("file_name") == files[2]), table, log) == [files[2]]
+
+    def ingest(delivered):
+        return sorted(r["file_name"] for r in incremental.ingest_new_files(spark, delivered, table, log).collect())
+
+    assert ingest(lines.filter(F.col("file_name") == files[2])) == [files[2]]
     # A run stopped between writing a file's records and logging it.
     incremental.write_file_partitions(lines.filter(F.col("file_name") == files[0]), table)
     assert incremental.read_records(spark, table, log).count() == 100
-    assert incremental.ingest_new_files(spark, lines, table, log) == files[:2]
-    assert incremental.ingest_new_files(spark, lines, table, log) == []
+    assert ingest(lines) == files[:2]
+    assert ingest(lines) == []
     got = incremental.read_records(spark, table, log)
     want = parse_capture_lines(lines)
     assert got.count() == want.count() == got.select("line_id").distinct().count()
     assert got.exceptAll(want).count() == 0
 
 
+def test_ingested_files_without_parsable_lines_read_as_empty(spark):
+    table, log = fresh_dir(spark, "inc_table"), fresh_dir(spark, "inc_log")
+    lines = spark.createDataFrame([(1, "bad.csv", 1, "x;y")], "line_id long, file_name string, line_no long, value string")
+    assert incremental.ingest_new_files(spark, lines, table, log).count() == 1
+    assert incremental.read_records(spark, table, log).count() == 0
+    assert incremental.ingest_new_files(spark, lines, table, log).count() == 0
+
+
 def test_flow_summary_merge_is_idempotent_and_matches_rollup(spark):
     recs = parse_capture_lines(hand_capture(spark)).withColumnRenamed("line_id", "record_id")
     recs = recs.withColumn("ingested_at", F.col("start_time")).withColumn("capture_file", F.lit("t"))
@@ -79,6 +91,10 @@ def test_flow_summary_merge_is_idempotent_and_matches_rollup(spark):
     want = flows.flow_rollup(recs)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
     assert flow_summary.read_summary(spark, root).agg(F.sum("records")).first()[0] == recs.filter("duration > 0").count()
+    before = sorted(map(tuple, flow_summary.read_summary(spark, root).collect()))
+    flow_summary.compact(spark, root)
+    assert sorted(map(tuple, flow_summary.read_summary(spark, root).collect())) == before
+    assert not flow_summary.merge_batch(spark, halves[0], "b0", root)  # merged batches stay known
 
 
 def test_small_capture_lines_helper_round_trip(spark):
