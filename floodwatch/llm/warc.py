@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floodwatch.session import fresh_dir, materialize
+from floodwatch.session import fresh_dir, materialize, shuffle_partitions
 
 GZIP = b"\x1f\x8b\x08"
 _START = re.compile(rb"\x1f\x8b\x08|WARC/\d\.\d\r?\n")
@@ -296,4 +296,7 @@ def read_archives(archives: DataFrame, path_col: str = "path") -> DataFrame:
                 yield batch_of(rows)
 
     schema = ", ".join(f"{k} {'bigint' if t == pa.int64() else 'binary' if t == pa.binary() else 'string'}" for k, t in kinds.items())
-    return archives.select(F.col(path_col)).repartition(F.col(path_col)).mapInArrow(read, schema)
+    # A stated number of partitions keeps adaptive execution from merging the short list of
+    # paths, and with it the reading of all archives, into one task.
+    spread = archives.select(F.col(path_col)).repartition(shuffle_partitions(archives.sparkSession), F.col(path_col))
+    return spread.mapInArrow(read, schema)
