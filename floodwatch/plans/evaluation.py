@@ -7,16 +7,20 @@ apart from the materialised per-flow table that the skew-safe join reads twice.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodwatch.functions.scoring import DEFAULT_PROFILE, AttackProfile
-from floodwatch.operators import detect, flows, traffic
+from floodwatch.operators import detect, flows, learned, stats, traffic
+from floodwatch.operators.drift import series_distance
 from floodwatch.operators.profile import fit_profile, load_profile
 from floodwatch.plans.catalogue import ingest_port_catalogue
 from floodwatch.plans.records import valid_flow_records
-from floodwatch.session import materialize, read_table
+from floodwatch.schema import FEATURES
+from floodwatch.session import fresh_dir, materialize, read_table
 from floodwatch.sources.capture import parse_capture_lines
+from floodwatch.sources.live import parse_live_lines
 
 # Cut-offs compared by the sweep: the strict default 0.5, the inclusive 0.5, and a permissive inclusive 0.1.
 STANDARD_CUTOFFS = [(0.5, False), (0.5, True), (0.1, True)]
@@ -73,11 +77,15 @@ def fitted_profile_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect.confusion_matrix(detect.flag_ddos(scored(records, profile, table), profile.threshold))
 
 
+def _halves(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records to learn from (even ids) and to test on (odd ids)."""
+    odd = F.pmod(F.col("record_id"), F.lit(2)) == 1
+    return records.filter(~odd), records.filter(odd)
+
+
 def profile_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on even record ids, evaluate on odd ones: flows, rates and scores of the test part."""
-    records = valid_flow_records(spark, data_dir)
-    train = records.filter(F.pmod(F.col("record_id"), F.lit(2)) == 0)
-    test = records.filter(F.pmod(F.col("record_id"), F.lit(2)) == 1)
+    train, test = _halves(valid_flow_records(spark, data_dir))
     profile = load_profile(fit_profile(train, ingest_port_catalogue(spark, data_dir)))
     return detect.confusion_matrix(detect.flag_ddos(scored(test, profile), profile.threshold))
 
@@ -99,3 +107,36 @@ def capture_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def capture_class_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attack and legitimate shares of all records parsed from the capture text."""
     return traffic.class_share(capture_records(spark, data_dir))
+
+
+def learned_attack_detector(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Attack probabilities of unseen records from a classifier learned on the others.
+
+    It learns from even record ids and judges odd ones, each part with its own flows. The
+    model is saved at ``model_path`` (default: a new folder beside the checkpoints) and
+    applied from there. Copies of a record give one row.
+    """
+    train, test = _halves(valid_flow_records(spark, data_dir))
+    model_path = model_path or fresh_dir(spark, "attack_detector")
+    learned.fit_detector(materialize(flows.attach_flow_rates(train), "rated_records")).save(model_path)
+    judged = learned.apply_detector(flows.attach_flow_rates(test), PipelineModel.load(model_path))
+    return judged.select("record_id", "is_ddos", "probability", "predicted").dropDuplicates(["record_id"])
+
+
+def live_traffic_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature, how far live traffic lies from the labelled traffic behind the profile.
+
+    ``distance`` runs from 0 (same distribution) to 1 (no overlap); it is null when
+    either side has no values. Every feature has a row.
+    """
+    live = parse_live_lines(read_table(spark, data_dir, "live_lines")).withColumn("is_ddos", F.lit(False))
+    distances = series_distance(
+        stats.record_features(valid_flow_records(spark, data_dir)), stats.record_features(live, "line_id")
+    )
+    features = spark.range(1).select(F.explode(F.array(*[F.lit(f) for f in FEATURES])).alias("feature"))
+    return features.join(distances, "feature", "left").select(
+        "feature",
+        F.coalesce("n_left", F.lit(0)).cast("bigint").alias("n_labelled"),
+        F.coalesce("n_right", F.lit(0)).cast("bigint").alias("n_live"),
+        "distance",
+    )

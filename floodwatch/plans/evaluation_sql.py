@@ -2,7 +2,7 @@
 
 from floodwatch.functions.scoring import DEFAULT_PROFILE, SCORED_FEATURES
 from floodwatch.plans.catalogue_sql import PARSED_PORT_LINES_SQL, rank_services_sql
-from floodwatch.plans.ingest_sql import INGEST_CAPTURE_RECORDS_SQL
+from floodwatch.plans.ingest_sql import INGEST_CAPTURE_RECORDS_SQL, INGEST_LIVE_RECORDS_SQL
 from floodwatch.plans.records_sql import (
     VALID_FLOW_RECORDS_SQL,
     attach_flow_rates_sql,
@@ -132,3 +132,21 @@ SELECT {_CELLS} FROM (SELECT *, {fixed_score_sql()} > 0.5 AS predicted FROM a)
 """
 
 CAPTURE_CLASS_SHARE_SQL = class_share_sql(f"r AS ({INGEST_CAPTURE_RECORDS_SQL})")
+
+_SERIES = """
+SELECT 'packets' AS feature, CAST(packets AS DOUBLE) AS value FROM {0} WHERE packets IS NOT NULL
+UNION ALL SELECT 'bytes', bytes FROM {0}
+UNION ALL SELECT 'rate', rate FROM {0}
+UNION ALL SELECT 'byte_rate', bytes / duration FROM {0} WHERE duration > 0
+"""
+
+LIVE_TRAFFIC_DRIFT_SQL = f"""
+WITH v AS ({VALID_FLOW_RECORDS_SQL}), p AS ({INGEST_LIVE_RECORDS_SQL}),
+u AS (SELECT *, 1 AS l, 0 AS r FROM ({_SERIES.format('v')}) UNION ALL SELECT *, 0, 1 FROM ({_SERIES.format('p')})),
+c AS (SELECT feature, sum(l) OVER upto AS l, sum(r) OVER upto AS r,
+             sum(l) OVER (PARTITION BY feature) AS nl, sum(r) OVER (PARTITION BY feature) AS nr
+      FROM u WINDOW upto AS (PARTITION BY feature ORDER BY value RANGE UNBOUNDED PRECEDING))
+SELECT feature, CAST(max(nl) AS BIGINT) AS n_labelled, CAST(max(nr) AS BIGINT) AS n_live,
+       max(abs(l / nullif(nl, 0) - r / nullif(nr, 0))) AS distance
+FROM c GROUP BY feature
+"""

@@ -47,12 +47,13 @@ DROP_REASONS = ("short", "bad_protocol", "bad_integer", "bad_decimal")
 
 
 def scan_capture(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read capture text files as one dataset: ``(file_name, value)``, one row per line.
+    """Read capture text files as one dataset: ``(line_id, file_name, value)``, one row per line.
 
-    Works for local, HDFS or object-store paths; repeated lines are kept.
+    Works for local, HDFS or object-store paths; repeated lines are kept. ``line_id`` tells
+    the lines of one read apart; write the records before reading them more than once.
     """
     return spark.read.text(paths).select(
-        F.col("_metadata.file_name").alias("file_name"), "value"
+        F.monotonically_increasing_id().alias("line_id"), F.col("_metadata.file_name").alias("file_name"), "value"
     )
 
 

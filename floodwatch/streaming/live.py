@@ -77,22 +77,45 @@ def _order_key() -> Column:
     return F.struct("stime", "seq", "arrival_time", "line_id")
 
 
+def _flow_totals() -> list[Column]:
+    return [
+        F.max_by(F.struct(*LATEST), _order_key()).alias("_latest"),
+        F.sum("packets").alias("total_packets"),
+        F.sum("bytes").alias("total_bytes"),
+        F.sum("duration").alias("total_duration"),
+    ]
+
+
 def flow_state(records: DataFrame) -> DataFrame:
     """Per-flow state: latest record's values and lifetime totals.
 
     A streaming aggregation with partial (map-side) aggregation, so a flow holding a
     large share of the traffic costs one partial row per task, not one row per record.
     """
-    latest = F.max_by(F.struct(*LATEST), _order_key())
-    agg = records.groupBy(*FLOW_KEY).agg(
-        latest.alias("_latest"),
-        F.sum("packets").alias("total_packets"),
-        F.sum("bytes").alias("total_bytes"),
-        F.sum("duration").alias("total_duration"),
-    )
+    agg = records.groupBy(*FLOW_KEY).agg(*_flow_totals())
     return agg.select(*FLOW_KEY, *[F.col(f"_latest.{c}").alias(c) for c in LATEST], *TOTALS)
 
 
+def windowed_flow_state(records: DataFrame, minutes: int = 1, max_delay_hours: int = 2) -> DataFrame:
+    """Flow state per window of start time, from that window's records alone.
+
+    Adds ``window_start`` and ``records``. Only records that arrive up to
+    ``max_delay_hours`` after their start count, late ones in their own window; those
+    without a start time or with one after their arrival do not. A watermark of the same
+    length closes windows and drops their state, so state does not grow with the feed's
+    age. Records must be read roughly in order of arrival.
+    """
+    delay = F.unix_micros("arrival_time") - F.unix_micros("stime")
+    # Filtered first: a start time in the future must not move the watermark.
+    counted = records.filter(delay.between(0, max_delay_hours * 3_600_000_000))
+    windows = counted.withWatermark("stime", f"{max_delay_hours} hours").groupBy(
+        F.window("stime", f"{minutes} minutes"), *FLOW_KEY
+    )
+    agg = windows.agg(*_flow_totals(), F.count(F.lit(1)).alias("records"))
+    latest = [F.col(f"_latest.{c}").alias(c) for c in LATEST]
+    return agg.select(F.col("window.start").alias("window_start"), *FLOW_KEY, *latest, *TOTALS, "records")
+
+
 def score_flows(state: DataFrame, profile: AttackProfile = DEFAULT_PROFILE) -> DataFrame:
     """Add ``score`` and ``predicted`` to flow state rows.
 
@@ -194,6 +217,29 @@ def start_live_detection(
     return start_query(score_flows(flow_state(live_records(lines)), profile), sink, checkpoint, trigger=trigger)
 
 
+def start_windowed_detection(
+    lines: DataFrame,
+    sink: str,
+    checkpoint: str,
+    profile: AttackProfile = DEFAULT_PROFILE,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Live detection per minute of start time; :func:`attack_rate_by_window` sums it up."""
+    scored = score_flows(windowed_flow_state(live_records(lines)), profile)
+    return start_query(scored, sink, checkpoint, trigger=trigger)
+
+
+def attack_rate_by_window(batches: DataFrame) -> DataFrame:
+    """Per window: its records, its flows, and how many of them the profile flags."""
+    flows = latest_per_key(batches, ["window_start", *FLOW_KEY])
+    counts = flows.groupBy("window_start").agg(
+        F.sum("records").cast("bigint").alias("records"),
+        F.count(F.lit(1)).alias("flows"),
+        F.count_if("predicted").alias("flagged"),
+    )
+    return counts.withColumn("flagged_pct", F.lit(100.0) * F.col("flagged") / F.col("flows"))
+
+
 def start_flow_state(lines: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Per-flow running state of the live feed, emitting changed flows per batch."""
     return start_query(flow_state(live_records(lines)), sink, checkpoint, trigger=trigger)
