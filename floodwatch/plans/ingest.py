@@ -39,15 +39,21 @@ def live_line_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_capture_files(
-    spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42, single_file: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    fraction: float = 0.1,
+    seed: int = 42,
+    single_file: bool = False,
+    path: str | None = None,
 ) -> DataFrame:
     """A seeded sample of raw capture lines, written as text per capture file.
 
-    ``single_file`` writes one part file per capture file's folder.
+    ``single_file`` writes one part file per capture file's folder. The text goes to
+    ``path``, by default a new folder beside the checkpoints.
     """
     lines = read_table(spark, data_dir, "capture_lines")
     sample = sampling.sample_lines(lines, fraction, seed)
-    sampling.write_sample(sample, fresh_dir(spark, "capture_sample"), single_file=single_file)
+    sampling.write_sample(sample, path or fresh_dir(spark, "capture_sample"), single_file=single_file)
     return sample.select("line_id", "file_name", "line_no", "value")
 
 

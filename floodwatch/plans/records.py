@@ -16,10 +16,13 @@ def valid_flow_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.valid_records(read_table(spark, data_dir, "flow_records"))
 
 
-def validate_flow_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid flow records; rejected rows are written aside with the rule they fail."""
+def validate_flow_records(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Valid flow records; rejected rows are written aside with the rule they fail.
+
+    They go to ``rejects_path``, by default a new folder beside the checkpoints.
+    """
     raw = read_table(spark, data_dir, "flow_records")
-    return rec.validate_flow_records(raw, fresh_dir(spark, "rejected_flow_records"))
+    return rec.validate_flow_records(raw, rejects_path or fresh_dir(spark, "rejected_flow_records"))
 
 
 def duplicate_records_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,8 +133,8 @@ def capture_quality_report(lines: DataFrame) -> DataFrame:
 
 
 def write_records(records: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write typed records as a Parquet table, replacing what is at ``path``."""
-    writer = records.write.mode("overwrite")
+    """Write typed records as a new Parquet table at ``path``, which must not exist yet."""
+    writer = records.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

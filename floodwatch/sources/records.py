@@ -58,12 +58,12 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 
 def validate_flow_records(records: DataFrame, rejects_path: str) -> DataFrame:
-    """Write rejected rows with their reason to ``rejects_path``; return the valid rows.
+    """Write rejected rows with their reason to the new folder ``rejects_path``; return the valid rows.
 
     The rejected rows are a small side output written as Parquet; the valid rows are
     returned lazily so callers can keep composing the plan.
     """
-    rejected_records(records).write.mode("overwrite").parquet(rejects_path)
+    rejected_records(records).write.parquet(rejects_path)
     return valid_records(records)
 
 

@@ -22,7 +22,7 @@ def sample_lines(lines: DataFrame, fraction: float = 0.1, seed: int = 42, key: s
 
 
 def write_sample(sample: DataFrame, path: str, by: str = "file_name", single_file: bool = False) -> None:
-    """Write sampled lines as text, one folder per capture file (``<by>=<name>``).
+    """Write sampled lines as text to the new folder ``path``, one subfolder per capture file (``<by>=<name>``).
 
     ``single_file`` gathers each file's lines into one task first, so every folder
     holds one part file; otherwise each input partition writes its own part.
@@ -30,4 +30,4 @@ def write_sample(sample: DataFrame, path: str, by: str = "file_name", single_fil
     out = sample.select(by, "value")
     if single_file:
         out = out.repartition(by)
-    out.write.mode("overwrite").partitionBy(by).text(path)
+    out.write.partitionBy(by).text(path)

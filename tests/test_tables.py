@@ -118,3 +118,14 @@ def test_scan_capture_reads_several_text_files_as_one_dataset(spark):
     assert lines.select("file_name").distinct().count() == 3
     parsed = parse_capture_lines(lines.withColumn("line_id", F.monotonically_increasing_id()), keep=["file_name"])
     assert parsed.count() == len(HAND_ROWS) + 3
+
+
+def test_rejected_records_go_to_the_named_folder(spark, data_root):
+    from floodwatch.plans import records
+
+    path = fresh_dir(spark, "rejects")
+    tables = f"{data_root}/odd"
+    valid = records.validate_flow_records(spark, tables, path).count()
+    rejected = spark.read.parquet(path)
+    assert valid + rejected.count() == spark.read.parquet(f"{tables}/flow_records.parquet").count()
+    assert rejected.filter("reason is null").count() == 0
