@@ -2,13 +2,15 @@
 
 Each page scores its containers by the text they hold and names the smallest one that
 holds nearly all of it, as a path of tags and classes without numbers. Spark counts these
-votes per host, and the pages are read again with their host's winning path. Menus,
-adverts and comments that a single page could mistake for its article lose the vote.
+votes per host, and the pages are read again with their host's winning path. The winner
+tells where the article is, not where it ends: titles, leads and further sections beside it
+are kept, and only parts that consist mostly of links are left out there.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -63,10 +65,32 @@ class Page:
     paths: list[str] = field(default_factory=list)
     blocks: list[tuple[str, int, tuple[int, ...]]] = field(default_factory=list)
 
+    def share(self, path: str) -> float:
+        """Share of the text that the containers with this path hold."""
+        wanted = {i for i, p in enumerate(self.paths) if p == path}
+        held = sum(len(text) for text, _, inside in self.blocks if wanted.intersection(inside))
+        return held / max(1, sum(len(text) for text, _, _ in self.blocks))
+
     def text(self, path: str | None) -> str:
-        """Blocks inside the containers with this path; all blocks for None."""
+        """All blocks but the lists of links beside the containers with this path; all blocks for None.
+
+        What lies beside them is judged by its outermost container as a whole, so that a
+        section of text keeps its paragraphs with many links.
+        """
         wanted = {i for i, p in enumerate(self.paths) if p == path}
-        return "\n".join(text for text, _, inside in self.blocks if path is None or wanted.intersection(inside))
+        around = {i for _, _, inside in self.blocks if wanted.intersection(inside) for i in inside}
+        if not around:
+            return "\n".join(text for text, _, _ in self.blocks)
+        parts: list[tuple[str, int] | None] = []
+        balance: Counter[tuple[str, int]] = Counter()
+        for n, (text, linked, inside) in enumerate(self.blocks):
+            part = None
+            if not wanted.intersection(inside):
+                outermost = next((i for i in inside if i not in around), None)
+                part = ("block", n) if outermost is None else ("container", outermost)
+                balance[part] += len(text) - 2 * linked
+            parts.append(part)
+        return "\n".join(text for (text, _, _), part in zip(self.blocks, parts) if part is None or balance[part] > 0)
 
     def best_path(self, most: float = 0.9) -> tuple[str | None, float]:
         """Path of the smallest container with ``most`` of the text outside links, and its share."""
@@ -90,16 +114,17 @@ def read_page(html: str | None) -> Page:
     page, html = Page(), html or ""
     stack = [Container("", "", False, ())]
     parts: list[str] = []
-    at, link_depth, linked, block_dropped = 0, 0, 0, False
+    at, link_depth, linked, block_dropped, headline = 0, 0, 0, False, False
 
     def flush() -> None:
-        nonlocal linked, block_dropped
+        nonlocal linked, block_dropped, headline
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text and not block_dropped and not stack[-1].dropped:
-                page.blocks.append((text, linked, stack[-1].inside))
+                # A headline is text even if it links to its own page.
+                page.blocks.append((text, 0 if headline else linked, stack[-1].inside))
             parts.clear()
-        linked, block_dropped = 0, False
+        linked, block_dropped, headline = 0, False, False
 
     def add(text: str) -> None:
         nonlocal linked
@@ -142,7 +167,7 @@ def read_page(html: str | None) -> Page:
         elif tag == "header" and not top.article:
             own = True
         if tag not in CONTAINERS:
-            block_dropped = own
+            block_dropped, headline = own, tag == "h1"
         elif not attributes.endswith("/"):
             label = ".".join([tag, *sorted(_NUMBER.sub("", found.get("class", "")).split())])
             path = f"{top.path}/{label}" if tag not in ("html", "body") else f"/{tag}"
@@ -159,7 +184,7 @@ def extract_text(pages: DataFrame, html_col: str = "html", url_col: str = "url",
     Character references are decoded, white space within a block becomes one space and
     blocks are joined by a line feed. A host's path is used on the pages that have it and
     hold at least ``min_share`` of their text there; other pages, and those without a host,
-    use their own best container. Null or empty pages have an empty text. A column of
+    use their own best container. Text beside the container is kept, lists of links are not. Null or empty pages have an empty text. A column of
     ``pages`` named ``text`` is replaced.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col).cast("string"), F.lit("")), r"^[^:]*://([^/?#]*)", 1))
@@ -191,9 +216,6 @@ def extract_text(pages: DataFrame, html_col: str = "html", url_col: str = "url",
 
 def _with_host_path(html: str | None, host_path: str | None, min_share: float) -> str:
     page = read_page(html)
-    everything = sum(len(text) for text, _, _ in page.blocks)
-    if host_path is not None:
-        text = page.text(host_path)
-        if text and len(text) >= min_share * everything:
-            return text
+    if host_path is not None and page.share(host_path) >= min_share:
+        return page.text(host_path)
     return page.text(page.best_path()[0])

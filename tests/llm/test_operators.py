@@ -237,6 +237,22 @@ def test_page_text(spark):
     assert found == {1: article, 2: article, 3: "", 4: "", 5: "only"}
 
 
+def test_page_text_beside_the_main_container(spark):
+    """Titles and sections beside the container with most of the text stay, lists of links do not."""
+    long, half = prose(20, 200), prose(21, 90)
+    menu = "<div class='x'><a href='/'>Start page</a> | <a href='/a'>All articles</a></div>"
+    section = f"<section class='a'><p>{long}</p></section>"
+    texts = {
+        f"<main><h1>Title</h1><article><p>{long}</p></article></main>": f"Title\n{long}",
+        f"<div><h1><a href='#'>Title</a></h1><div class='text'><p>{long}</p></div></div>{menu}": f"Title\n{long}",
+        section: long,
+        f"{menu}{section}<section class='b'><p>{half}</p><p><a href='/s'>Source</a></p></section>": f"{long}\n{half}\nSource",
+    }
+    hosts = ["http://a.example/", "http://b.example/", "http://c.example/1", "http://c.example/2"]
+    pages = spark.createDataFrame(list(zip(hosts, texts)), "url string, html string")
+    assert {r["html"]: r["text"] for r in html_text.extract_text(pages).collect()} == texts
+
+
 def test_archives_give_back_every_page(spark):
     large = "é" * 900
     rows = [(1, "http://a b", large), (5, "u", large), (5, "u", large), (None, "u", large), (2, None, None), (3, "u", "s"), (4, "u", "s")]
