@@ -8,7 +8,9 @@ sets.
 
 Links are confirmed in two passes, so that a group of n copies needs about n of them and
 not n squared: first each document with its most similar neighbour in every tree, then,
-between the components found so far, every pair of candidates that is left.
+between the components found so far, every pair of candidates that is left. Prefixes cannot
+part pages on one template from the true copies among them, so documents of crowded regions
+are also compared on their full sets, block by block, unless they are already linked.
 """
 
 from __future__ import annotations
@@ -102,15 +104,16 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
     )
 
 
-def forest_regions(nodes: DataFrame, region_rows: int) -> DataFrame:
+def forest_regions(nodes: DataFrame, region_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """The regions of every node: (node, tree, region), those of a single node left out.
 
     A region is a shared prefix, first of ``DEPTH`` values. Prefixes of regions with more than
     ``region_rows`` nodes are doubled until the regions are small. So that no node of a crowded
     region is left alone by that, its nodes are also dealt out at random over pieces of
-    about ``region_rows``, each with the smallest node in it.
+    about ``region_rows``, each with the smallest node in it. The second table has the nodes of
+    regions that were crowded at first, None if there are none.
     """
-    parts, depth = [], DEPTH
+    parts, depth, first_crowded = [], DEPTH, None
     keyed = nodes.select("node", "label", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
     while True:
         prefix = F.substr(F.concat("label", "label"), F.col("tree") * (4 * BINS // TREES) + 1, F.lit(4 * depth))
@@ -122,6 +125,8 @@ def forest_regions(nodes: DataFrame, region_rows: int) -> DataFrame:
         if not large.take(1):
             break
         crowded = materialize(at_depth.join(large, "region"), "crowded-regions")
+        if first_crowded is None:
+            first_crowded = crowded.select("node", "region")
         pieces = F.ceil(F.col("n") / region_rows).cast("int")
         piece = F.when(F.col("node") == F.col("first"), F.sequence(F.lit(0), pieces - 1)).otherwise(
             F.array(F.pmod(F.xxhash64("node", "region"), pieces).cast("int"))
@@ -135,7 +140,7 @@ def forest_regions(nodes: DataFrame, region_rows: int) -> DataFrame:
     regions = parts[0]
     for part in parts[1:]:
         regions = regions.unionByName(part)
-    return regions
+    return regions, first_crowded
 
 
 def _by_region(members: DataFrame) -> DataFrame:
@@ -250,6 +255,103 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return with_both.select("a", "b", "left", "right").mapInArrow(check, "a binary, b binary")
 
 
+def shared_counts(sets: list[np.ndarray], few: int = 16) -> np.ndarray:
+    """Sizes of the intersections of all pairs of sets, as a square matrix (right above its diagonal)."""
+    n = len(sets)
+    row = np.repeat(np.arange(n), [len(s) for s in sets])
+    values = np.concatenate(sets)
+    order = np.argsort(values, kind="stable")
+    row, values = row[order], values[order]
+    start = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+    times = np.diff(np.append(start, len(values)))
+    column = np.repeat(np.arange(len(start)), times)
+    often = np.repeat(times > few, times)
+    # Values of few sets are counted pair by pair, the others by matrix products.
+    common = np.zeros(n * n, np.float32)
+    rare_row, rare_column = row[~often], column[~often]
+    for step in range(1, few):
+        same = np.flatnonzero(rare_column[step:] == rare_column[:-step])
+        np.add.at(common, rare_row[same] * n + rare_row[same + step], np.float32(1))
+    common = common.reshape(n, n)
+    row, column = row[often], np.unique(column[often], return_inverse=True)[1]
+    for at in range(0, int(column.max(initial=-1)) + 1, 2048):
+        low, high = np.searchsorted(column, [at, at + 2048])
+        holds = np.zeros((n, 2048), np.float32)
+        holds[row[low:high], column[low:high] - at] = 1
+        common += holds @ holds.T
+    return common
+
+
+def _joining_links(table: pa.Table, percent: int) -> pa.Table:
+    """Links between the components in a table of full sets, as many as it takes to join them."""
+    sets = [np.frombuffer(s, np.uint64) for s in table.column("hashes").to_pylist()]
+    size = np.array([len(s) for s in sets])
+    component = np.unique(np.array(table.column("component").to_pylist(), dtype=object), return_inverse=True)[1]
+    common = shared_counts(sets)
+    linked = 100 * common.astype(np.float64) >= percent * (size[:, None] + size[None, :] - common)
+    i, j = np.nonzero(np.triu(linked & (component[:, None] != component[None, :]), 1))
+    root = list(range(len(size)))
+
+    def find(x: int) -> int:
+        while root[x] != x:
+            root[x] = root[root[x]]
+            x = root[x]
+        return x
+
+    kept = []
+    for k in np.unique(component[i] * len(size) + component[j], return_index=True)[1]:
+        x, y = find(component[i[k]]), find(component[j[k]])
+        if x != y:
+            root[x] = y
+            kept.append(k)
+    node = table.column("node").to_pylist()
+    return pa.table({"a": pa.array([node[x] for x in i[kept]], pa.binary()), "b": pa.array([node[x] for x in j[kept]], pa.binary())})
+
+
+def crowded_links(members: DataFrame, crowded: DataFrame, sets: DataFrame, percent: int, region_rows: int) -> DataFrame:
+    """Links (a, b) that join components of crowded regions, found on the full sets.
+
+    ``members`` has node, n_shingles and component. Regions that share nodes are one cluster.
+    Its nodes are dealt into blocks by size, and each large component has blocks of its own.
+    All pairs of blocks are compared that can hold a link between two components, so the
+    work grows with the square of a cluster only as far as its nodes are not linked.
+    """
+    least = crowded.groupBy("node").agg(F.min("region").alias("low"))
+    joint = connected_components(
+        crowded.join(least, "node").filter("region != low").select(F.col("region").alias("a"), F.col("low").alias("b")).distinct()
+    )
+    cluster = F.coalesce(F.col("j.component"), F.col("l.low"))
+    placed = least.alias("l").join(joint.alias("j"), F.col("l.low") == F.col("j.node"), "left").select("l.node", cluster.alias("cluster"))
+    placed = materialize(placed.join(members.select("node", "n_shingles", "component"), "node"), "crowded-nodes")
+
+    half = max(1, region_rows // 2)
+    large = placed.groupBy("component").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= half).select("component", F.col("component").alias("own"))
+    # Sizes of linked sets differ by at most one class.
+    size_class = F.floor(F.log("n_shingles") / float(np.log(100 / min(percent, 99)) + 1e-9)).cast("int")
+    dealt = placed.join(large, "component", "left").withColumn("size_class", size_class)
+    groups = dealt.groupBy("cluster", "own", "size_class").agg(
+        F.ceil(F.greatest(F.count(F.lit(1)) / half, F.sum("n_shingles") / (1 << 20))).cast("int").alias("pieces")
+    )
+    groups = materialize(groups.withColumn("group", F.xxhash64("cluster", F.coalesce("own", F.lit(b"")), "size_class")), "crowded-groups")
+    blocks = groups.select("cluster", "own", "size_class", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"), F.xxhash64("group", "piece").alias("block"))
+    x, y = blocks.alias("x"), blocks.alias("y")
+    tiles = x.join(
+        y,
+        (F.col("x.cluster") == F.col("y.cluster")) & (F.col("x.block") <= F.col("y.block"))
+        & (F.abs(F.col("x.size_class") - F.col("y.size_class")) <= 1)
+        & ~F.coalesce(F.col("x.own") == F.col("y.own"), F.lit(False)),
+    ).select(F.xxhash64("x.block", "y.block").alias("tile"), F.array_distinct(F.array("x.block", "y.block")).alias("blocks"))
+    tiles = materialize(tiles.select("tile", F.explode("blocks").alias("block")), "crowded-tiles")
+
+    same = (F.col("d.cluster") == F.col("g.cluster")) & F.col("d.own").eqNullSafe(F.col("g.own")) & (F.col("d.size_class") == F.col("g.size_class"))
+    piece = F.pmod(F.xxhash64("d.node"), F.col("g.pieces")).cast("int")
+    in_block = dealt.alias("d").join(F.broadcast(groups).alias("g"), same).select("d.node", "d.component", F.xxhash64("g.group", piece).alias("block"))
+    return (
+        in_block.join(sets, "node").join(F.broadcast(tiles), "block").select("tile", "node", "component", "hashes")
+        .groupBy("tile").applyInArrow(lambda table: _joining_links(table, percent), "a binary, b binary")
+    )
+
+
 def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """Full shingle sets (node, hashes) of the wanted nodes, read again from one text of each."""
 
@@ -298,7 +400,8 @@ def near_duplicate_groups(
         first, F.first("n_shingles").alias("n_shingles"), F.first("label").alias("label"), F.first("sketch").alias("sketch")
     )
     nodes = materialize(nodes.select("node", "first.id", "first.text_key", "n_shingles", "label", "sketch"), "shingle-sets")
-    regions = forest_regions(nodes, region_rows).groupBy("node").agg(F.collect_list(F.struct("tree", "region")).alias("regions"))
+    regions, crowded = forest_regions(nodes, region_rows)
+    regions = regions.groupBy("node").agg(F.collect_list(F.struct("tree", "region")).alias("regions"))
     members = materialize(nodes.drop("label").join(regions, "node").withColumn("component", F.col("node")), "region-members")
 
     likely = materialize(region_pairs(members, percent, margin, all_pairs=False), "candidate-pairs")
@@ -313,7 +416,15 @@ def near_duplicate_groups(
     others = materialize(region_pairs(apart, percent, margin, all_pairs=True), "candidate-pairs")
     more = materialize(confirm(others, sets, percent), "links")
     if more.take(1):
-        labels = connected_components(links.union(more))
+        links = links.union(more)
+        labels = connected_components(links)
+    if crowded is not None:
+        near = nodes.select("node", "id", "text_key", "n_shingles").join(crowded.select("node").distinct(), "node").join(labels, "node", "left")
+        near = materialize(near.withColumn("component", F.coalesce("component", "node")), "crowded-nodes")
+        sets = materialize(_full_sets(keyed, near.select("node", "id", "text_key"), width), "full-sets")
+        last = materialize(crowded_links(near, crowded, sets, percent, region_rows), "links")
+        if last.take(1):
+            labels = connected_components(links.union(last))
 
     groups = nodes.select("node", "id").join(labels, "node")
     smallest = groups.groupBy("component").agg(F.min("id").alias("component_id"))

@@ -109,6 +109,18 @@ def test_near_duplicates_in_crowded_regions(spark):
     assert Counter(r["component_id"] for r in found.collect()) == {0: 60, 99: 1}
 
 
+def test_near_duplicates_among_pages_on_one_template(spark):
+    """Pages just below the threshold to one another hide no true copy, however small the regions."""
+    template = prose(30, 240)
+    texts = [f"{template} {prose(1000 + i, 30)}" for i in range(400)]
+    texts += [f"{template} {' '.join(t.split()[240:252])} {prose(5000 + i, 18)}" for i, t in enumerate(texts[:60])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    want = linked(list(enumerate(texts)), 3, 85)
+    assert len({component for _, _, component in want}) == 400
+    found = near_dedup.near_duplicate_groups(docs, 3, 85, region_rows=16).collect()
+    assert Counter((r["doc_id"], r["n_shingles"], r["component_id"]) for r in found) == want
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 102), (101, 102)], "a bigint, b bigint")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
