@@ -35,7 +35,7 @@ class Rule:
 
 #: Borders for prose; each measure is a column of :func:`measures`.
 DEFAULT_RULES = (
-    Rule("n_words", 50, 200_000),
+    Rule("n_words", 50, None),
     Rule("mean_word_length", 2, 15),
     Rule("symbol_ratio", None, 0.1),
     Rule("stop_word_ratio", 0.02, None),

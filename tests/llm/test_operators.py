@@ -149,6 +149,12 @@ def test_rules_name_what_is_broken(spark):
     assert [r["broken_rules"] for r in found] == [["symbol_ratio"], []]
 
 
+def test_length_alone_rejects_no_long_text(spark):
+    text = " ".join(f"the {i:x}" for i in range(100_001))
+    found = quality_rules.judge_quality(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).first()
+    assert found["measures"]["n_words"] == 200_002 and found["broken_rules"] == []
+
+
 def test_languages_of_held_out_texts(spark):
     sets = {"xx": "the cat sat with that other thing", "yy": "der hund und nicht eine katze über"}
     rng = random.Random(3)
