@@ -138,22 +138,23 @@ def fit_language_filters(
     rows_per_language: int = 4000,
     min_count: int = 3,
     min_rate: float = 0.3,
+    id_col: str = "doc_id",
 ) -> LanguageFilters:
     """Learn the filters from labelled texts.
 
     At most about ``rows_per_language`` texts of each language are read, chosen by a hash of
-    the text; rows without a language or text are left out. A language contains an n-gram
+    id and text, so that copies of a text are not all in or all out; rows without a language or text are left out. A language contains an n-gram
     that it shows at least ``min_count`` times and at ``min_rate`` or more of the rate of the
     language that uses it most, so passages in another language do no harm.
     """
-    known = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).alias("lang")).dropna()
+    known = labelled.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.col(lang_col).alias("lang")).dropna(subset=["text", "lang"])
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not counts:
         return LanguageFilters.build([], np.zeros(0, np.uint64), np.zeros(0, np.int64), None)
     languages = sorted(counts)
     share = F.create_map(*[F.lit(x) for l in languages for x in (l, min(1.0, rows_per_language / counts[l]))])
     number = F.create_map(*[F.lit(x) for i, l in enumerate(languages) for x in (l, i)])
-    sample = known.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    sample = known.filter(F.pmod(F.xxhash64("id", "text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -132,19 +132,22 @@ def fit_toxicity(
     voters: int = 24,
     min_precision: float = 0.6,
     min_evidence: float = 14.0,
+    id_col: str = "doc_id",
 ) -> ToxicityModel:
     """Learn a model from texts labelled 0 or 1.
 
-    At most about ``sample_rows`` labelled texts are read, chosen by a hash of the text. The
+    At most about ``sample_rows`` labelled texts are read, chosen by a hash of id and text, so
+    that copies of a text are not all in or all out. The
     lexicon is the ``lexicon_size`` entries tied most closely to toxic texts: at least
     ``min_precision`` of their places are in toxic texts, and chance is ruled out by
     ``min_evidence`` nats. In toxic texts a place counts once for each pair of neighbouring
     words, so copies of a passage are no evidence. The lexicon is dealt out to ``voters`` voters. Rows without a label are left out; without any toxic example every text
     scores the share of toxic labels.
     """
-    known = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("int").alias("label")).filter("label in (0, 1)")
+    known = labelled.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("int").alias("label")).filter("label in (0, 1)")
     n_rows = known.count()
-    sample = known.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * min(1.0, sample_rows / max(1, n_rows)))
+    chosen = F.pmod(F.xxhash64("id", "text"), F.lit(1_000_000)) < 1_000_000 * min(1.0, sample_rows / max(1, n_rows))
+    sample = known.filter(chosen).select("text", "label")
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Places in toxic texts one by one, those in clean texts as a count."""

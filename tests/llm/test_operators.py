@@ -187,6 +187,16 @@ def test_toxicity_of_held_out_texts(spark):
     assert toxicity.fit_toxicity(table.filter("toxic = 0")).scores(["any"])[0] < 0.5
 
 
+def test_samples_take_some_of_many_copies(spark):
+    rows = [(i, "the same few words in every row", 0, "en") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int, lang string")
+    # Without toxic examples the intercept tells the size of the sample.
+    sampled = 0.5 / np.exp(toxicity.fit_toxicity(docs, sample_rows=300).intercept) - 0.5
+    assert 200 < sampled < 400
+    filters = language_id.fit_language_filters(docs, rows_per_language=300)
+    assert filters.decide([rows[0][1]])[1][0] > 0.9
+
+
 def test_urls_by_longest_rule(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("a.net", "/en/", "allow"), ("b.com", "", "block")], "host string, path string, verdict string")
     cases = {
