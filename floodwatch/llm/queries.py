@@ -1,7 +1,7 @@
 """The operators applied to whole tables, with the settings for production.
 
 Each function takes the session and the folder that holds the tables ``documents``,
-``pages`` and ``labels``.
+``pages``, ``labels`` and ``embeddings``.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from floodwatch.llm import (
     quality_rules,
     toxicity,
     url_filter,
+    vector_search,
     warc,
 )
 from floodwatch.session import read_table
@@ -127,3 +128,8 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return packed.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "bucket"
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 rows nearest to every twentieth vector, by exact whole-number scores."""
+    return vector_search.nearest_vectors(read_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0", k=20)
