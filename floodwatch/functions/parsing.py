@@ -28,7 +28,7 @@ def split_fields(value: Column, sep: str) -> Column:
     first; an empty line becomes a single empty field.
     """
     unquoted = F.regexp_replace(value, '"', "")
-    trimmed = F.regexp_replace(unquoted, f"[{sep}]+$", "")
+    trimmed = F.regexp_replace(unquoted, rf"[{sep}]+\z", "")
     return F.split(trimmed, f"[{sep}]", -1)
 
 

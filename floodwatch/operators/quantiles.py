@@ -1,20 +1,19 @@
 """Exact order statistics at scale: values at given sorted positions of each series.
 
 The value at zero-based position ``floor(n * p)`` of a sorted series is found without
-sorting the whole series in one task (one traffic class holds nearly every record):
-
-1. Collapse the series to distinct values with their counts (map-side combined) and
-   materialise that table once.
-2. While a position's candidate range holds more than ``max_rows`` distinct values,
-   cut the range into about ``buckets`` value buckets at approximate quantiles of its
-   distinct values, count rows per bucket (a table of ``buckets`` rows per range), and
-   narrow the range to the bucket holding the position. The approximate boundaries only
-   affect balance, never the answer.
-3. Number the distinct values of each final, small range in order with a running sum
-   of counts and pick the value covering the position.
-
-Only bounded tables reach the driver: per-series totals, bucket boundaries and bucket
-counts, each at most (series x buckets) rows.
+sorting the series (one traffic class holds nearly every record):
+
+1. One pass counts every series and sketches its distribution. The sketches are mergeable
+   and of fixed size, so a task sends one row per series whatever it has read.
+2. For series above ``max_rows`` the sketch gives a narrow bracket around each position, wide
+   enough for its error. A second pass counts the rows below and in the brackets, which tells
+   exactly where in its bracket a position lies. A bracket that is still large is sketched
+   and narrowed again.
+3. Only the brackets' distinct values are shuffled and numbered with a running sum of
+   their counts.
+
+The sketches affect how wide the brackets are, never the answer. Only bounded tables reach
+the driver: a few rows per series and position.
 """
 
 from __future__ import annotations
@@ -24,9 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from floodwatch.operators.joins import null_safe_join
-from floodwatch.session import materialize
+from pyspark.sql import types as T
 
 # Quartile positions as exact fractions: position = floor(n * num / den).
 QUARTILES = {"q1": (1, 4), "median": (1, 2), "q3": (3, 4)}
@@ -34,9 +31,11 @@ QUARTILES = {"q1": (1, 4), "median": (1, 2), "q3": (3, 4)}
 
 @dataclass(frozen=True)
 class _Range:
+    """A bracket of one series: values above ``lo`` up to ``hi``; None is unbounded."""
+
     series: tuple
-    lo: float | None  # exclusive
-    hi: float | None  # inclusive
+    lo: float | None
+    hi: float | None
     rows: int
 
 
@@ -88,13 +87,79 @@ def _bucket_tree(v: str, bounds: list[float], lo: int, hi: int) -> str:
     return f"CASE WHEN {v} <= {_lit(bounds[mid])} THEN {left} ELSE {right} END"
 
 
+def _sketched(rows: DataFrame, keys: list[str], value: str, sketch_size: int) -> list:
+    """Per group of ``keys``: n, min, max, ``real`` (values but NaN) and ``grid`` (their quantiles at even steps)."""
+    v = F.col(value).cast("double")
+    steps = math.ceil(1 / _rank_error(sketch_size))
+    ranks = F.array(*[F.lit(i / steps) for i in range(steps + 1)])
+    stats = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"), F.count_if(~F.isnan(v)).alias("real"), F.min(value).alias("min"),
+        F.max(value).alias("max"), F.kll_sketch_agg_double(v, sketch_size).alias("_sketch"),
+    )
+    grid = F.when(F.col("real") > 0, F.kll_sketch_get_quantile_double("_sketch", ranks))
+    return stats.select(*keys, "n", "real", "min", "max", grid.alias("grid")).collect()
+
+
+def _rank_error(sketch_size: int) -> float:
+    """Three times a sketch's usual error in rank."""
+    return min(1.0, 3 * 2.3 / sketch_size**0.9)
+
+
+def _brackets(sketched, offsets: list[int]) -> list[float]:
+    """Cuts on both sides of the positions ``offsets``, as far away as the sketch may err."""
+    grid = sketched["grid"]
+    if not grid:
+        return []
+    steps, cuts = len(grid) - 1, set()
+    for offset in offsets:
+        at = offset / sketched["real"] * steps
+        cuts |= {grid[min(steps, max(0, math.floor(at) - 1))], grid[min(steps, math.ceil(at) + 1)]}
+    return sorted(cuts)
+
+
+def _narrowed(
+    rows: DataFrame, by: list[str], value: str, ranges: dict[int, _Range], bounds: dict[int, list[float]], targets: list[tuple[int, str, int]]
+) -> tuple[dict[int, _Range], list[tuple[int, str, int]], dict[str, object]]:
+    """Move the targets from ``ranges`` to the parts that ``bounds`` cut them into.
+
+    Returns the parts that hold a target, the targets with their offsets in them, and the
+    values already known, those of parts with a single distinct value, by range and name.
+    """
+    cut = " ".join(f"WHEN _rid = {rid} THEN {_bucket_tree(_name(value), b, 0, len(b))}" for rid, b in bounds.items())
+    parts = (
+        rows.withColumn("_rid", _range_id(by, value, ranges)).filter("_rid is not null")
+        .groupBy("_rid", F.expr(f"CASE {cut} END").alias("_part"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min(value).alias("min"), F.max(value).alias("max"))
+    )
+    table: dict[int, list] = {}
+    for r in parts.collect():
+        table.setdefault(r["_rid"], []).append(r)
+    made: dict[tuple, int] = {}
+    new_ranges, new_targets, known = {}, [], {}
+    for rid, name, offset in targets:
+        old, cuts, before = ranges[rid], bounds[rid], 0
+        for part in sorted(table[rid], key=lambda r: r["_part"]):
+            if offset < before + part["n"]:
+                break
+            before += part["n"]
+        if part["min"] == part["max"] or part["min"] != part["min"]:
+            known[old.series, name] = part["min"]
+            continue
+        at = part["_part"]
+        new = _Range(old.series, cuts[at - 1] if at else old.lo, cuts[at] if at < len(cuts) else old.hi, part["n"])
+        new_id = made.setdefault((old.series, new.lo, new.hi), max(ranges) + 1 + len(made))
+        new_ranges[new_id] = new
+        new_targets.append((new_id, name, offset - before))
+    return new_ranges, new_targets, known
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
     by: list[str],
     fractions: dict[str, tuple[int, int] | int] | None = None,
     max_rows: int = 1_000_000,
-    buckets: int = 64,
+    sketch_size: int = 4096,
 ) -> DataFrame:
     """Per series of ``df`` grouped by ``by``: n, min, the requested positions, max.
 
@@ -103,121 +168,78 @@ def exact_quantiles(
     plain integer instead of ``(num, den)`` is the position itself; the value is null
     where the series is not that long.
     ``by`` must define a modest number of series (each gets a row of statistics on the
-    driver). Null values are ignored.
-    """
-    counts = value_counts(df, value, by)
-    return quantiles_from_counts(counts, value, by, fractions, max_rows, buckets)
-
-
-def value_counts(df: DataFrame, value: str, by: list[str]) -> DataFrame:
-    """Distinct non-null values per series with their counts ``_c``, materialised once.
-
-    Aggregated with map-side combining, so repeated values cost one row per task; the
-    table is written to the checkpoint folder because several passes read it.
+    driver). Null values are ignored. ``df`` is read two to four times, so write it first if it
+    is costly to compute. The result is a small local table.
     """
-    return materialize(
-        df.filter(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c")),
-        "value_counts",
-    )
-
-
-def quantiles_from_counts(
-    counts: DataFrame,
-    value: str,
-    by: list[str],
-    fractions: dict[str, tuple[int, int] | int] | None = None,
-    max_rows: int = 1_000_000,
-    buckets: int = 64,
-) -> DataFrame:
-    """:func:`exact_quantiles` over a table from :func:`value_counts`."""
     fractions = QUARTILES if fractions is None else fractions
-    stats = counts.groupBy(*by).agg(
-        F.sum("_c").cast("bigint").alias("n"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.min(value).alias("min"),
-        F.max(value).alias("max"),
-    )
-    series_rows = stats.collect()
+    rows = df.filter(F.col(value).isNotNull()).select(*by, value)
+    series = _sketched(rows, by, value, sketch_size)
 
+    known: dict[tuple, object] = {}
+    small: dict[int, _Range] = {}
     ranges: dict[int, _Range] = {}
+    bounds: dict[int, list[float]] = {}
     targets: list[tuple[int, str, int]] = []  # (range id, output name, offset in range)
-    for i, row in enumerate(series_rows):
-        key = tuple(row[b] for b in by)
-        ranges[i] = _Range(key, None, None, int(row["_rows"]))
-        for name, place in fractions.items():
-            n = int(row["n"])
-            position = place if isinstance(place, int) else n * place[0] // place[1]
-            if position < n:
-                targets.append((i, name, position))
-
-    final: set[int] = set()
-    next_id = len(ranges)
-    while True:
-        live = {rid: r for rid, r in ranges.items() if r.rows > max_rows and rid not in final}
-        live = {rid: r for rid, r in live.items() if any(t[0] == rid for t in targets)}
-        if not live:
-            break
-        cand = counts.withColumn("_rid", _range_id(by, value, live)).filter(F.col("_rid").isNotNull())
-        pcts = [j / buckets for j in range(1, buckets)]
-        bounds_rows = cand.groupBy("_rid").agg(F.percentile_approx(value, pcts, 10000).alias("_b")).collect()
-        bounds = {r["_rid"]: sorted(set(r["_b"])) for r in bounds_rows}
-        whens = " ".join(
-            f"WHEN _rid = {rid} THEN {_bucket_tree(_name(value), bs, 0, len(bs))}" for rid, bs in bounds.items()
-        )
-        bucket_expr = F.expr(f"CASE {whens} END")
-        per_bucket = (
-            cand.withColumn("_bk", bucket_expr)
-            .groupBy("_rid", "_bk")
-            .agg(F.sum("_c").alias("cnt"), F.count(F.lit(1)).alias("rows"))
-            .collect()
-        )
-        table: dict[int, list] = {}
-        for r in per_bucket:
-            table.setdefault(r["_rid"], []).append((r["_bk"], int(r["cnt"]), int(r["rows"])))
-        new_targets = []
-        made: dict[tuple, int] = {}
-        for rid, name, offset in targets:
-            if rid not in live:
-                new_targets.append((rid, name, offset))
-                continue
-            old, bs = ranges[rid], bounds[rid]
-            cum = 0
-            for bk, cnt, rows in sorted(table[rid]):
-                if cum <= offset < cum + cnt:
-                    lo = bs[bk - 1] if bk > 0 else old.lo
-                    hi = bs[bk] if bk < len(bs) else old.hi
-                    key = (old.series, lo, hi)
-                    if key not in made:
-                        made[key] = next_id
-                        ranges[next_id] = _Range(old.series, lo, hi, rows)
-                        if rows >= old.rows:
-                            final.add(next_id)  # no progress: finish by numbering
-                        next_id += 1
-                    new_targets.append((made[key], name, offset - cum))
-                    break
-                cum += cnt
-        targets = new_targets
-        ranges = {rid: r for rid, r in ranges.items() if any(t[0] == rid for t in targets)}
-
-    used = {t[0]: ranges[t[0]] for t in targets}
-    cand = counts.withColumn("_rid", _range_id(by, value, used)).filter(F.col("_rid").isNotNull())
-    order = Window.partitionBy("_rid").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = cand.withColumn("_cum", F.sum("_c").over(order))
-    # Each wanted position is a literal condition on (range, running count), so the plan
-    # needs no driver-built table; several positions may land on the same value.
-    hits = [(f"(_rid = {rid} AND _cum - _c <= {off}L AND {off}L < _cum)", name) for rid, name, off in targets]
-    any_hit = F.expr(" OR ".join(h for h, _ in hits) or "false")
-    names = F.expr(f"array({', '.join(f'CASE WHEN {h} THEN {_lit(n)} END' for h, n in hits) or 'string(null)'})")
-    picked = (
-        numbered.filter(any_hit)
-        .select(*by, value, F.explode(names).alias("_name"))
-        .filter(F.col("_name").isNotNull())
+    final_targets: list[tuple[int, str, int]] = []
+    for i, row in enumerate(series):
+        whole = _Range(tuple(row[b] for b in by), None, None, row["n"])
+        large = row["n"] > max_rows
+        (ranges if large else small)[i] = whole
+        places = {c: p if isinstance(p, int) else row["n"] * p[0] // p[1] for c, p in fractions.items()}
+        places = {c: p for c, p in places.items() if p < row["n"]}
+        (targets if large else final_targets).extend((i, c, p) for c, p in places.items())
+        bounds[i] = _brackets(row, list(places.values()))
+
+    next_id = len(series)
+    while targets:
+        used = {t[0] for t in targets}
+        old = {rid: ranges[rid] for rid in used}
+        parts, moved, found = _narrowed(rows, by, value, old, {rid: bounds[rid] for rid in used}, targets)
+        known |= found
+        numbers = {rid: next_id + i for i, rid in enumerate(parts)}
+        next_id += len(parts)
+        ranges, targets = {}, []
+        before = {r.series: max(o.rows for o in old.values() if o.series == r.series) for r in parts.values()}
+        for rid, part in parts.items():
+            # Without progress the distinct values are few beside the rows: number them.
+            large = part.rows > max_rows and part.rows < before[part.series]
+            (ranges if large else small)[numbers[rid]] = part
+        for rid, name, offset in moved:
+            (targets if numbers[rid] in ranges else final_targets).append((numbers[rid], name, offset))
+        if targets:
+            inside = rows.withColumn("_rid", _range_id(by, value, ranges)).filter("_rid is not null")
+            bounds = {r["_rid"]: _brackets(r, [t[2] for t in targets if t[0] == r["_rid"]]) for r in _sketched(inside, ["_rid"], value, sketch_size)}
+
+    known |= _numbered(rows, by, value, small, final_targets)
+    fields = df.schema
+    schema = T.StructType(
+        [*(fields[b] for b in by), T.StructField("n", T.LongType()), *(T.StructField(c, fields[value].dataType) for c in ("min", *fractions, "max"))]
     )
-    pivot = picked.groupBy(*by).agg(
-        *[F.max(F.when(F.col("_name") == F.lit(name), F.col(value))).alias(name) for name in fractions]
+    summary = []
+    for row in series:
+        key = tuple(row[b] for b in by)
+        summary.append((*key, row["n"], row["min"], *(known.get((key, name)) for name in fractions), row["max"]))
+    return df.sparkSession.createDataFrame(summary, schema)
+
+
+def _numbered(rows: DataFrame, by: list[str], value: str, ranges: dict[int, _Range], targets: list[tuple[int, str, int]]) -> dict[tuple, object]:
+    """The values at the targets' offsets, by numbering the distinct values of their ranges."""
+    used = {rid: ranges[rid] for rid, _, _ in targets}
+    if not used:
+        return {}
+    counts = (
+        rows.withColumn("_rid", _range_id(by, value, used)).filter("_rid is not null")
+        .groupBy("_rid", value).agg(F.count(F.lit(1)).alias("_c"))
     )
-    result = null_safe_join(stats.drop("_rows"), pivot, by)
-    return result.select(*by, "n", "min", *fractions.keys(), "max")
+    order = Window.partitionBy("_rid").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = counts.withColumn("_upto", F.sum("_c").over(order))
+    hits = " OR ".join(f"(_rid = {rid} AND _upto - _c <= {offset}L AND {offset}L < _upto)" for rid, _, offset in targets)
+    found: dict[tuple, object] = {}
+    for r in numbered.filter(F.expr(hits)).collect():
+        for rid, name, offset in targets:
+            if rid == r["_rid"] and r["_upto"] - r["_c"] <= offset < r["_upto"]:
+                found[used[rid].series, name] = r[value]
+    return found
 
 
 def values_at_ranks(df: DataFrame, value: str, by: list[str], positions: list[int]) -> DataFrame:

@@ -89,3 +89,12 @@ def test_times_beyond_the_timestamp_range_keep_their_line(spark):
     rows = [(1, "f", 1, changed(0, "1772431200123")), (2, "f", 2, changed(7, "80\n"))]
     lines = spark.createDataFrame(rows, "line_id bigint, file_name string, line_no bigint, value string")
     assert [(r["line_id"], r["start_time"]) for r in parse_capture_lines(lines).collect()] == [(1, None)]
+
+
+@pytest.mark.parametrize("end", ["\r", "\n", "\r\n"])
+def test_line_ends_keep_the_fields_before_them(spark, end):
+    """Separators before a line end are not trailing, so the attack field stays alone."""
+    line = render(BASE[:34]) + ';"1";;' + end
+    assert [r["is_ddos"] for r in parse_capture_lines(capture_lines(spark, [line])).collect()] == [True]
+    assert parse_live_lines(live_lines(spark, [render(BASE[:30]) + ";" + end])).count() == 0
+    assert [r["description"] for r in parse_port_lines(port_lines(spark, [f"25,tcp,Mail,,{end}"])).collect()] == ["Mail"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from floodwatch.functions.scoring import DEFAULT_PROFILE, AttackProfile, score
 from floodwatch.operators import stats
-from floodwatch.operators.quantiles import approx_quantiles, exact_quantiles
+from floodwatch.operators.quantiles import approx_quantiles, exact_quantiles, values_at_ranks
 
 
 def series(spark, values, group=True):
@@ -55,19 +57,41 @@ def sorted_lookup(values):
 
 @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.integers(-50, 50), min_size=1, max_size=60))
-def test_exact_quantiles_match_sorted_lookup_with_bucketing(spark, values):
-    # max_rows=3 forces several rounds of bucket narrowing on every series.
-    assert five(spark, values, max_rows=3, buckets=4) == sorted_lookup([float(v) for v in values])
+def test_exact_quantiles_match_sorted_lookup_with_narrowing(spark, values):
+    # max_rows=3 forces several rounds of narrowing on every series.
+    assert five(spark, values, max_rows=3, sketch_size=8) == sorted_lookup([float(v) for v in values])
 
 
 def test_exact_quantiles_several_series_and_skew(spark):
     rows = [(True, "a", float(v % 7)) for v in range(500)] + [(False, "a", float(v)) for v in range(9)]
     df = spark.createDataFrame(rows, "is_ddos boolean, feature string, value double")
-    got = {(r["is_ddos"]): tuple(r)[2:] for r in exact_quantiles(df, "value", ["is_ddos", "feature"], max_rows=2, buckets=3).collect()}
+    got = {(r["is_ddos"]): tuple(r)[2:] for r in exact_quantiles(df, "value", ["is_ddos", "feature"], max_rows=2, sketch_size=8).collect()}
     assert got[True] == sorted_lookup([float(v % 7) for v in range(500)])
     assert got[False] == sorted_lookup([float(v) for v in range(9)])
 
 
+def test_exact_quantiles_of_large_series_sort_only_brackets(spark):
+    """Skewed values, ties and NaN; every series is far larger than what may be sorted."""
+    df = spark.range(60_000).selectExpr(
+        "id % 3 = 0 AS is_ddos", "'x' AS feature",
+        "CASE WHEN id % 11 = 0 THEN double('NaN') WHEN id % 2 = 0 THEN 5D ELSE pmod(hash(id), 1000000) / 7D END AS value",
+    )
+    got = {r["is_ddos"]: tuple(r)[2:] for r in exact_quantiles(df, "value", ["is_ddos", "feature"], max_rows=500).collect()}
+    for label in (True, False):
+        values = sorted((r["value"] for r in df.filter(df.is_ddos == label).collect()), key=lambda v: (v != v, v))
+        n = len(values)
+        want = (n, values[0], values[n // 4], values[n // 2], values[3 * n // 4])
+        assert got[label][:5] == want and math.isnan(got[label][5])
+
+
+def test_values_at_ranks_in_the_tail(spark):
+    df = spark.range(50_000).selectExpr("true AS is_ddos", "'x' AS feature", "CAST(pmod(hash(id), 99991) AS DOUBLE) AS value")
+    values = sorted(r["value"] for r in df.collect())
+    ranks = [0, 1, 49_000, 49_998, 49_999, 60_000]
+    found = {r["position"]: r["value"] for r in values_at_ranks(df, "value", ["is_ddos", "feature"], ranks).collect()}
+    assert found == {p: values[p] for p in ranks[:-1]}
+
+
 def test_approx_quartiles_within_rank_error(spark):
     values = [float((v * 7919) % 1000) for v in range(2000)]
     r = approx_quantiles(series(spark, values), "value", ["is_ddos", "feature"]).first()
