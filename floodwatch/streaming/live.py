@@ -12,9 +12,10 @@ idempotent, and the checkpoint lets a restarted query resume with its state inta
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -86,14 +87,15 @@ def _flow_totals() -> list[Column]:
     ]
 
 
-def flow_state(records: DataFrame) -> DataFrame:
-    """Per-flow state: latest record's values and lifetime totals.
+def flow_state(records: DataFrame, count: bool = False) -> DataFrame:
+    """Per-flow state: latest record's values and lifetime totals, with ``count`` also ``records``.
 
     A streaming aggregation with partial (map-side) aggregation, so a flow holding a
     large share of the traffic costs one partial row per task, not one row per record.
     """
-    agg = records.groupBy(*FLOW_KEY).agg(*_flow_totals())
-    return agg.select(*FLOW_KEY, *[F.col(f"_latest.{c}").alias(c) for c in LATEST], *TOTALS)
+    more = [F.count(F.lit(1)).alias("records")] if count else []
+    agg = records.groupBy(*FLOW_KEY).agg(*_flow_totals(), *more)
+    return agg.select(*FLOW_KEY, *[F.col(f"_latest.{c}").alias(c) for c in LATEST], *TOTALS, *(["records"] if count else []))
 
 
 def windowed_flow_state(records: DataFrame, minutes: int = 1, max_delay_hours: int = 2) -> DataFrame:
@@ -212,9 +214,13 @@ def start_live_detection(
     checkpoint: str,
     profile: AttackProfile = DEFAULT_PROFILE,
     trigger: dict | None = None,
+    count: bool = False,
 ) -> StreamingQuery:
-    """Live detection: parse, keep flow state, score and flag changed flows per batch."""
-    return start_query(score_flows(flow_state(live_records(lines)), profile), sink, checkpoint, trigger=trigger)
+    """Live detection: parse, keep flow state, score and flag changed flows per batch.
+
+    With ``count`` every row also tells how many ``records`` its flow has had.
+    """
+    return start_query(score_flows(flow_state(live_records(lines), count), profile), sink, checkpoint, trigger=trigger)
 
 
 def start_windowed_detection(
@@ -277,12 +283,18 @@ IDLE_STATE_SCHEMA = (
     "o_has_stime boolean, o_stime long, o_has_seq boolean, o_seq long, o_arrival long, o_line long, idle boolean"
 )
 _ORDER = ["o_has_stime", "o_stime", "o_has_seq", "o_seq", "o_arrival", "o_line"]
+_PARTIAL_SCHEMA = IDLE_OUTPUT_SCHEMA.removesuffix(", is_idle boolean") + (
+    ", o_has_stime boolean, o_stime long, o_has_seq boolean, o_seq long, o_arrival long, o_line long"
+)
+_ARROW_TYPES = {"string": pa.string(), "long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}
+_PARTIAL_ARROW = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, _PARTIAL_SCHEMA.split(", "))])
 
 
 def _with_order_columns(records: DataFrame) -> DataFrame:
     return records.select(
         *FLOW_KEY,
         *LATEST,
+        *[F.col(c.removeprefix("total_")).alias(c) for c in TOTALS],
         F.col("stime").isNotNull().alias("o_has_stime"),
         F.coalesce(F.unix_micros("stime"), F.lit(0)).alias("o_stime"),
         F.col("seq").isNotNull().alias("o_has_seq"),
@@ -292,6 +304,24 @@ def _with_order_columns(records: DataFrame) -> DataFrame:
     )
 
 
+def _partial_flows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per flow for all that a task reads: sums, and the values of the latest record."""
+    parts = []
+    for batch in batches:
+        parts.append(_joined_flows(batch.to_pandas()))
+        if len(parts) == 20:
+            parts = [_joined_flows(pd.concat(parts))]
+    if parts:
+        yield pa.RecordBatch.from_pandas(_joined_flows(pd.concat(parts)), schema=_PARTIAL_ARROW, preserve_index=False)
+
+
+def _joined_flows(rows: pd.DataFrame) -> pd.DataFrame:
+    rows = rows.sort_values(_ORDER, kind="stable").reset_index(drop=True)
+    sums = rows.groupby(FLOW_KEY, dropna=False)[TOTALS].transform("sum")
+    latest = ~rows.duplicated(FLOW_KEY, keep="last")
+    return rows.assign(**{c: sums[c] for c in TOTALS})[latest][_PARTIAL_ARROW.names]
+
+
 def _idle_update(timeout_ms: int):
     def update(key: tuple, batches, state: GroupState):
         if state.hasTimedOut:
@@ -300,24 +330,18 @@ def _idle_update(timeout_ms: int):
             state.update((p, b, d, r, tp, tb, td, *order, True))
             yield pd.DataFrame([(*key, 0, 0, 0.0, 0.0, tp, tb, td, True)], columns=_IDLE_COLS)
             return
+        rows = _joined_flows(pd.concat(batches)).iloc[0]
+        tp, tb, td = int(rows["total_packets"]), int(rows["total_bytes"]), float(rows["total_duration"])
+        order = tuple(rows[c].item() if hasattr(rows[c], "item") else rows[c] for c in _ORDER)
+        latest = (int(rows["packets"]), int(rows["bytes"]), float(rows["duration"]), float(rows["rate"]))
         if state.exists:
-            (p, b, d, r, tp, tb, td, *order, _idle) = state.get
-            best = (tuple(order), (p, b, d, r))
-        else:
-            tp, tb, td, best = 0, 0, 0.0, None
-        for pdf in batches:
-            tp += int(pdf["packets"].sum())
-            tb += int(pdf["bytes"].sum())
-            td += float(pdf["duration"].sum())
-            top = pdf.sort_values(_ORDER).iloc[-1]
-            cand = (tuple(top[c].item() if hasattr(top[c], "item") else top[c] for c in _ORDER),
-                    (int(top["packets"]), int(top["bytes"]), float(top["duration"]), float(top["rate"])))
-            if best is None or cand[0] > best[0]:
-                best = cand
-        order, (p, b, d, r) = best
-        state.update((p, b, d, r, tp, tb, td, *order, False))
+            (p, b, d, r, old_packets, old_bytes, old_duration, *old_order, _idle) = state.get
+            tp, tb, td = tp + old_packets, tb + old_bytes, td + old_duration
+            if tuple(old_order) >= order:
+                order, latest = tuple(old_order), (p, b, d, r)
+        state.update((*latest, tp, tb, td, *order, False))
         state.setTimeoutDuration(timeout_ms)
-        yield pd.DataFrame([(*key, p, b, d, r, tp, tb, td, False)], columns=_IDLE_COLS)
+        yield pd.DataFrame([(*key, *latest, tp, tb, td, False)], columns=_IDLE_COLS)
 
     return update
 
@@ -330,10 +354,11 @@ def flow_state_with_idle(records: DataFrame, timeout_ms: int = 1) -> DataFrame:
 
     An idle row keeps the flow's totals and resets its latest values to 0, so it can be
     re-scored; it is emitted once, when the flow goes idle, since its score stays the
-    same until the flow's next record. Uses ``applyInPandasWithState`` with a
+    same until the flow's next record. Each task first adds up its records of a flow, so a
+    busy flow is one row per task, not one per record. Uses ``applyInPandasWithState`` with a
     processing-time timeout, so run it with a processing-time trigger.
     """
-    keyed = _with_order_columns(records)
+    keyed = _with_order_columns(records).mapInArrow(_partial_flows, _PARTIAL_SCHEMA)
     return keyed.groupBy(*FLOW_KEY).applyInPandasWithState(
         _idle_update(timeout_ms),
         IDLE_OUTPUT_SCHEMA,
