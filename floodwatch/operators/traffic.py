@@ -187,6 +187,20 @@ def top_attack_sources(records: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def episodes_of_slots(parts: DataFrame, gap: int) -> DataFrame:
+    """The episode of every ``gap``-long slot of a destination's attack traffic: dst_addr, _slot, episode.
+
+    ``parts`` has dst_addr, _slot, first_start and last_start, any number of rows a slot.
+    """
+    in_order = Window.partitionBy("dst_addr").orderBy("_slot")
+    pause = F.unix_micros("first_start") - F.lag(F.unix_micros("last_start")).over(in_order)
+    slots = parts.groupBy("dst_addr", "_slot").agg(
+        F.min("first_start").alias("first_start"), F.max("last_start").alias("last_start")
+    )
+    opened = slots.withColumn("_opens", F.when(pause <= gap * 1_000_000, 0).otherwise(1))
+    return opened.select("dst_addr", "_slot", F.sum("_opens").over(in_order).alias("episode"))
+
+
 def attack_episodes(records: DataFrame, gap: int = 60) -> DataFrame:
     """Attack traffic per destination, split where nothing starts for more than ``gap`` seconds.
 
@@ -207,15 +221,8 @@ def attack_episodes(records: DataFrame, gap: int = 60) -> DataFrame:
         ),
         "attack_slots",
     )
-    in_order = Window.partitionBy("dst_addr").orderBy("_slot")
-    pause = F.unix_micros("first_start") - F.lag(F.unix_micros("last_start")).over(in_order)
-    slots = parts.groupBy("dst_addr", "_slot").agg(
-        F.min("first_start").alias("first_start"), F.max("last_start").alias("last_start")
-    )
-    opened = slots.withColumn("_opens", F.when(pause <= gap * 1_000_000, 0).otherwise(1))
-    episodes = opened.select("dst_addr", "_slot", F.sum("_opens").over(in_order).alias("episode"))
     per_source = (
-        parts.join(episodes, ["dst_addr", "_slot"])
+        parts.join(episodes_of_slots(parts, gap), ["dst_addr", "_slot"])
         .groupBy("dst_addr", "episode", "src_addr")
         .agg(
             F.min("first_start").alias("first_start"),

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from floodwatch.functions.scoring import DEFAULT_PROFILE, AttackProfile
 from floodwatch.operators import detect, flows, learned, stats, traffic
 from floodwatch.operators.drift import series_distance
+from floodwatch.operators.incidents import attack_incidents
 from floodwatch.operators.profile import fit_profile, load_profile
-from floodwatch.plans.catalogue import ingest_port_catalogue
+from floodwatch.plans.catalogue import expand_port_catalogue, ingest_port_catalogue
 from floodwatch.plans.records import valid_flow_records
 from floodwatch.schema import FEATURES
 from floodwatch.session import fresh_dir, materialize, read_table
@@ -140,3 +141,9 @@ def live_traffic_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("n_right", F.lit(0)).cast("bigint").alias("n_live"),
         "distance",
     )
+
+
+def attack_incident_report(spark: SparkSession, data_dir: str, gap: int = 60) -> DataFrame:
+    """Every attack as an incident: target, times, service, main source and share detected."""
+    records = valid_flow_records(spark, data_dir)
+    return attack_incidents(records, scored(records), expand_port_catalogue(spark, data_dir), gap)

@@ -1,7 +1,7 @@
 """DuckDB SQL stating independently the results of scoring, flagging and evaluation jobs."""
 
 from floodwatch.functions.scoring import DEFAULT_PROFILE, SCORED_FEATURES
-from floodwatch.plans.catalogue_sql import PARSED_PORT_LINES_SQL, rank_services_sql
+from floodwatch.plans.catalogue_sql import EXPAND_PORT_CATALOGUE_SQL, PARSED_PORT_LINES_SQL, rank_services_sql
 from floodwatch.plans.ingest_sql import INGEST_CAPTURE_RECORDS_SQL, INGEST_LIVE_RECORDS_SQL
 from floodwatch.plans.records_sql import (
     VALID_FLOW_RECORDS_SQL,
@@ -150,3 +150,43 @@ SELECT feature, CAST(max(nl) AS BIGINT) AS n_labelled, CAST(max(nr) AS BIGINT) A
        max(abs(l / nullif(nl, 0) - r / nullif(nr, 0))) AS distance
 FROM c GROUP BY feature
 """
+
+DETECTION_DELAY_SQL = f"""
+WITH v AS ({VALID_FLOW_RECORDS_SQL}),
+n AS (SELECT *, row_number() OVER (ORDER BY start_time, record_id) AS place FROM v),
+t AS (SELECT *, sum(packets) OVER w AS tp, sum(bytes) OVER w AS tb, sum(duration) OVER w AS td FROM n
+      WINDOW w AS (PARTITION BY src_addr, src_port, dst_addr, dst_port, protocol ORDER BY place)),
+f AS (SELECT * EXCLUDE (duration), CASE WHEN duration > 0 THEN bytes / duration ELSE 0 END AS byte_rate,
+             CASE WHEN td > 0 THEN tp / td ELSE 0 END AS flow_rate, CASE WHEN td > 0 THEN tb / td ELSE 0 END AS flow_byte_rate FROM t),
+s AS (SELECT *, {fixed_score_sql()} > 0.5 AS flagged,
+             min(place) FILTER (is_ddos) OVER (PARTITION BY src_addr, src_port, dst_addr, dst_port, protocol) AS first FROM f),
+h AS (SELECT *, min(place) FILTER (flagged AND place >= first) OVER (PARTITION BY src_addr, src_port, dst_addr, dst_port, protocol) AS hit
+      FROM s WHERE first IS NOT NULL)
+SELECT src_addr, src_port, dst_addr, dst_port, protocol, min(start_time) FILTER (place = first) AS first_attack,
+       min(start_time) FILTER (place = hit) AS detected_at,
+       (epoch_us(min(start_time) FILTER (place = hit)) - epoch_us(min(start_time) FILTER (place = first))) / 1e6 AS delay,
+       count(*) FILTER (is_ddos AND (hit IS NULL OR place < hit)) AS missed
+FROM h GROUP BY ALL
+"""
+
+ATTACK_INCIDENT_REPORT_SQL = f"""
+WITH v AS ({VALID_FLOW_RECORDS_SQL}),
+p AS (SELECT record_id, bool_or(predicted) AS predicted FROM ({FLAG_DDOS_SQL}) GROUP BY record_id),
+g AS (SELECT *, lag(start_time) OVER (PARTITION BY dst_addr ORDER BY start_time) AS before FROM v WHERE is_ddos),
+e AS (SELECT g.*, coalesce(predicted, false) AS predicted,
+             sum(CASE WHEN start_time - before <= INTERVAL 60 SECOND THEN 0 ELSE 1 END) OVER (PARTITION BY dst_addr ORDER BY start_time) AS episode
+      FROM g LEFT JOIN p USING (record_id)),
+service AS (SELECT DISTINCT ON (dst_addr, episode) dst_addr, episode, dst_port, protocol
+            FROM (SELECT dst_addr, episode, dst_port, protocol, count(*) AS n FROM e GROUP BY ALL)
+            ORDER BY dst_addr, episode, n DESC, dst_port, protocol),
+source AS (SELECT DISTINCT ON (dst_addr, episode) dst_addr, episode, src_addr, sent
+           FROM (SELECT dst_addr, episode, src_addr, sum(bytes) AS sent FROM e WHERE src_addr IS NOT NULL GROUP BY ALL)
+           ORDER BY dst_addr, episode, sent DESC, src_addr),
+total AS (SELECT dst_addr, episode, min(start_time) AS first_start, max(start_time) AS last_start, count(*) AS records,
+                 sum(bytes) AS bytes, count_if(predicted) AS detected FROM e GROUP BY ALL)
+SELECT dst_addr, CAST(episode AS BIGINT) AS episode, first_start, last_start, records, bytes / CAST(1024 AS DOUBLE) AS kb,
+       dst_port || ' - ' || s.protocol AS service, description, src_addr AS top_source,
+       CASE WHEN bytes <> 0 THEN 100.0 * CAST(sent AS DOUBLE) / bytes END AS top_source_pct, 100.0 * detected / records AS detected_pct
+FROM total JOIN service s USING (dst_addr, episode) LEFT JOIN source USING (dst_addr, episode)
+LEFT JOIN ({EXPAND_PORT_CATALOGUE_SQL}) c ON c.port = s.dst_port AND c.protocol = s.protocol
+"""

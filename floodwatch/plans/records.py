@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from floodwatch.functions.density import density_curve
-from floodwatch.operators import flows, stats, traffic
+from floodwatch.operators import flows, hourly, incidents, stats, traffic, training
 from floodwatch.operators.quantiles import values_at_ranks as values_at
 from floodwatch.session import fresh_dir, read_table
 from floodwatch.sources import records as rec
@@ -177,3 +178,31 @@ def values_at_ranks(
     """The values at chosen positions of each sorted feature series, for example deep in a tail."""
     features = stats.record_features(valid_flow_records(spark, data_dir))
     return values_at(features, "value", stats.SERIES, list(positions))
+
+
+def detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long live detection takes to flag each attacked flow."""
+    return incidents.detection_delay(valid_flow_records(spark, data_dir))
+
+
+def recent_traffic_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traffic around every record's target and source in the minute before it."""
+    return training.recent_traffic(valid_flow_records(spark, data_dir))
+
+
+def balanced_training_sample(spark: SparkSession, data_dir: str, k: int = 1000, seed: int = 7) -> DataFrame:
+    """Equally many attack and legitimate records, drawn at random."""
+    return training.balanced_sample(valid_flow_records(spark, data_dir), k, seed)
+
+
+def period_feature_profile(spark: SparkSession, data_dir: str, hours: int = 3) -> DataFrame:
+    """Feature distributions of the last ``hours`` hours, for every hour, from stored hourly statistics.
+
+    Records that landed within an hour of their start are added to the table first, late ones after them.
+    """
+    records = valid_flow_records(spark, data_dir)
+    late = records["ingested_at"] > records["start_time"] + F.expr("INTERVAL 1 HOUR")
+    table = fresh_dir(spark, "hourly_statistics")
+    for part in (records.filter(~late), records.filter(late)):
+        hourly.add_hourly_statistics(part, table)
+    return hourly.period_profile(hourly.read_hourly_statistics(spark, table), hours)

@@ -299,3 +299,17 @@ FROM (SELECT is_ddos, feature, value,
              row_number() OVER (PARTITION BY is_ddos, feature ORDER BY value) - 1 AS position FROM s)
 WHERE position IN (0, 1, 10, 100, 1000, 10000, 100000)
 """
+
+RECENT_TRAFFIC_FEATURES_SQL = f"""
+WITH {_V}, r AS (SELECT DISTINCT ON (record_id) * FROM v),
+d AS (SELECT a.record_id, count(*) AS n, sum(b.bytes) AS bytes, count(DISTINCT b.src_addr) AS sources
+      FROM r a JOIN r b ON a.dst_addr = b.dst_addr AND b.start_time < a.start_time AND b.start_time >= a.start_time - INTERVAL 60 SECOND
+      GROUP BY ALL),
+s AS (SELECT a.record_id, count(*) AS n, count(DISTINCT b.dst_addr) AS targets
+      FROM r a JOIN r b ON a.src_addr = b.src_addr AND b.start_time < a.start_time AND b.start_time >= a.start_time - INTERVAL 60 SECOND
+      GROUP BY ALL)
+SELECT r.record_id, r.is_ddos, coalesce(d.n, 0) AS dst_records, CAST(coalesce(d.bytes, 0) AS BIGINT) AS dst_bytes,
+       coalesce(d.sources, 0) AS dst_sources, CASE WHEN r.src_addr IS NOT NULL THEN coalesce(s.n, 0) END AS src_records,
+       CASE WHEN r.src_addr IS NOT NULL THEN coalesce(s.targets, 0) END AS src_targets
+FROM r LEFT JOIN d USING (record_id) LEFT JOIN s USING (record_id)
+"""

@@ -63,6 +63,9 @@ CASES = {
     "profile_holdout_evaluation": (evaluation.profile_holdout_evaluation, evaluation_sql.PROFILE_HOLDOUT_EVALUATION_SQL),
     "capture_confusion_matrix": (evaluation.capture_confusion_matrix, evaluation_sql.CAPTURE_CONFUSION_MATRIX_SQL),
     "capture_class_share": (evaluation.capture_class_share, evaluation_sql.CAPTURE_CLASS_SHARE_SQL),
+    "detection_delay": (records.detection_delay, evaluation_sql.DETECTION_DELAY_SQL),
+    "attack_incident_report": (evaluation.attack_incident_report, evaluation_sql.ATTACK_INCIDENT_REPORT_SQL),
+    "recent_traffic_features": (records.recent_traffic_features, records_sql.RECENT_TRAFFIC_FEATURES_SQL),
     "live_traffic_drift": (evaluation.live_traffic_drift, evaluation_sql.LIVE_TRAFFIC_DRIFT_SQL),
     "ingest_capture_records": (ingest.ingest_capture_records, ingest_sql.INGEST_CAPTURE_RECORDS_SQL),
     "capture_quality_report": (ingest.capture_quality_report, ingest_sql.CAPTURE_QUALITY_REPORT_SQL),
