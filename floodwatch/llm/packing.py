@@ -17,16 +17,61 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 #: Characters that Python's ``str.split`` takes for white space and tokenizers do not.
 _NOT_SPACE = re.compile("[\x1c-\x1f]")
+#: The letters before this one are Latin, with their accents in one piece.
+_FIRST_OTHER_LETTER = "ɐ"
 #: Marks after a word that no rule joins to it.
 _MARKS = "!\"#$%&()*+,-./:;=?@[]^_`{}~"
 
 
+class PlainWords:
+    """Token ids of lower-case Latin words, many at once.
+
+    The vocabulary is handed to a merger that works on bytes and takes a tenth of the tokenizer's
+    time a word, since it needs no rules for text. A zero byte stands for the mark of a
+    word's end and joins the letter before it first.
+    """
+
+    def __init__(self, tokenizer) -> None:
+        to_text = ByteLevel(add_prefix_space=False, use_regex=False)
+        byte_of = {"": b""}
+        for letter in map(chr, range(1, ord(_FIRST_OTHER_LETTER))):
+            byte_of.update(zip(to_text.pre_tokenize_str(letter)[0][0], (bytes([b]) for b in letter.encode())))
+        tokens = {}
+        for token, i in tokenizer.get_vocab().items():
+            body = token.removesuffix("</w>")
+            if all(c in byte_of for c in body):
+                tokens[b"".join(map(byte_of.get, body)) + b"\0" * (body != token)] = i
+        single, ends = len(tokenizer.get_vocab()) + 512, 0
+        ranks = {bytes([b]): single + b for b in range(256)}
+        self.ids = np.zeros(single + 256, dtype="<u4")
+        self.ends = np.zeros(single + 256, dtype=bool)
+        for token, i in tokens.items():
+            if len(token) == 2 and token[1] == 0:
+                ranks[token], ends = ends, ends + 1
+            elif len(token) > 1:
+                ranks[token] = 512 + i
+            self.ids[ranks[token]] = i
+            self.ends[ranks[token]] = token[-1] == 0
+        self.merger = tiktoken.Encoding("words", pat_str=r"[^\x00]*\x00", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word, as bytes."""
+        ranks = np.array(self.merger.encode_ordinary("\0".join([*words, ""])), dtype=np.int64)
+        data, start = self.ids[ranks].tobytes(), 0
+        for end in (4 * (np.flatnonzero(self.ends[ranks]) + 1)).tolist():
+            yield data[start:end]
+            start = end
+
+
 class WordIds:
     """Token ids of texts, one white-space word at a time, with a bounded memory.
 
@@ -35,42 +80,25 @@ class WordIds:
     unsigned 32-bit, as bytes) and encoding a known word is one dictionary lookup.
     """
 
-    def __init__(self, tokenizer_json: str, capacity: int = 1_200_000) -> None:
-        from tokenizers import Tokenizer
-
+    def __init__(self, tokenizer_json: str, capacity: int = 400_000) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.capacity = capacity
         self.known: dict[str, bytes] = {}
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.plain = PlainWords(self.tokenizer)
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
-    def _learn_plain(self, words: list[str]) -> None:
-        """Ids of lower-case Latin words, encoded together and cut after each word's last token."""
-        ids = self._encode(" ".join(words))
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(ends) != len(words):
-            for word in words:
-                self.known[word] = self._encode(word).tobytes()
-            return
-        data, start = ids.tobytes(), 0
-        for word, end in zip(words, (4 * ends).tolist()):
-            self.known[word] = data[start:end]
-            start = end
-
     def learn(self, words: set[str]) -> None:
         """Encode new words: a plain lower-case word once, other forms and end marks from it."""
-        if len(self.known) + len(words) > self.capacity:
+        if len(self.known) > self.capacity:
             # Words met first are the frequent ones.
             self.known = dict(islice(self.known.items(), self.capacity // 2))
         known, plain, odd, later = self.known, set(), set(), []
-        for word in words - known.keys():
+        for word in words.difference(known):
             stem = word.rstrip(_MARKS)
             body = stem.lower()
-            if body.isalpha() and max(body) < "ɐ":
+            if body.isalpha() and max(body) < _FIRST_OTHER_LETTER:
                 mark = word[len(stem) :]
                 plain.add(body)
                 if mark:
@@ -79,11 +107,11 @@ class WordIds:
                     later.append((word, body, mark))
             else:
                 odd.add(word)
-        for word in odd - known.keys():
+        for word in odd.difference(known):
             known[word] = self._encode(word).tobytes()
-        new = list(plain - known.keys())
-        for at in range(0, len(new), 250):  # the tokenizer takes longer per word on long texts
-            self._learn_plain(new[at : at + 250])
+        new = list(plain.difference(known))
+        if new:
+            known.update(zip(new, self.plain.encode(new)))
         for word, body, mark in later:
             known[word] = known[body] + known[mark] if mark else known[body]
 

@@ -251,6 +251,15 @@ def test_word_ids_agree_with_the_tokenizer(tokenizer):
     ]
 
 
+def test_plain_words_agree_with_the_tokenizer(tokenizer):
+    """Every word of the vocabulary, and longer ones made of them."""
+    ids, rng = packing.WordIds(tokenizer), random.Random(2)
+    words = [t.removesuffix("</w>") for t in ids.tokenizer.get_vocab() if t.isascii() and t.removesuffix("</w>").isalpha() and t.islower()]
+    words += ["".join(rng.sample(words, 3)) for _ in range(20_000)] + ["é", "straße", "ŉ", "ſ", "ñandú"]
+    found = [np.frombuffer(b, "<u4").tolist() for b in ids.plain.encode(words)]
+    assert found == [e.ids for e in ids.tokenizer.encode_batch(words, add_special_tokens=False)]
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body class="p12"><div class="nav menu"><p>Home</p></div>
 <article><h1>Head &amp; line</h1><p>First <b>part</b>
  of   it.<p>Second &eacute; part.</p><div class="comments"><p>Nice!</p></div></article><div id="cookie-notice">We</div>
