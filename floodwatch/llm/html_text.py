@@ -21,7 +21,12 @@ from pyspark.sql import functions as F
 
 from floodwatch.session import materialize
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+# A tag that is never closed reaches to the end of the page, as in browsers, so no character is looked at twice.
+_TAG = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|"""
+    r"""<(/?)([a-zA-Z][\w:-]*+)((?:=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))|[^>])*+)(?:>|\Z)""",
+    re.S,
+)
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role|hidden|style)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 #: Elements whose content is not markup and never text of the page.
 RAW = {"script", "style", "title", "textarea", "iframe", "noembed", "noframes", "xmp"}
@@ -38,7 +43,7 @@ BLOCKS = CONTAINERS | set(
 BOILERPLATE = set("nav footer aside form dialog menu template noscript button select svg math head".split())
 #: Words in a class, id or role that mark such parts.
 _BOILERPLATE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:nav|navbar|navigation|menu|sidebar|footer|masthead|ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|"
+    r"(?:^|(?<!\bno)(?<!\bhas)(?<!\bwith)(?<!\bwithout)[\s_-])(?:nav|navbar|navigation|menu|sidebar|footer|masthead|ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|"
     r"consent|notices?|alert|comments?|disqus|replies|reply|share|sharing|social|related|recommended|breadcrumbs?|subscribe|"
     r"newsletter|signup|login|popup|modal|overlay|widget|pagination|pager|toolbar|search|complementary|contentinfo)(?=$|[\s_-])"
     r"|(?:^|[\s_-])(?:site|page|top)[_-]?header(?=$|[\s_-])",
@@ -49,13 +54,17 @@ _NUMBER = re.compile(r"\d+")
 
 @dataclass
 class Container:
-    """An open element: its tag, path and whether its text is boilerplate."""
+    """An open element: its tag, path and whether its text is boilerplate.
+
+    ``named`` lists the containers around it that only their names mark as boilerplate.
+    """
 
     tag: str
     path: str
     dropped: bool
     inside: tuple[int, ...]
     article: bool = False
+    named: tuple[int, ...] = ()
 
 
 @dataclass
@@ -64,6 +73,7 @@ class Page:
 
     paths: list[str] = field(default_factory=list)
     blocks: list[tuple[str, int, tuple[int, ...]]] = field(default_factory=list)
+    headings: set[str] = field(default_factory=set)
 
     def share(self, path: str) -> float:
         """Share of the text that the containers with this path hold."""
@@ -90,7 +100,12 @@ class Page:
                 part = ("block", n) if outermost is None else ("container", outermost)
                 balance[part] += len(text) - 2 * linked
             parts.append(part)
-        return "\n".join(text for (text, _, _), part in zip(self.blocks, parts) if part is None or balance[part] > 0)
+        blocks = Counter(parts)
+        return "\n".join(
+            text for (text, _, _), part in zip(self.blocks, parts)
+            # A single heading is a title, even if it links to its own page; several are a list.
+            if part is None or balance[part] > 0 or blocks[part] == 1 and text in self.headings
+        )
 
     def best_path(self, most: float = 0.9) -> tuple[str | None, float]:
         """Path of the smallest container with ``most`` of the text outside links, and its share."""
@@ -114,7 +129,8 @@ def read_page(html: str | None) -> Page:
     page, html = Page(), html or ""
     stack = [Container("", "", False, ())]
     parts: list[str] = []
-    at, link_depth, linked, block_dropped, headline = 0, 0, 0, False, False
+    at, link_depth, linked, block_dropped, headline = 0, 0, 0, False, 0
+    set_aside: dict[int, list[tuple[str, int, tuple[int, ...]]]] = {}
 
     def flush() -> None:
         nonlocal linked, block_dropped, headline
@@ -122,9 +138,15 @@ def read_page(html: str | None) -> Page:
             text = " ".join(unescape("".join(parts)).split())
             if text and not block_dropped and not stack[-1].dropped:
                 # A headline is text even if it links to its own page.
-                page.blocks.append((text, 0 if headline else linked, stack[-1].inside))
+                block = (text, 0 if headline == 1 else linked, stack[-1].inside)
+                if headline:
+                    page.headings.add(text)
+                if not stack[-1].named:
+                    page.blocks.append(block)
+                elif len(stack[-1].named) == 1:
+                    set_aside.setdefault(stack[-1].named[0], []).append(block)
             parts.clear()
-        linked, block_dropped, headline = 0, False, False
+        linked, block_dropped, headline = 0, False, 0
 
     def add(text: str) -> None:
         nonlocal linked
@@ -141,7 +163,7 @@ def read_page(html: str | None) -> Page:
         tag = name.lower()
         if tag in RAW:
             if not closing and not attributes.endswith("/"):
-                end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
+                end = re.compile(rf"</{tag}\b[^>]*+(?:>|\\Z)", re.I).search(html, at)
                 at = end.end() if end else len(html)
             continue
         if tag == "a":
@@ -160,21 +182,31 @@ def read_page(html: str | None) -> Page:
         found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(attributes)} if attributes else {}
         names = " ".join(found.get(k, "") for k in ("class", "id", "role"))
         hidden = "hidden" in found or re.search(r"display\s*:\s*none", found.get("style", ""))
-        own = tag in BOILERPLATE or bool(hidden) or bool(names.strip() and _BOILERPLATE_NAME.search(names))
+        own = tag in BOILERPLATE or bool(hidden)
+        named = bool(names.strip() and _BOILERPLATE_NAME.search(names))
         top = stack[-1]
         if tag in ("html", "body", "article", "main"):
-            own = bool(hidden)
+            own, named = bool(hidden), False
         elif tag == "header" and not top.article:
             own = True
         if tag not in CONTAINERS:
-            block_dropped, headline = own, tag == "h1"
+            block_dropped, headline = own or named, int(tag[1]) if re.fullmatch("h[1-6]", tag) else 0
         elif not attributes.endswith("/"):
             label = ".".join([tag, *sorted(_NUMBER.sub("", found.get("class", "")).split())])
             path = f"{top.path}/{label}" if tag not in ("html", "body") else f"/{tag}"
             page.paths.append(path)
-            stack.append(Container(tag, path, top.dropped or own, (*top.inside, len(page.paths) - 1), top.article or tag in ("article", "main")))
-    add(html[at:] if not html[at:].startswith("<") else "")
+            number = len(page.paths) - 1
+            stack.append(
+                Container(
+                    tag, path, top.dropped or own, (*top.inside, number), top.article or tag in ("article", "main"),
+                    (*top.named, number) if named else top.named,
+                )
+            )
+    add(html[at:])
     flush()
+    if not page.blocks and set_aside:
+        # A name such as "banner-page" around the whole article says nothing about it.
+        page.blocks = max(set_aside.values(), key=lambda blocks: sum(len(text) - 2 * linked for text, linked, _ in blocks))
     return page
 
 

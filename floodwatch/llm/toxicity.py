@@ -65,7 +65,8 @@ def posterior_labels(votes: np.ndarray, prior: float, rounds: int = 25) -> np.nd
     """
     started = votes.sum(1) / max(1, votes.shape[1])
     cut = np.quantile(started, 1 - prior) if len(started) else 0
-    toxic = np.where(started > min(cut, started.max() - 1e-9 if len(started) else 0), 0.95, 0.05)
+    # A text that no voter speaks against starts as clean, however few texts have votes.
+    toxic = np.where((started > 0) & (started > min(cut, started.max(initial=0) - 1e-9)), 0.95, 0.05)
     for _ in range(rounds):
         share = np.clip(toxic.mean(), 1e-3, 1 - 1e-3)
         rates = [(w @ votes + 1) / (w.sum() + (20 if k else 2)) for k, w in enumerate((toxic, 1 - toxic))]
@@ -213,12 +214,19 @@ def fit_toxicity(
 
 
 def _best_shift(logit: np.ndarray, labels: np.ndarray, cut: float = 0.7) -> float:
-    """Shift of the logits that makes a score of ``cut`` the best border on the examples (by F1)."""
+    """Shift of the logits that makes a score of ``cut`` the best border on the examples (by F1).
+
+    At least half of the examples above the border must be toxic; without such a border it lies
+    above them all.
+    """
     order = np.argsort(-logit, kind="stable")
     hits = np.cumsum(labels[order])
     f1 = 2 * hits / (np.arange(1, len(order) + 1) + labels.sum())
     f1[:-1][np.diff(logit[order]) == 0] = -1
+    f1[2 * hits < np.arange(1, len(order) + 1)] = -1
     best = int(f1.argmax())
+    if f1[best] <= 0:
+        return float(np.log(cut / (1 - cut)) - logit.max() - 1)
     below = logit[order][best + 1] if best + 1 < len(order) else logit[order][best] - 1
     return float(np.log(cut / (1 - cut)) - (logit[order][best] + below) / 2)
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PROBES = 4
+#: Parts that the URLs with one set of hits are dealt into; most URLs have none at all.
+SALTS = 32
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -77,7 +79,8 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url_col: str = "url", unlisted
     lengths = sorted(r[0] for r in listed.select("path_length").distinct().collect())  # at most one for each path length
     bloom = bloom_filter(listed, "key")
     host, path = url_parts(F.col(url_col))
-    parts = urls.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"))
+    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in urls.columns]), F.lit(SALTS)).alias("salt")
+    parts = urls.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"), salt)
     labels = F.split("host", r"\.")
     hosts = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
     starts = F.filter(F.array(*[F.lit(n) for n in lengths]).cast("array<int>"), lambda n: n <= F.length("path"))
@@ -89,8 +92,9 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url_col: str = "url", unlisted
         .join(listed, "key")
         .groupBy("hits")
         .agg(F.max(F.struct(F.length("key").alias("length"), F.col("key"), F.col("rule_verdict"))).alias("best"))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SALTS - 1).cast("bigint"))))
     )
-    judged = possible.join(confirmed, "hits", "left")
+    judged = possible.join(confirmed, ["hits", "salt"], "left")
     new = {"host": F.col("host"), "path": F.col("path"), "rule": F.col("best.key"), "verdict": F.coalesce("best.rule_verdict", F.lit(unlisted))}
     keep = [F.col(f"row.`{c}`") for c in urls.columns if c.lower() not in new]
     return judged.select(*keep, *[value.alias(name) for name, value in new.items()])

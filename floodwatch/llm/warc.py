@@ -7,6 +7,9 @@ there and reports the bytes it had to skip, so one damaged record costs only its
 
 from __future__ import annotations
 
+import base64
+import contextlib
+import datetime as dt
 import hashlib
 import re
 import uuid
@@ -15,11 +18,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floodwatch.session import fresh_dir, materialize, shuffle_partitions
+from floodwatch.session import fresh_dir, materialize, open_store, shuffle_partitions
 
 GZIP = b"\x1f\x8b\x08"
 _START = re.compile(rb"\x1f\x8b\x08|WARC/\d\.\d\r?\n")
@@ -50,6 +52,23 @@ def record_bytes(headers: dict[str, str], block: bytes) -> bytes:
     return packer.compress(whole) + packer.flush()
 
 
+def hex_digest(stated: str) -> str:
+    """A digest as lower-case hex, without its algorithm; crawlers write SHA-1 in base32 or hex."""
+    algorithm, _, value = stated.rpartition(":")
+    if algorithm.lower() == "sha1" and len(value) == 32:
+        with contextlib.suppress(ValueError):
+            return base64.b32decode(value, casefold=True).hex()
+    return value.lower()
+
+
+def _digest_fits(stated: str, block: bytes) -> bool:
+    """Whether a block has its stated digest; unknown algorithms are believed."""
+    algorithm = stated.partition(":")[0].lower().replace("-", "")
+    if algorithm not in ("sha1", "sha256", "md5"):
+        return True
+    return hex_digest(stated) == hashlib.new(algorithm, block).hexdigest()
+
+
 def _parse(data: bytes, exact: bool) -> tuple[dict[str, str], bytes, int]:
     """Headers, block and length of the record that ``data`` starts with."""
     version = _VERSION.match(data)
@@ -71,8 +90,7 @@ def _parse(data: bytes, exact: bool) -> tuple[dict[str, str], bytes, int]:
     if data[stop : stop + 4] != b"\r\n\r\n" or exact and len(data) != stop + 4:
         raise DamagedRecord("length and content differ")
     block = data[start:stop]
-    digest = headers.get("warc-block-digest", "")
-    if digest.startswith("sha1:") and digest[5:] != hashlib.sha1(block).hexdigest():
+    if not _digest_fits(headers.get("warc-block-digest", ""), block):
         raise DamagedRecord("digest differs")
     return headers, block, stop + 4
 
@@ -209,7 +227,7 @@ def write_archives(
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = open_store(folder)
         store.create_dir(base, recursive=True)
         done, out, name, count, size = [], None, "", 0, 0
         for batch in batches:
@@ -220,6 +238,7 @@ def write_archives(
                 block = _http(row["size"]) + (row["payload"] or "").encode()
                 headers = {
                     "WARC-Type": "response" if row["payload"] is not None else "revisit",
+                    "WARC-Date": dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"),
                     "WARC-Record-ID": f"<urn:page:{row['id'] or ''}:{row['tag']}>",
                     "WARC-Payload-Digest": f"sha1:{row['digest']}",
                     "WARC-Block-Digest": f"sha1:{hashlib.sha1(block).hexdigest()}",
@@ -274,7 +293,7 @@ def read_archives(archives: DataFrame, path_col: str = "path") -> DataFrame:
             row |= {
                 "record_id": get("warc-record-id"), "record_type": kind, "refers_to": get("warc-refers-to"),
                 "target_uri": get("warc-target-uri"), "payload": None if revisit else payload,
-                "payload_digest": get("warc-payload-digest", "").removeprefix("sha1:") if revisit else hashlib.sha1(payload).hexdigest(),
+                "payload_digest": hex_digest(get("warc-payload-digest", "")) if revisit else hashlib.sha1(payload).hexdigest(),
             }
         return row
 
@@ -284,7 +303,7 @@ def read_archives(archives: DataFrame, path_col: str = "path") -> DataFrame:
 
         for batch in batches:
             for path in batch.column(0).to_pylist():
-                store, name = fs.FileSystem.from_uri(path)
+                store, name = open_store(path)
                 rows, held = [], 0
                 with store.open_input_stream(name, compression=None) as stream:
                     for found in SalvageReader(stream):

@@ -5,11 +5,13 @@ All texts, pages and URLs here are made up for the tests.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import io
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -187,6 +189,18 @@ def test_toxicity_of_held_out_texts(spark):
     assert toxicity.fit_toxicity(table.filter("toxic = 0")).scores(["any"])[0] < 0.5
 
 
+def test_toxicity_with_few_labels(spark):
+    """Four toxic texts among 200, with and without a word of their own, and one class only."""
+    for word in ("wretchling", None):
+        rows = [(i, f"{prose(3000 + i, 30)} {word if word and i < 4 else ''}", int(i < 4)) for i in range(200)]
+        table = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+        found = [r["doc_id"] for r in toxicity.score_toxicity(table, toxicity.fit_toxicity(table)).filter("score >= 0.7").collect()]
+        assert len(found) <= 8
+    only_toxic = toxicity.fit_toxicity(table.filter("toxic = 1"))
+    assert 0 <= only_toxic.scores(["any"])[0] <= 1
+    assert 0 <= toxicity.fit_toxicity(table.limit(0)).scores([None])[0] <= 1
+
+
 def test_samples_take_some_of_many_copies(spark):
     rows = [(i, "the same few words in every row", 0, "en") for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int, lang string")
@@ -290,6 +304,41 @@ def test_page_text_beside_the_main_container(spark):
     assert {r["html"]: r["text"] for r in html_text.extract_text(pages).collect()} == texts
 
 
+def test_page_text_under_misleading_names(spark):
+    """Names on a container around the article do not drop it; linked titles of any level stay."""
+    long = prose(22, 150)
+    comments = "<div class='comments'><article><p>Nice!</p></article></div>"
+    texts = {
+        f"<div class='content with-sidebar'><p>{long}</p><div class='sidebar'><p>Ads</p></div></div>{comments}": long,
+        f"<div class='page has-comments no-sidebar'><p>{long}</p>{comments}</div>": long,
+        f"<div class='banner-page'><ul class='menu'><li>Home</li></ul><p>{long}</p></div><footer>End</footer>": long,
+        f"<div><h2><a href='/1'>A title</a></h2><div class='body'><p>{long}</p></div></div>": f"A title\n{long}",
+        f"<div><div class='body'><p>{long}</p></div><div class='x'><h3><a href='/2'>Other</a></h3><h3><a href='/3'>More</a></h3></div></div>": long,
+        f"<p title='a > b' class=x\">{long}</p>": long,
+    }
+    pages = spark.createDataFrame([(f"http://{i}.example/", html) for i, html in enumerate(texts)], "url string, html string")
+    assert {r["html"]: r["text"] for r in html_text.extract_text(pages).collect()} == texts
+
+
+@pytest.mark.parametrize("part", ["<b ", "<!x ", "<a x='", '<a "<b" ', "<script></script ", "<p class = "])
+def test_broken_pages_take_linear_time(part):
+    start = time.process_time()
+    html_text.read_page(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 5
+
+
+def test_archives_of_other_crawlers():
+    """A record as crawlers write it, with base32 digests; made up for the test."""
+    block = b"HTTP/1.1 200 OK\r\n\r\n<p>Hello"
+    digest = base64.b32encode(hashlib.sha1(block).digest()).decode()
+    for stated in (f"sha1:{digest}", f"SHA1:{hashlib.sha1(block).hexdigest().upper()}", f"md5:{hashlib.md5(block).hexdigest()}", "blake3:abc"):
+        data = warc.record_bytes({"WARC-Type": "response", "WARC-Block-Digest": stated}, block)
+        assert [x.reason for x in warc.SalvageReader(io.BytesIO(data * 3))] == [None] * 3, stated
+    wrong = warc.record_bytes({"WARC-Type": "response", "WARC-Block-Digest": f"sha1:{digest}"}, block + b"!")
+    assert [x.reason for x in warc.SalvageReader(io.BytesIO(wrong))] == ["digest differs"]
+    assert warc.hex_digest(f"sha1:{digest}") == hashlib.sha1(block).hexdigest()
+
+
 def test_archives_give_back_every_page(spark):
     large = "é" * 900
     rows = [(1, "http://a b", large), (5, "u", large), (5, "u", large), (None, "u", large), (2, None, None), (3, "u", "s"), (4, "u", "s")]
