@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from floodwatch.schema import TABLE_SCHEMAS
@@ -72,3 +74,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def open_store(uri: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of ``uri``, for tasks that read or write files themselves.
+
+    Spark's schemes for S3, such as ``s3a``, are one and the same here.
+    """
+    store, path = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    return store, path.rstrip("/")

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from floodwatch.session import open_store
+
 _LINE_END = re.compile(rb"\r\n|\r|\n")
 _CHUNK = 1 << 16
 #: Files are named for the hour in which their lines arrive, in UTC.
@@ -36,11 +38,6 @@ class Piece(InputPartition):
     stop: int
 
 
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    store, path = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-    return store, path.rstrip("/")
-
-
 def complete_until(file, known: int, size: int) -> int:
     """Place after the last line end in the bytes from ``known`` to ``size``."""
     while size > known:
@@ -88,7 +85,7 @@ class GrowingTextReader(DataSourceStreamReader):
         return {}
 
     def latestOffset(self) -> dict:
-        store, path = _open_folder(self.folder)
+        store, path = open_store(self.folder)
         for info in store.get_file_info(fs.FileSelector(path, allow_not_found=True)):
             name, known = info.base_name, self.known.get(info.base_name, 0)
             if info.type == fs.FileType.File and info.size > known and name[0] not in "._":
@@ -104,7 +101,7 @@ class GrowingTextReader(DataSourceStreamReader):
         ]
 
     def read(self, partition: Piece) -> Iterator[pa.RecordBatch]:
-        store, path = _open_folder(self.folder)
+        store, path = open_store(self.folder)
         with store.open_input_file(f"{path}/{partition.name}") as file:
             rows: list[tuple[int, str]] = []
             for place, line in lines_between(file, partition.start, partition.stop):
