@@ -1,7 +1,7 @@
 """Exact de-duplication by merging sorted runs of text digests in a tree of rounds.
 
-Each input partition is a run: its distinct digests with the smallest row of each. The
-runs meet in binomial rounds. With ``fan_in ** rounds`` runs, round ``r`` replaces digit
+Each input partition is a sorted run: its distinct digests with the smallest row of each.
+The runs meet in binomial rounds. With ``fan_in ** rounds`` runs, round ``r`` replaces digit
 ``r`` of a run's number by digit ``r`` of the digest, so groups of ``fan_in`` runs exchange
 digest ranges and each of them merges the parts it receives, keeping one row per digest.
 After the last round every digest lies in exactly one run. A text with a third of all
@@ -11,10 +11,15 @@ rows is one row per run from the start and at most ``fan_in`` rows in any merge.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floodwatch.llm.url_filter import bloom_filter, may_contain
 from floodwatch.session import materialize, shuffle_partitions
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -25,26 +30,46 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), WHITE_SPACE, " ")
 
 
-def merge_runs(rows: DataFrame, fan_in: int, rounds: int) -> DataFrame:
-    """One row per (digest, n_chars) with its smallest ``first`` and total ``group_size``.
+def combine_sorted(rows: DataFrame) -> DataFrame:
+    """Make each partition one sorted run: equal texts next to each other become one row.
 
-    ``rows`` has digest (hex), n_chars, first (struct ordered as wanted), run (below
-    ``fan_in ** rounds``) and group_size. Runs are sorted, so each merge is one ordered pass
-    with a row of state. Digests are only merged when the text lengths agree too, so the
-    retained identifier is checked at every level.
+    ``rows`` has digest (hex), n_chars, no_id, id, tag, group_size and any other columns. Of equal
+    texts the row with the smallest (no_id, id, tag) stays, with the sum of the group sizes. Digests
+    are only merged when the lengths of the texts agree too. A pass holds one batch of rows.
     """
-    runs = rows
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            if held is not None:
+                batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+            n, first = batch.num_rows, np.ones(batch.num_rows, bool)
+            same = [pc.equal(batch.column(c).slice(1), batch.column(c).slice(0, n - 1)) for c in ("digest", "n_chars")]
+            first[1:] = ~pc.and_(*same).to_numpy(zero_copy_only=False)
+            start = np.flatnonzero(first)
+            sizes = pa.array(np.add.reduceat(batch.column("group_size").to_numpy(), start))
+            run = pa.RecordBatch.from_arrays(
+                [sizes if c == "group_size" else batch.column(c).take(pa.array(start)) for c in batch.schema.names], schema=batch.schema
+            )
+            # The last text may go on in the next batch.
+            held = run.slice(len(start) - 1)
+            yield run.slice(0, len(start) - 1)
+        if held is not None:
+            yield held
+
+    return rows.sortWithinPartitions("digest", "n_chars", "no_id", "id", "tag").mapInArrow(combine, rows.schema)
+
+
+def merge_runs(runs: DataFrame, fan_in: int, rounds: int) -> DataFrame:
+    """Merge sorted runs, numbered by ``run`` below ``fan_in ** rounds``, until no digest is in two of them."""
     for r in range(rounds):
         step = fan_in**r
         digit = F.pmod(F.conv(F.substring("digest", 1 + 6 * r, 6), 16, 10).cast("bigint"), F.lit(fan_in))
         old_digit = F.pmod(F.floor(F.col("run") / step), F.lit(fan_in))
-        runs = (
-            runs.withColumn("run", (F.col("run") + (digit - old_digit) * step).cast("int"))
-            .repartitionById(fan_in**rounds, "run")
-            .sortWithinPartitions("run", "digest", "n_chars")
-            .groupBy("run", "digest", "n_chars")
-            .agg(F.min("first").alias("first"), F.sum("group_size").alias("group_size"))
-        )
+        exchanged = runs.withColumn("run", (F.col("run") + (digit - old_digit) * step).cast("int"))
+        runs = combine_sorted(exchanged.repartitionById(fan_in**rounds, "run"))
     return runs
 
 
@@ -73,14 +98,15 @@ def exact_duplicates(
         "text-digests",
     )
     fan_in = max(2, math.ceil(shuffle_partitions(docs.sparkSession) ** (1 / rounds)))
-    first = F.struct(F.col("id").isNull().alias("no_id"), F.col("id"), F.col("tag"))
-    local = (
-        digests.withColumn("run", F.pmod(F.spark_partition_id(), F.lit(fan_in**rounds)))
-        .groupBy("run", "digest", "n_chars")
-        .agg(F.min(first).alias("first"), F.count(F.lit(1)).alias("group_size"))
+    run = F.pmod(F.spark_partition_id(), F.lit(fan_in**rounds)).cast("int")
+    local = combine_sorted(
+        digests.select(
+            run.alias("run"), "digest", "n_chars", F.col("id").isNull().alias("no_id"), "id", "tag", F.lit(1).cast("bigint").alias("group_size")
+        )
     )
     groups = materialize(
-        merge_runs(local, fan_in, rounds).filter("group_size > 1").select("digest", "n_chars", "first", "group_size"),
+        merge_runs(local, fan_in, rounds).filter("group_size > 1")
+        .select("digest", "n_chars", F.struct("id", "tag").alias("first"), "group_size"),
         "equal-texts",
     )
     total = digests.agg(F.count(F.lit(1))).scalar()
@@ -105,21 +131,22 @@ def exact_duplicates(
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that :func:`exact_duplicates` keeps, with all their columns.
 
-    The rows are found again by id and digest. Where several rows share both, a second
-    branch keeps one of them, so only such repeated rows are grouped with their texts.
+    A Bloom filter of the dropped rows lets most texts pass where they are; only possible hits
+    are joined with the list of dropped rows, by id and digest. Where a dropped row repeats the id
+    and text of the one that stays, one of these rows is kept.
     """
-    decided = exact_duplicates(docs, id_col, text_col)
-    keys = materialize(
-        decided.filter(F.col(id_col).eqNullSafe(F.col("keep_id")))
-        .groupBy(F.col(id_col).alias("kept_id"), F.col("text_sha256").alias("kept_digest"))
-        .agg(F.count(F.lit(1)).alias("copies")),
-        "kept-texts",
+    dropped = materialize(
+        exact_duplicates(docs, id_col, text_col).filter("not kept").select(
+            F.col(id_col).alias("dropped_id"), F.col("text_sha256").alias("dropped_digest"),
+            F.col(id_col).eqNullSafe(F.col("keep_id")).alias("repeats"), F.xxhash64(id_col, "text_sha256").alias("key"),
+        ).distinct(),
+        "equal-texts",
     )
-    repeated = materialize(keys.filter("copies > 1"), "repeated-rows")
     rows = docs.select(
         F.struct("*").alias("row"), F.col(id_col).alias("id"), F.sha2(normalised(F.col(text_col)), 256).alias("digest")
     )
-    same = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_digest"))
-    once = rows.join(keys.filter("copies = 1"), same, "left_semi")
-    one_of_many = rows.join(repeated, same, "left_semi").dropDuplicates(["id", "digest"])
-    return once.unionByName(one_of_many).select("row.*")
+    suspect = may_contain(bloom_filter(dropped, "key"), F.xxhash64("id", "digest"))
+    same = F.col("id").eqNullSafe(F.col("dropped_id")) & (F.col("digest") == F.col("dropped_digest"))
+    found = rows.filter(suspect).join(dropped, same, "left")
+    kept = rows.filter(~suspect), found.filter("repeats is null"), found.filter("repeats").dropDuplicates(["id", "digest"])
+    return kept[0].select("row.*").unionByName(kept[1].select("row.*")).unionByName(kept[2].select("row.*"))

@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floodwatch.llm.columns import bind
-from floodwatch.session import materialize
+from floodwatch.session import materialize, shuffle_partitions
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: Drawn blocks that one task puts in order, and the most words of an output shard.
+RANGE_BLOCKS, SHARD_WORDS = 4096, 1 << 26
 
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0) -> DataFrame:
@@ -68,43 +70,45 @@ def _drawn(blocks: Column, words: Column) -> Column:
 def split_quotas(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
     """Share block quotas (source, quota) out among ``2 ** levels`` shards: (source, shard, n).
 
-    Every node gives each of its blocks a random number; those below the median go left, so
-    the left counts per source follow the multivariate hypergeometric distribution. A node
-    is one row with an entry per source.
+    The blocks of all sources stand in one random order, and every node of the tree halves its
+    stretch of it. A node thus draws its blocks from its parent's without replacement: its
+    counts per source follow the multivariate hypergeometric distribution. Places in the order are
+    counted by ranges of random numbers, so no task holds the blocks of all sources.
     """
-    nodes = quotas.agg(F.array_sort(F.collect_list(F.struct("source", F.col("quota").cast("int").alias("n")))).alias("quotas")).select(
-        F.lit(0).alias("shard"), "quotas"
+    total = quotas.agg(F.coalesce(F.sum("quota"), F.lit(0)).cast("bigint")).first()[0]
+    ranges = 1 + total // RANGE_BLOCKS
+    number = F.xxhash64(F.lit(seed), "source", "block")
+    tickets = quotas.filter("quota > 0").select("source", F.explode(F.sequence(F.lit(1), F.col("quota").cast("int"))).alias("block")).select(
+        "source", "block", number.alias("number"), F.shiftright(F.shiftrightunsigned(number, 33) * ranges, 31).alias("range")
     )
-    for level in range(levels):
-        tickets = F.transform(
-            "quotas",
-            lambda q: F.transform(
-                F.when(q["n"] > 0, F.sequence(F.lit(1), q["n"])).otherwise(F.array().cast("array<int>")),
-                lambda i: F.xxhash64(F.lit(seed), F.lit(level), F.col("shard"), q["source"], i),
-            ),
-        )
-        # Of an odd number of blocks the left side takes one more in every other node.
-        odd = F.pmod(F.col("shard"), F.lit(2))
-
-        def median(t: Column) -> Column:
-            return bind(F.sort_array(F.flatten(t)), lambda x: F.try_element_at(x, F.greatest(F.lit(1), F.floor((F.size(x) + odd) / 2).cast("int"))))
+    before = F.sum("n").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
+    starts = tickets.groupBy("range").agg(F.count(F.lit(1)).alias("n")).select("range", F.coalesce(before, F.lit(0)).alias("start"))
+    in_range = F.row_number().over(Window.partitionBy("range").orderBy("number", "source", "block"))
 
-        def left_counts(t: Column) -> Column:
-            half = F.size(F.flatten(t)) + odd > 1
-            return bind(median(t), lambda m: F.transform(t, lambda a: F.size(F.filter(a, lambda x: half & (x <= m)))))
+    def half(node: Column, _: Column) -> Column:
+        # Of an odd number of blocks the left side takes one more in every other node.
+        left = F.floor((node["size"] + F.pmod(node["shard"], F.lit(2))) / 2)
+        right = node["place"] >= left
+        return F.struct(
+            (node["shard"] * 2 + right.cast("int")).alias("shard"),
+            F.when(right, node["size"] - left).otherwise(left).alias("size"),
+            F.when(right, node["place"] - left).otherwise(node["place"]).alias("place"),
+        )
 
-        dealt = nodes.withColumn("left", bind(tickets, left_counts))
+    root = F.struct(F.lit(0).alias("shard"), F.lit(total).cast("bigint").alias("size"), (F.col("start") + in_range - 1).cast("bigint").alias("place"))
+    placed = tickets.join(starts, "range").select("source", root.alias("root"))
+    leaf = F.aggregate(F.array_repeat(F.lit(0), levels), F.col("root"), half)
+    return placed.select("source", leaf["shard"].alias("shard")).groupBy("source", "shard").agg(F.count(F.lit(1)).alias("n"))
 
-        def side(right: int) -> Column:
-            part = F.zip_with("quotas", "left", lambda q, n: F.struct(q["source"].alias("source"), (q["n"] - n if right else n).alias("n")))
-            return F.struct((F.col("shard") * 2 + right).alias("shard"), part.alias("quotas"))
 
-        nodes = dealt.select(F.explode(F.array(side(0), side(1))).alias("node")).select("node.*")
-    return nodes.select("shard", F.explode("quotas").alias("q")).select("q.source", "shard", "q.n")
+def tree_levels(sizes: DataFrame) -> int:
+    """Levels of the tree that keep a shard under ``SHARD_WORDS`` words and every core busy."""
+    words = sizes.agg(F.sum("size")).first()[0] or 0
+    return (max(shuffle_partitions(sizes.sparkSession), words // SHARD_WORDS + 1) - 1).bit_length()
 
 
 def plan_mixture(
-    sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0, levels: int = 4, seed: int = 17
+    sizes: DataFrame, levels: int, weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0, seed: int = 17
 ) -> DataFrame:
     """For every (source, block): source_size, target and ``shards``, one entry per time it is drawn.
 
@@ -165,7 +169,7 @@ def mixture_shares(
     docs: DataFrame,
     weights: tuple[float, ...] = (1, 2, 3),
     most: float = 3.0,
-    levels: int = 4,
+    levels: int | None = None,
     blocks: int = 512,
     seed: int = 17,
     id_col: str = "doc_id",
@@ -175,12 +179,14 @@ def mixture_shares(
     """What the mixture takes of every row: id, size, source, source_size, target, taken, shards.
 
     ``shards`` lists the output shard of each time the document is drawn and ``taken`` is its
-    size times their number. A null source is a source of its own, last in order. Texts
+    size times their number. There are ``2 ** levels`` shards, by default as many as the words
+    and the session's shuffle partitions ask for. A null source is a source of its own, last in order. Texts
     without words have size 0; repeated rows share their block; an empty table gives an
     empty result.
     """
     sizes = document_sizes(docs, id_col, text_col, source_col, blocks, seed)
-    plan = materialize(plan_mixture(sizes, weights, most, levels, seed), "mixture-plan")
+    levels = tree_levels(sizes) if levels is None else levels
+    plan = materialize(plan_mixture(sizes, levels, weights, most, seed), "mixture-plan")
     return sizes.alias("d").join(
         plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")) & (F.col("d.block") == F.col("p.block"))
     ).select(
@@ -193,7 +199,7 @@ def mix(
     docs: DataFrame,
     weights: tuple[float, ...] = (1, 2, 3),
     most: float = 3.0,
-    levels: int = 4,
+    levels: int | None = None,
     blocks: int = 512,
     seed: int = 17,
     id_col: str = "doc_id",
@@ -202,12 +208,13 @@ def mix(
 ) -> DataFrame:
     """The mixture itself: the rows of ``docs``, each as often as it is drawn.
 
-    One partition holds one or more output shards, each in random order.
+    A partition is an output shard, in random order.
     """
     sizes = document_sizes(docs, id_col, text_col, source_col, blocks, seed)
-    plan = materialize(plan_mixture(sizes, weights, most, levels, seed).filter(F.size("shards") > 0), "mixture-plan")
+    levels = tree_levels(sizes) if levels is None else levels
+    plan = materialize(plan_mixture(sizes, levels, weights, most, seed).filter(F.size("shards") > 0), "mixture-plan")
     rows = docs.select(F.struct("*").alias("row"), F.col(source_col).cast("string").alias("source"), _block(id_col, text_col, blocks, seed).alias("block"), F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col(text_col)).alias("order"))
     drawn = rows.alias("d").join(
         plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")) & (F.col("d.block") == F.col("p.block"))
     ).select("row", "order", F.explode("shards").alias("shard"))
-    return drawn.repartition(2**levels, "shard").sortWithinPartitions("shard", F.xxhash64("order", "shard")).select("row.*")
+    return drawn.repartitionById(2**levels, "shard").sortWithinPartitions("shard", F.xxhash64("order", "shard")).select("row.*")

@@ -345,9 +345,9 @@ def crowded_links(members: DataFrame, crowded: DataFrame, sets: DataFrame, perce
 
     same = (F.col("d.cluster") == F.col("g.cluster")) & F.col("d.own").eqNullSafe(F.col("g.own")) & (F.col("d.size_class") == F.col("g.size_class"))
     piece = F.pmod(F.xxhash64("d.node"), F.col("g.pieces")).cast("int")
-    in_block = dealt.alias("d").join(F.broadcast(groups).alias("g"), same).select("d.node", "d.component", F.xxhash64("g.group", piece).alias("block"))
+    in_block = dealt.alias("d").join(groups.alias("g"), same).select("d.node", "d.component", F.xxhash64("g.group", piece).alias("block"))
     return (
-        in_block.join(sets, "node").join(F.broadcast(tiles), "block").select("tile", "node", "component", "hashes")
+        in_block.join(sets, "node").join(tiles, "block").select("tile", "node", "component", "hashes")
         .groupBy("tile").applyInArrow(lambda table: _joining_links(table, percent), "a binary, b binary")
     )
 

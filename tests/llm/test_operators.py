@@ -243,6 +243,18 @@ def test_mixture_meets_targets(docs, spark):
     assert mixing.mixture_shares(docs.limit(0)).count() == 0
 
 
+def test_quotas_of_many_sources_are_shared_out(spark):
+    """Every block of 20,000 sources lies in one of 16 shards of equal size."""
+    quotas = spark.range(20_000).select(F.when(F.col("id") > 0, F.concat(F.lit("s"), "id")).alias("source"), F.pmod("id", F.lit(5)).alias("quota"))
+    shares = mixing.split_quotas(quotas, 4, seed=1)
+    assert Counter({r["shard"]: r["n"] for r in shares.groupBy("shard").agg(F.sum("n").alias("n")).collect()}) == dict.fromkeys(range(16), 2500)
+    wrong = shares.groupBy("source").agg(F.sum("n").alias("n")).alias("a").join(quotas.filter("quota > 0").alias("b"), F.expr("a.source <=> b.source"), "full")
+    assert wrong.filter("not (n <=> quota)").count() == 0
+    large = spark.createDataFrame([("a", 3000), ("b", 1000)], "source string, quota int")
+    halves = {(r["source"], r["shard"]): r["n"] for r in mixing.split_quotas(large, 1, seed=1).collect()}
+    assert abs(halves["a", 0] - 1500) < 100 and halves["a", 0] + halves["b", 0] == 2000
+
+
 def test_packing_gives_back_every_token(docs, tokenizer):
     from tokenizers import Tokenizer
 
