@@ -19,8 +19,13 @@ MIN_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without letters and texts in none of the languages that the table labels."""
+    """Drop texts without letters and texts in none of the languages that the table labels.
+
+    A table without any label says nothing about languages, so all of its documents stay.
+    """
     filters = language_id.fit_language_filters(docs)
+    if not filters.languages:
+        return docs
     judged = language_id.identify_language(docs, filters)
     return judged.filter((judged["lang_pred"] != "und") & (judged["score"] >= MIN_LANGUAGE_SCORE)).select(*docs.columns)
 
