@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floodwatch.llm.columns import bind
 from floodwatch.llm.url_filter import bloom_filter, may_contain
 from floodwatch.session import materialize, shuffle_partitions
 
@@ -145,7 +146,9 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = docs.select(
         F.struct("*").alias("row"), F.col(id_col).alias("id"), F.sha2(normalised(F.col(text_col)), 256).alias("digest")
     )
-    suspect = may_contain(bloom_filter(dropped, "key"), F.xxhash64("id", "digest"))
+    bloom = bloom_filter(dropped, "key")
+    # Bound, so that a text is hashed once and not for every bit looked up.
+    suspect = bind(F.xxhash64("id", "digest"), lambda key: may_contain(bloom, key))
     same = F.col("id").eqNullSafe(F.col("dropped_id")) & (F.col("digest") == F.col("dropped_digest"))
     found = rows.filter(suspect).join(dropped, same, "left")
     kept = rows.filter(~suspect), found.filter("repeats is null"), found.filter("repeats").dropDuplicates(["id", "digest"])

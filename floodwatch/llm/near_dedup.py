@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floodwatch.llm.columns import bind
 from floodwatch.llm.components import connected_components
 from floodwatch.llm.url_filter import bloom_filter, may_contain
 from floodwatch.session import materialize
@@ -363,7 +364,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["node", "hashes"])
 
     bloom = bloom_filter(wanted, "text_key")
-    some = docs.filter(may_contain(bloom, F.col("text_key"))).alias("d")
+    some = docs.filter(bind(F.col("text_key"), lambda key: may_contain(bloom, key))).alias("d")
     same = (F.col("d.text_key") == F.col("w.text_key")) & F.col("d.id").eqNullSafe(F.col("w.id"))
     return some.join(wanted.alias("w"), same).select("w.node", "d.text").dropDuplicates(["node"]).mapInArrow(read, "node binary, hashes binary")
 
@@ -455,6 +456,7 @@ def drop_near_duplicates(
         "near-duplicates",
     )
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("key"))
-    suspect = may_contain(bloom_filter(dropped, "text_key"), F.col("key"))
+    bloom = bloom_filter(dropped, "text_key")
+    suspect = bind(F.col("key"), lambda key: may_contain(bloom, key))
     same = (F.col("key") == F.col("text_key")) & F.col("id").eqNullSafe(F.col("dropped_id"))
     return rows.filter(~suspect).unionByName(rows.filter(suspect).join(dropped, same, "left_anti")).select("row.*")
