@@ -7,6 +7,8 @@ apart from the materialised per-flow table that the skew-safe join reads twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from floodwatch.plans.catalogue import expand_port_catalogue, ingest_port_catalo
 from floodwatch.plans.records import valid_flow_records
 from floodwatch.schema import FEATURES
 from floodwatch.session import fresh_dir, materialize, read_table
+from floodwatch.sources import flow_store
 from floodwatch.sources.capture import parse_capture_lines
 from floodwatch.sources.live import parse_live_lines
 
@@ -49,6 +52,17 @@ def detection_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect.confusion_matrix(flag_ddos(spark, data_dir))
 
 
+def stored_flow_confusion(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """The default confusion matrix over records stored in buckets by flow.
+
+    The tables ``<name>_records`` and ``<name>_flows`` (default: a new name) stay for further
+    runs, which join them with :func:`floodwatch.sources.flow_store.stored_flow_rates` and shuffle no record.
+    """
+    name = name or f"flows_{uuid.uuid4().hex}"
+    flow_store.store_by_flow(valid_flow_records(spark, data_dir), name)
+    return detect.confusion_matrix(detect.flag_ddos(detect.score_records(flow_store.stored_flow_rates(spark, name))))
+
+
 def threshold_sweep_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion matrices at each standard cut-off, from one pass over the scores."""
     return detect.threshold_sweep(score_records(spark, data_dir), STANDARD_CUTOFFS)

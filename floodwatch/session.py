@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floodwatch.schema import TABLE_SCHEMAS
 
+# Folders that this process made for intermediate tables.
+_intermediates: list[str] = []
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``.
@@ -59,10 +62,23 @@ def materialize(df: DataFrame, purpose: str = "intermediate") -> DataFrame:
     gives the planner its real size for join planning.
     """
     path = fresh_dir(df.sparkSession, purpose)
+    _intermediates.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def remove_intermediates(spark: SparkSession) -> int:
+    """Delete the tables that :func:`materialize` wrote in this process; returns how many there were.
+
+    Call it when the results built on them are written: until then their rows are still read.
+    """
+    removed = 0
+    while _intermediates:
+        store, path = _hadoop(spark, _intermediates.pop())
+        removed += bool(store.delete(path, True))
+    return removed
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's configured shuffle parallelism."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -70,10 +86,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any file system Spark can reach."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    store, hpath = _hadoop(spark, path)
+    return bool(store.exists(hpath))
+
+
+def _hadoop(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path, as Hadoop's objects."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def open_store(uri: str) -> tuple[fs.FileSystem, str]:

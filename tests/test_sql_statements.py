@@ -55,6 +55,7 @@ CASES = {
     "score_records": (evaluation.score_records, evaluation_sql.SCORE_RECORDS_SQL),
     "flag_ddos": (evaluation.flag_ddos, evaluation_sql.FLAG_DDOS_SQL),
     "detection_confusion_matrix": (evaluation.detection_confusion_matrix, evaluation_sql.DETECTION_CONFUSION_MATRIX_SQL),
+    "stored_flow_confusion": (evaluation.stored_flow_confusion, evaluation_sql.DETECTION_CONFUSION_MATRIX_SQL),
     "threshold_sweep_confusion": (evaluation.threshold_sweep_confusion, evaluation_sql.THRESHOLD_SWEEP_CONFUSION_SQL),
     "detection_precision_recall": (evaluation.detection_precision_recall, evaluation_sql.DETECTION_PRECISION_RECALL_SQL),
     "confusion_by_target": (evaluation.confusion_by_target, evaluation_sql.CONFUSION_BY_TARGET_SQL),
