@@ -10,7 +10,7 @@ Links are confirmed in two passes, so that a group of n copies needs about n of
 not n squared: first each document with its most similar neighbour in every tree, then,
 between the components found so far, every pair of candidates that is left. Prefixes cannot
 part pages on one template from the true copies among them, so documents of crowded regions
-are also compared on their full sets, block by block, unless they are already linked.
+that are not linked yet are also joined on the rarest shingles of their full sets.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from floodwatch.llm.url_filter import bloom_filter, may_contain
 from floodwatch.session import materialize
 
 BINS, SKETCH, TREES, DEPTH = 64, 512, 16, 4
+#: Counters of shingles that tell rare ones from frequent ones.
+COUNTERS = 1 << 18
 _FACTORS = np.random.default_rng(11).integers(1 << 32, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 _PROBES = np.random.default_rng(12).integers(0, BINS, (48, BINS))
 
@@ -112,7 +114,7 @@ def forest_regions(nodes: DataFrame, region_rows: int) -> tuple[DataFrame, DataF
     ``region_rows`` nodes are doubled until the regions are small. So that no node of a crowded
     region is left alone by that, its nodes are also dealt out at random over pieces of
     about ``region_rows``, each with the smallest node in it. The second table has the nodes of
-    regions that were crowded at first, None if there are none.
+    regions that were crowded at first, once for each such region; None if there are none.
     """
     parts, depth, first_crowded = [], DEPTH, None
     keyed = nodes.select("node", "label", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
@@ -127,7 +129,7 @@ def forest_regions(nodes: DataFrame, region_rows: int) -> tuple[DataFrame, DataF
             break
         crowded = materialize(at_depth.join(large, "region"), "crowded-regions")
         if first_crowded is None:
-            first_crowded = crowded.select("node", "region")
+            first_crowded = crowded.select("node")
         pieces = F.ceil(F.col("n") / region_rows).cast("int")
         piece = F.when(F.col("node") == F.col("first"), F.sequence(F.lit(0), pieces - 1)).otherwise(
             F.array(F.pmod(F.xxhash64("node", "region"), pieces).cast("int"))
@@ -165,21 +167,27 @@ def region_pairs(members: DataFrame, percent: int, margin: float, all_pairs: boo
     border = percent / 100 - margin
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in _then_none(batches):
-            table = pa.Table.from_batches([b for b in (rest, batch) if b is not None]) if rest is not None or batch is not None else None
-            if table is None or not table.num_rows:
-                continue
-            table = table.combine_chunks()
-            region = table.column("region").to_numpy()
-            end = len(region) if batch is None else int(np.searchsorted(region, region[-1]))
-            rest = table.slice(end).to_batches()[0] if end < len(region) else None
-            if end:
-                yield _compare(table.slice(0, end), region[:end], border, percent, all_pairs)
+        for table in _whole_groups(batches, "region"):
+            yield _compare(table, table.column("region").to_numpy(), border, percent, all_pairs)
 
     return _by_region(members).mapInArrow(pairs, "a binary, b binary").distinct()
 
 
+def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Tables that end where a group does, from batches in the order of ``key``."""
+    rest = None
+    for batch in _then_none(batches):
+        table = pa.Table.from_batches([b for b in (rest, batch) if b is not None]) if rest is not None or batch is not None else None
+        if table is None or not table.num_rows:
+            continue
+        table = table.combine_chunks()
+        keys = table.column(key).to_numpy()
+        end = len(keys) if batch is None else int(np.searchsorted(keys, keys[-1]))
+        rest = table.slice(end).to_batches()[0] if end < len(keys) else None
+        if end:
+            yield table.slice(0, end)
+
+
 def _then_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
     yield from batches
     yield None
@@ -256,103 +264,121 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return with_both.select("a", "b", "left", "right").mapInArrow(check, "a binary, b binary")
 
 
-def shared_counts(sets: list[np.ndarray], few: int = 16) -> np.ndarray:
-    """Sizes of the intersections of all pairs of sets, as a square matrix (right above its diagonal)."""
-    n = len(sets)
-    row = np.repeat(np.arange(n), [len(s) for s in sets])
-    values = np.concatenate(sets)
-    order = np.argsort(values, kind="stable")
-    row, values = row[order], values[order]
-    start = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
-    times = np.diff(np.append(start, len(values)))
-    column = np.repeat(np.arange(len(start)), times)
-    often = np.repeat(times > few, times)
-    # Values of few sets are counted pair by pair, the others by matrix products.
-    common = np.zeros(n * n, np.float32)
-    rare_row, rare_column = row[~often], column[~often]
-    for step in range(1, few):
-        same = np.flatnonzero(rare_column[step:] == rare_column[:-step])
-        np.add.at(common, rare_row[same] * n + rare_row[same + step], np.float32(1))
-    common = common.reshape(n, n)
-    row, column = row[often], np.unique(column[often], return_inverse=True)[1]
-    for at in range(0, int(column.max(initial=-1)) + 1, 2048):
-        low, high = np.searchsorted(column, [at, at + 2048])
-        holds = np.zeros((n, 2048), np.float32)
-        holds[row[low:high], column[low:high] - at] = 1
-        common += holds @ holds.T
-    return common
-
-
-def _joining_links(table: pa.Table, percent: int) -> pa.Table:
-    """Links between the components in a table of full sets, as many as it takes to join them."""
-    sets = [np.frombuffer(s, np.uint64) for s in table.column("hashes").to_pylist()]
-    size = np.array([len(s) for s in sets])
-    component = np.unique(np.array(table.column("component").to_pylist(), dtype=object), return_inverse=True)[1]
-    common = shared_counts(sets)
-    linked = 100 * common.astype(np.float64) >= percent * (size[:, None] + size[None, :] - common)
-    i, j = np.nonzero(np.triu(linked & (component[:, None] != component[None, :]), 1))
-    root = list(range(len(size)))
-
-    def find(x: int) -> int:
-        while root[x] != x:
-            root[x] = root[root[x]]
-            x = root[x]
-        return x
-
-    kept = []
-    for k in np.unique(component[i] * len(size) + component[j], return_index=True)[1]:
-        x, y = find(component[i[k]]), find(component[j[k]])
-        if x != y:
-            root[x] = y
-            kept.append(k)
-    node = table.column("node").to_pylist()
-    return pa.table({"a": pa.array([node[x] for x in i[kept]], pa.binary()), "b": pa.array([node[x] for x in j[kept]], pa.binary())})
-
-
-def crowded_links(members: DataFrame, crowded: DataFrame, sets: DataFrame, percent: int, region_rows: int) -> DataFrame:
-    """Links (a, b) that join components of crowded regions, found on the full sets.
-
-    ``members`` has node, n_shingles and component. Regions that share nodes are one cluster.
-    Its nodes are dealt into blocks by size, and each large component has blocks of its own.
-    All pairs of blocks are compared that can hold a link between two components, so the
-    work grows with the square of a cluster only as far as its nodes are not linked.
+def _range_of(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - COUNTERS.bit_length() + 1)).astype(np.int64)
+
+
+def shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How many shingles the sets have in each of ``COUNTERS`` ranges of hashes."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for s in batch.column(0):
+                np.add.at(counts, _range_of(np.frombuffer(s.as_buffer(), np.uint64)), 1)
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], names=["at", "n"])
+
+    # At most one row for each counter comes to the driver.
+    total = sets.select("hashes").mapInArrow(tally, "at bigint, n bigint").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[total["at"]] = total["n"]
+    return counts
+
+
+def rarest_shingles(hashes: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of a set that any similar set must share one of, rarest first.
+
+    All sets order their shingles alike, so those before the first common one are in one set
+    only. The second array marks places early enough for the set to be the one of a pair that has
+    its first common shingle earlier.
     """
-    least = crowded.groupBy("node").agg(F.min("region").alias("low"))
-    joint = connected_components(
-        crowded.join(least, "node").filter("region != low").select(F.col("region").alias("a"), F.col("low").alias("b")).distinct()
-    )
-    cluster = F.coalesce(F.col("j.component"), F.col("l.low"))
-    placed = least.alias("l").join(joint.alias("j"), F.col("l.low") == F.col("j.node"), "left").select("l.node", cluster.alias("cluster"))
-    placed = materialize(placed.join(members.select("node", "n_shingles", "component"), "node"), "crowded-nodes")
-
-    half = max(1, region_rows // 2)
-    large = placed.groupBy("component").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= half).select("component", F.col("component").alias("own"))
-    # Sizes of linked sets differ by at most one class.
-    size_class = F.floor(F.log("n_shingles") / float(np.log(100 / min(percent, 99)) + 1e-9)).cast("int")
-    dealt = placed.join(large, "component", "left").withColumn("size_class", size_class)
-    groups = dealt.groupBy("cluster", "own", "size_class").agg(
-        F.ceil(F.greatest(F.count(F.lit(1)) / half, F.sum("n_shingles") / (1 << 20))).cast("int").alias("pieces")
-    )
-    groups = materialize(groups.withColumn("group", F.xxhash64("cluster", F.coalesce("own", F.lit(b"")), "size_class")), "crowded-groups")
-    blocks = groups.select("cluster", "own", "size_class", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"), F.xxhash64("group", "piece").alias("block"))
-    x, y = blocks.alias("x"), blocks.alias("y")
-    tiles = x.join(
-        y,
-        (F.col("x.cluster") == F.col("y.cluster")) & (F.col("x.block") <= F.col("y.block"))
-        & (F.abs(F.col("x.size_class") - F.col("y.size_class")) <= 1)
-        & ~F.coalesce(F.col("x.own") == F.col("y.own"), F.lit(False)),
-    ).select(F.xxhash64("x.block", "y.block").alias("tile"), F.array_distinct(F.array("x.block", "y.block")).alias("blocks"))
-    tiles = materialize(tiles.select("tile", F.explode("blocks").alias("block")), "crowded-tiles")
-
-    same = (F.col("d.cluster") == F.col("g.cluster")) & F.col("d.own").eqNullSafe(F.col("g.own")) & (F.col("d.size_class") == F.col("g.size_class"))
-    piece = F.pmod(F.xxhash64("d.node"), F.col("g.pieces")).cast("int")
-    in_block = dealt.alias("d").join(groups.alias("g"), same).select("d.node", "d.component", F.xxhash64("g.group", piece).alias("block"))
-    return (
-        in_block.join(sets, "node").join(tiles, "block").select("tile", "node", "component", "hashes")
-        .groupBy("tile").applyInArrow(lambda table: _joining_links(table, percent), "a binary, b binary")
+    n = len(hashes)
+    order = np.argsort(counts[_range_of(hashes)], kind="stable")[: n - (percent * n + 99) // 100 + 1]
+    place = np.arange(len(order))
+    return hashes[order], 2 * percent * place <= (100 - percent) * (n - place)
+
+
+def _rare_rows(members: DataFrame, sets: DataFrame, counts: np.ndarray, percent: int, tile_rows: int) -> DataFrame:
+    """A row for each set and each of its rarest shingles that another set may have."""
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = shared.value
+        for whole in batches:
+            for at in range(0, whole.num_rows, 500):
+                batch = whole.slice(at, 500)
+                parts = []
+                for row, s in enumerate(batch.column(2)):
+                    hashes = np.frombuffer(s.as_buffer(), np.uint64)
+                    rare, early = rarest_shingles(hashes, counts, percent)
+                    often = counts[_range_of(rare)]
+                    place = np.flatnonzero(often > 1)
+                    parts.append((np.full(len(place), row), rare[place].view(np.int64), np.full(len(place), len(hashes)), place, early[place], often[place] > tile_rows))
+                row, shingle, size, place, early, crowded = (np.concatenate(x) for x in zip(*parts))
+                at_row = pa.array(row)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(at_row), batch.column(1).take(at_row), *(pa.array(x) for x in (shingle, size, place, early, crowded))],
+                    names=["node", "component", "shingle", "size", "place", "early", "crowded"],
+                )
+
+    return members.select("node", F.xxhash64("component").alias("component")).join(sets, "node").select("node", "component", "hashes").mapInArrow(
+        spread, "node binary, component bigint, shingle bigint, size bigint, place bigint, early boolean, crowded boolean"
     )
 
 
+def _pairs_between_components(table: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of a tile whose sets can be similar if the tile's shingle is their first common one."""
+    tile, component, size, place, role = (table.column(c).to_numpy() for c in ("tile", "component", "size", "place", "role"))
+    node = table.column("node").combine_chunks()
+    new = (tile[1:] != tile[:-1]) | (component[1:] != component[:-1])
+    ends = np.append(np.flatnonzero(new) + 1, len(tile))
+    start = ends[np.searchsorted(ends, np.arange(len(tile)), side="right")]  # first row of the next component
+    times = np.searchsorted(tile, tile, side="right") - start
+    total = np.cumsum(times)
+    low = 0
+    while low < len(tile):
+        high = max(low + 1, int(np.searchsorted(total, (total[low - 1] if low else 0) + (1 << 21), side="right")))
+        i = np.repeat(np.arange(low, high), times[low:high])
+        j = np.arange(len(i)) - np.repeat(total[low:high] - times[low:high] - (total[low - 1] if low else 0), times[low:high]) + start[i]
+        common = np.minimum(size[i] - place[i], size[j] - place[j])
+        keep = (100 * common >= percent * (size[i] + size[j] - common)) & ((role[i] & 1 & role[j] >> 1) | (role[j] & 1 & role[i] >> 1)).astype(bool)
+        x, y = node.take(pa.array(i[keep])), node.take(pa.array(j[keep]))
+        yield pa.RecordBatch.from_arrays([x, y], names=["a", "b"])
+        low = high
+
+
+def crowded_links(members: DataFrame, sets: DataFrame, percent: int, tile_rows: int = 1 << 16) -> DataFrame:
+    """All links (a, b) between different components of ``members`` (node, component).
+
+    Similar sets share one of their rarest shingles, so sets are joined on those. What the
+    pages of a template have in common is frequent and comes late in their order, where it no
+    longer makes candidates. A shingle of more than ``tile_rows`` sets is dealt into tiles.
+    """
+    rows = materialize(_rare_rows(members, sets, shingle_counts(sets), percent, tile_rows), "rare-shingles")
+    sizes = rows.filter("crowded").groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.count_if("early").alias("n_early"))
+    sizes = materialize(sizes.filter(F.col("n") > tile_rows), "frequent-shingles")
+    role = F.when(F.col("early"), 3).otherwise(2)
+    tiles = rows.select("node", "component", "size", "place", F.col("shingle").alias("tile"), role.alias("role"))
+    if sizes.take(1):
+        down, across = F.ceil(F.col("n_early") / tile_rows), F.ceil(F.col("n") / tile_rows)
+        own = F.xxhash64("node")
+        as_early = F.transform(F.sequence(F.lit(0).cast("bigint"), across - 1), lambda x: F.struct(F.xxhash64("shingle", F.pmod(own, down), x).alias("tile"), F.lit(1).alias("role")))
+        as_any = F.transform(F.sequence(F.lit(0).cast("bigint"), down - 1), lambda x: F.struct(F.xxhash64("shingle", x, F.pmod(own, across)).alias("tile"), F.lit(2).alias("role")))
+        dealt = rows.join(sizes.filter("n_early > 0"), "shingle").select(
+            "node", "component", "size", "place", F.inline(F.when(F.col("early"), F.concat(as_early, as_any)).otherwise(as_any))
+        )
+        tiles = tiles.join(sizes.select(F.col("shingle").alias("tile")), "tile", "left_anti").unionByName(dealt)
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_groups(batches, "tile"):
+            yield from _pairs_between_components(table, percent)
+
+    in_order = tiles.repartition("tile").sortWithinPartitions("tile", "component")
+    found = in_order.mapInArrow(pairs, "a binary, b binary").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return confirm(materialize(found.distinct(), "candidate-pairs"), sets, percent)
+
+
 def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """Full shingle sets (node, hashes) of the wanted nodes, read again from one text of each."""
 
@@ -420,10 +446,10 @@ def near_duplicate_groups(
         links = links.union(more)
         labels = connected_components(links)
     if crowded is not None:
-        near = nodes.select("node", "id", "text_key", "n_shingles").join(crowded.select("node").distinct(), "node").join(labels, "node", "left")
+        near = nodes.select("node", "id", "text_key", "n_shingles").join(crowded.distinct(), "node").join(labels, "node", "left")
         near = materialize(near.withColumn("component", F.coalesce("component", "node")), "crowded-nodes")
         sets = materialize(_full_sets(keyed, near.select("node", "id", "text_key"), width), "full-sets")
-        last = materialize(crowded_links(near, crowded, sets, percent, region_rows), "links")
+        last = materialize(crowded_links(near.select("node", "component"), sets, percent), "links")
         if last.take(1):
             labels = connected_components(links.union(last))
 
