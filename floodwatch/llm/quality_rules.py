@@ -15,13 +15,13 @@ from floodwatch.llm.columns import bind
 
 SPACE = r"[\x20\x09-\x0D]+"
 
-#: Frequent function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "the of and to in is that for with was it on a be are this by from or as at have not "
-    "der die das und in zu den von mit ist nicht ein eine für auf im sich dem des "
-    "le la les de des du et en un une que qui dans est pour pas sur au avec il "
-    "el los las que y del se por con para una no su al lo"
-).split()
+#: Frequent function words by language code.
+STOP_WORDS = {
+    "en": "the of and to in is that for with was it on a be are this by from or as at have not",
+    "de": "der die das und in zu den von mit ist nicht ein eine für auf im sich dem des",
+    "fr": "le la les de des du et en un une que qui dans est pour pas sur au avec il",
+    "es": "el los las que y del se por con para una no su al lo",
+}
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,7 @@ def repeated_window_words(words: Column, width: int = 3) -> Column:
 
 def measures(text: Column) -> Column:
     """Struct of all measures of one text; null counts as empty."""
-    stop_words = F.array(*[F.lit(w) for w in dict.fromkeys(STOP_WORDS)])
+    stop_words = F.array(*[F.lit(w) for w in dict.fromkeys(" ".join(STOP_WORDS.values()).split())])
 
     def of_text(whole: Column) -> Column:
         words = F.filter(F.split(whole, SPACE), lambda w: w != "")
@@ -150,12 +150,22 @@ def compile_rules(m: Column, rules: tuple[Rule, ...] = DEFAULT_RULES) -> Column:
 
 
 def judge_quality(
-    docs: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    rules: tuple[Rule, ...] = DEFAULT_RULES,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    lang_col: str | None = None,
 ) -> DataFrame:
     """The id column, the struct ``measures`` and ``broken_rules`` of every row.
 
     A text is good when ``broken_rules`` is empty. Words are separated by ASCII white space;
-    null texts count as empty and have measures of 0.
+    null texts count as empty and have measures of 0. With ``lang_col`` the rule of stop words
+    holds only for texts whose stated language has a list of them. An empty table gives an
+    empty one.
     """
-    measured = docs.select(F.col(id_col), measures(F.col(text_col)).alias("measures"))
-    return measured.select(id_col, "measures", compile_rules(F.col("measures"), rules).alias("broken_rules"))
+    listed = F.lit(True) if lang_col is None else F.coalesce(F.col(lang_col).cast("string").isin(*STOP_WORDS), F.lit(False))
+    measured = docs.select(F.col(id_col), listed.alias("listed"), measures(F.col(text_col)).alias("measures"))
+    broken = compile_rules(F.col("measures"), rules)
+    return measured.select(
+        id_col, "measures", F.when(F.col("listed"), broken).otherwise(F.array_remove(broken, "stop_word_ratio")).alias("broken_rules")
+    )

@@ -50,7 +50,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     m = F.col("measures")
     failed = (m["n_words"] < 50) | (100 * m["n_repeat_words"] > 50 * m["n_words"])
-    return quality_rules.judge_quality(read_table(spark, data_dir, "documents")).select(
+    return quality_rules.judge_quality(read_table(spark, data_dir, "documents"), lang_col="lang").select(
         "doc_id", m["n_words"].alias("n_words"), m["word_chars"].alias("word_chars"), m["n_symbols"].alias("n_symbols"),
         m["n_dup_lines"].alias("n_dup_lines"), m["n_repeat_words"].alias("n_repeat_words"),
         failed.alias("base_failed"), (~failed & (F.size("broken_rules") == 0)).alias("kept"), "broken_rules",

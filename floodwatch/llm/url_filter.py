@@ -49,9 +49,11 @@ def bloom_filter(keys: DataFrame, key_col: str, bits_per_key: int = 12, max_byte
     blocks = int(min(max_bytes // 8, max(16, keys.count() * bits_per_key // 64 + 1)))
     set_bits = keys.groupBy(_block_of(F.col(key_col), blocks).alias("block")).agg(F.bit_or(_mask_of(F.col(key_col))).alias("bits"))
     dense = keys.sparkSession.range(blocks).join(set_bits, F.col("id") == F.col("block"), "left")
+    # A row for 4096 blocks each, so that no task holds the whole filter.
     in_order = F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits"))))
     text = F.array_join(F.transform(in_order, lambda b: F.lpad(F.hex(b["bits"]), 16, "0")), "")
-    return bytes(dense.agg(F.unhex(text)).first()[0])
+    parts = dense.groupBy(F.floor(F.col("id") / 4096).alias("part")).agg(F.unhex(text).alias("bits")).collect()
+    return b"".join(bytes(r["bits"]) for r in sorted(parts, key=lambda r: r["part"]))
 
 
 def may_contain(bloom: bytes, key: Column) -> Column:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
+import itertools
 import os
 import random
 import re
@@ -123,12 +124,37 @@ def test_near_duplicates_among_pages_on_one_template(spark):
     assert Counter((r["doc_id"], r["n_shingles"], r["component_id"]) for r in found) == want
 
 
+def test_links_on_rare_shingles_match_all_pairs(spark):
+    """Also where frequent shingles are dealt into tiles, and with sets of very different sizes."""
+    base = prose(50, 120).split()
+    texts = [" ".join(base[: 20 + i]) for i in range(100)]
+    texts += [" ".join([*base[:k], *prose(60 + k, 8).split(), *base[k + 8 :]]) for k in range(0, 100, 5)]
+    sets = {i.to_bytes(2): near_dedup.shingle_hashes(t, 3) for i, t in enumerate(texts)}
+    table = spark.createDataFrame([(k, bytearray(v.tobytes())) for k, v in sets.items()], "node binary, hashes binary")
+    members = table.select("node", F.when(F.hex("node") < "0030", F.lit(b"one")).otherwise(F.col("node")).alias("component"))
+    want = set()
+    for a, b in itertools.combinations(sets, 2):
+        common = len(np.intersect1d(sets[a], sets[b]))
+        if b >= b"\x00\x30" and 100 * common >= 85 * (len(sets[a]) + len(sets[b]) - common):
+            want.add((a, b))
+    assert len(want) > 200
+    for tile_rows in (1 << 16, 7):
+        found = near_dedup.crowded_links(members, table, 85, tile_rows).collect()
+        assert {(bytes(r["a"]), bytes(r["b"])) for r in found} == want
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 102), (101, 102)], "a bigint, b bigint")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
     assert found == {**{i: 0 for i in range(41)}, 100: 100, 101: 100, 102: 100}
 
 
+def test_stop_words_judge_only_languages_with_a_list(spark):
+    rows = [(i, " ".join(f"sana{k}" for k in range(100)), lang) for i, lang in enumerate(["en", "fi", None])]
+    found = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id int, text string, lang string"), lang_col="lang").collect()
+    assert {r["doc_id"]: r["broken_rules"] for r in found} == {0: ["stop_word_ratio"], 1: [], 2: []}
+
+
 def test_quality_measures_match_plain_python(docs):
     found = {r["doc_id"]: r["measures"] for r in quality_rules.judge_quality(docs).collect()}
     for i, text in [*pairs(docs), ]:
