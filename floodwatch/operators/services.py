@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from floodwatch.functions.ratios import percent
+from floodwatch.functions.ratios import percent, percent_of_total
 from floodwatch.schema import SERVICE_KEY
 
 
@@ -86,4 +86,4 @@ def unknown_services(counts: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def with_share(ranked: DataFrame) -> DataFrame:
     """Add each ranked service's share ``pct`` of the ranked total (bounded by the catalogue)."""
-    return ranked.withColumn("pct", percent(F.col("n"), F.sum("n").over(Window.partitionBy())))
+    return percent_of_total(ranked, "n")
