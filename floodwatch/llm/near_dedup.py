@@ -329,6 +329,8 @@ def _rare_rows(members: DataFrame, sets: DataFrame, counts: np.ndarray, percent:
 
 def _pairs_between_components(table: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs of a tile whose sets can be similar if the tile's shingle is their first common one."""
+    tile, role = table.column("tile").to_numpy(), table.column("role").to_numpy()
+    table = table.filter(pa.array(np.isin(tile, tile[role & 1 == 1])))  # the others have no pairs
     tile, component, size, place, role = (table.column(c).to_numpy() for c in ("tile", "component", "size", "place", "role"))
     node = table.column("node").combine_chunks()
     new = (tile[1:] != tile[:-1]) | (component[1:] != component[:-1])
