@@ -158,25 +158,28 @@ def batch_sink(path: str) -> Callable[[DataFrame, int], None]:
 def wait_for_rows(query: StreamingQuery, rows: int, extra_batches: int = 0, deadline_s: float = 300.0) -> None:
     """Block until ``query`` has read ``rows`` input rows, then ``extra_batches`` more batches.
 
-    For queries whose processing-time timers keep scheduling batches, where
+    It gives up when no batch ends for ``deadline_s`` seconds, however long all of them take. For queries whose processing-time timers keep scheduling batches, where
     ``processAllAvailable`` would not return.
     """
     import time
 
-    start, done_at = time.time(), None
+    moved, done_at = time.time(), None
     read: dict[int, int] = {}  # by batch id, since Spark only keeps the last batches' progress
-    while time.time() - start < deadline_s:
+    while time.time() - moved < deadline_s:
+        ended = len(read)
         if query.exception() is not None:
             raise query.exception()
         for p in query.recentProgress:
             read[p["batchId"]] = max(p["numInputRows"], read.get(p["batchId"], 0))
+        if len(read) > ended:
+            moved = time.time()
         last = max(read, default=-1)
         if sum(read.values()) >= rows and done_at is None:
             done_at = last
         if done_at is not None and last >= done_at + extra_batches:
             return
         time.sleep(0.1)
-    raise TimeoutError(f"streaming query did not read {rows} rows within {deadline_s} s")
+    raise TimeoutError(f"streaming query did not read {rows} rows: no batch ended for {deadline_s} s")
 
 
 def start_query(
@@ -277,17 +280,16 @@ IDLE_OUTPUT_SCHEMA = (
     "packets long, bytes long, duration double, rate double, "
     "total_packets long, total_bytes long, total_duration double, is_idle boolean"
 )
-IDLE_STATE_SCHEMA = (
-    "packets long, bytes long, duration double, rate double, "
-    "total_packets long, total_bytes long, total_duration double, "
-    "o_has_stime boolean, o_stime long, o_has_seq boolean, o_seq long, o_arrival long, o_line long, idle boolean"
-)
+# All flows of a bucket, as an Arrow stream.
+IDLE_STATE_SCHEMA = "flows binary"
 _ORDER = ["o_has_stime", "o_stime", "o_has_seq", "o_seq", "o_arrival", "o_line"]
 _PARTIAL_SCHEMA = IDLE_OUTPUT_SCHEMA.removesuffix(", is_idle boolean") + (
     ", o_has_stime boolean, o_stime long, o_has_seq boolean, o_seq long, o_arrival long, o_line long"
 )
 _ARROW_TYPES = {"string": pa.string(), "long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}
 _PARTIAL_ARROW = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, _PARTIAL_SCHEMA.split(", "))])
+# What a bucket remembers of a flow: also whether it is idle, and when it becomes so.
+_STORED_ARROW = _PARTIAL_ARROW.append(pa.field("is_idle", pa.bool_())).append(pa.field("due", pa.int64()))
 
 
 def _with_order_columns(records: DataFrame) -> DataFrame:
@@ -315,33 +317,37 @@ def _partial_flows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_pandas(_joined_flows(pd.concat(parts)), schema=_PARTIAL_ARROW, preserve_index=False)
 
 
-def _joined_flows(rows: pd.DataFrame) -> pd.DataFrame:
+def _joined_flows(rows: pd.DataFrame, sums: list[str] = TOTALS) -> pd.DataFrame:
     rows = rows.sort_values(_ORDER, kind="stable").reset_index(drop=True)
-    sums = rows.groupby(FLOW_KEY, dropna=False)[TOTALS].transform("sum")
+    added = rows.groupby(FLOW_KEY, dropna=False)[sums].transform("sum")
     latest = ~rows.duplicated(FLOW_KEY, keep="last")
-    return rows.assign(**{c: sums[c] for c in TOTALS})[latest][_PARTIAL_ARROW.names]
+    return rows.assign(**{c: added[c] for c in sums})[latest]
+
+
+def _stored(flows: pd.DataFrame) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, _STORED_ARROW, options=pa.ipc.IpcWriteOptions(compression="lz4")) as writer:
+        writer.write_table(pa.Table.from_pandas(flows, schema=_STORED_ARROW, preserve_index=False))
+    return sink.getvalue().to_pybytes()
 
 
 def _idle_update(timeout_ms: int):
-    def update(key: tuple, batches, state: GroupState):
-        if state.hasTimedOut:
-            old = state.get
-            (p, b, d, r, tp, tb, td, *order, idle) = old
-            state.update((p, b, d, r, tp, tb, td, *order, True))
-            yield pd.DataFrame([(*key, 0, 0, 0.0, 0.0, tp, tb, td, True)], columns=_IDLE_COLS)
-            return
-        rows = _joined_flows(pd.concat(batches)).iloc[0]
-        tp, tb, td = int(rows["total_packets"]), int(rows["total_bytes"]), float(rows["total_duration"])
-        order = tuple(rows[c].item() if hasattr(rows[c], "item") else rows[c] for c in _ORDER)
-        latest = (int(rows["packets"]), int(rows["bytes"]), float(rows["duration"]), float(rows["rate"]))
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        now = state.getCurrentProcessingTimeMs()
+        rows = [] if state.hasTimedOut else [b.assign(is_idle=False, due=now + timeout_ms, fresh=1) for b in batches]
         if state.exists:
-            (p, b, d, r, old_packets, old_bytes, old_duration, *old_order, _idle) = state.get
-            tp, tb, td = tp + old_packets, tb + old_bytes, td + old_duration
-            if tuple(old_order) >= order:
-                order, latest = tuple(old_order), (p, b, d, r)
-        state.update((*latest, tp, tb, td, *order, False))
-        state.setTimeoutDuration(timeout_ms)
-        yield pd.DataFrame([(*key, *latest, tp, tb, td, False)], columns=_IDLE_COLS)
+            # Last, so that of equally late records the one seen first stays the latest.
+            rows.append(pa.ipc.open_stream(bytes(state.get[0])).read_pandas().assign(fresh=0))
+        flows = _joined_flows(pd.concat(rows), [*TOTALS, "fresh"])
+        fresh = flows["fresh"] > 0
+        gone = ~fresh & ~flows["is_idle"] & (flows["due"] < now)
+        flows = flows.assign(is_idle=~fresh & (flows["is_idle"] | gone), due=flows["due"].where(~fresh, now + timeout_ms))
+        state.update((_stored(flows),))
+        waiting = flows["due"][~flows["is_idle"]]
+        if len(waiting):
+            state.setTimeoutDuration(max(1, int(waiting.min()) - now))
+        changed = flows[fresh | gone]
+        yield changed.assign(**{c: changed[c].where(~changed["is_idle"], 0) for c in LATEST})[_IDLE_COLS]
 
     return update
 
@@ -349,7 +355,7 @@ def _idle_update(timeout_ms: int):
 _IDLE_COLS = [c.split()[0] for c in IDLE_OUTPUT_SCHEMA.split(", ")]
 
 
-def flow_state_with_idle(records: DataFrame, timeout_ms: int = 1) -> DataFrame:
+def flow_state_with_idle(records: DataFrame, timeout_ms: int = 1, buckets: int = 256) -> DataFrame:
     """Flow state rows, plus one row when a known flow receives nothing in a batch.
 
     An idle row keeps the flow's totals and resets its latest values to 0, so it can be
@@ -357,9 +363,15 @@ def flow_state_with_idle(records: DataFrame, timeout_ms: int = 1) -> DataFrame:
     same until the flow's next record. Each task first adds up its records of a flow, so a
     busy flow is one row per task, not one per record. Uses ``applyInPandasWithState`` with a
     processing-time timeout, so run it with a processing-time trigger.
+
+    Flows are dealt by a hash to ``buckets``, whose state is updated in one Python call each: a
+    call per flow would take some 20 ms. A bucket's state is rewritten when one of its flows changes,
+    so feeds with more than some ten thousand flows per bucket call for more buckets. A query
+    restarted from a checkpoint must keep their number.
     """
     keyed = _with_order_columns(records).mapInArrow(_partial_flows, _PARTIAL_SCHEMA)
-    return keyed.groupBy(*FLOW_KEY).applyInPandasWithState(
+    dealt = keyed.withColumn("bucket", F.pmod(F.xxhash64(*FLOW_KEY), F.lit(buckets)))
+    return dealt.groupBy("bucket").applyInPandasWithState(
         _idle_update(timeout_ms),
         IDLE_OUTPUT_SCHEMA,
         IDLE_STATE_SCHEMA,

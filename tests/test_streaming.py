@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from floodwatch.schema import FLOW_KEY
@@ -82,3 +84,40 @@ def test_idle_flow_is_rescored_once(spark):
     assert score == pytest.approx(0.645091, abs=1e-6)
     busy = [b for b in got if any(not v[3] for v in b.values())]
     check([{k: v[:3] for k, v in b.items() if not v[3]} for b in busy])
+
+
+def test_many_idle_flows_take_few_python_calls(spark):
+    landing, sink, ck = (fresh_dir(spark, p) for p in ("m_land", "m_sink", "m_ck"))
+    flows = 20_000
+    # Made-up feed: every flow has one record, told apart by its source port.
+    fields = fields_of(HAND_ROWS[0], 1, labelled=False)
+    line = render(["@" if i == 4 else f for i, f in enumerate(fields)])
+    rows = spark.range(flows).selectExpr("id AS line_id", "timestamp'2018-06-04 08:00:00' AS arrival_time", f"replace('{line}', '@', id) AS value")
+    rows.coalesce(1).write.parquet(f"{landing}/0000")
+    q = live.start_idle_detection(live.read_live_files(spark, f"{landing}/*", 1), sink, ck, trigger={"processingTime": "200 milliseconds"})
+    try:
+        live.wait_for_rows(q, flows, extra_batches=1, deadline_s=40)
+    finally:
+        q.stop()
+    got = live.read_batches(spark, sink).groupBy("is_idle").count().collect()
+    assert {r["is_idle"]: r["count"] for r in got} == {False: flows, True: flows}
+
+
+class SlowQuery:
+    """Ends a batch of one row every 0.3 seconds."""
+
+    def __init__(self):
+        self.start = time.time()
+
+    def exception(self):
+        return None
+
+    @property
+    def recentProgress(self):
+        return [{"batchId": i, "numInputRows": 1} for i in range(int((time.time() - self.start) / 0.3))]
+
+
+def test_waiting_ends_only_when_batches_stop():
+    live.wait_for_rows(SlowQuery(), 5, deadline_s=1)
+    with pytest.raises(TimeoutError):
+        live.wait_for_rows(type("Stopped", (), {"exception": lambda self: None, "recentProgress": []})(), 1, deadline_s=0.5)
