@@ -16,6 +16,16 @@ from floodwatch.operators.detect import score_records
 
 INPUTS = ["packets", "bytes", "duration", "rate", "byte_rate", "flow_rate", "flow_byte_rate", "src_port", "dst_port", "udp", "score"]
 
+# The forest keeps several hundred bytes per record, a count for every tree among them, so a task gets no more records than this.
+TASK_RECORDS = 200_000
+
+
+def _spread(records: DataFrame, total: int, limit: int = TASK_RECORDS) -> DataFrame:
+    """``records``, dealt evenly to tasks of about ``limit`` rows if there are more than that in all."""
+    if total <= limit:
+        return records
+    return records.repartition(max(-(-total // limit), records.sparkSession.sparkContext.defaultParallelism))
+
 
 def _with_inputs(rated: DataFrame) -> DataFrame:
     return score_records(rated).withColumn("udp", (F.col("protocol") == "udp").cast("double"))
@@ -32,7 +42,7 @@ def fit_detector(rated: DataFrame, trees: int = 100, depth: int = 6, seed: int =
     forest = RandomForestClassifier(
         labelCol="label", weightCol="weight", numTrees=trees, maxDepth=depth, minInstancesPerNode=5, seed=seed
     )
-    return Pipeline(stages=[VectorAssembler(inputCols=INPUTS, outputCol="features"), forest]).fit(train)
+    return Pipeline(stages=[VectorAssembler(inputCols=INPUTS, outputCol="features"), forest]).fit(_spread(train, total))
 
 
 def apply_detector(rated: DataFrame, model: PipelineModel) -> DataFrame:

@@ -59,6 +59,13 @@ def test_detector_needs_both_classes(spark):
         learned.fit_detector(rated)
 
 
+def test_large_training_sets_are_spread_over_more_tasks(spark):
+    records = spark.range(0, 10_000, 1, 1)
+    tasks = learned._spread(records, 10_000, limit=100).rdd.glom().map(len).collect()
+    assert len(tasks) == 100 and sum(tasks) == 10_000 and max(tasks) <= 110
+    assert learned._spread(records, 10_000).rdd.getNumPartitions() == 1
+
+
 def ranking_quality(rows, score) -> float:
     """Chance that a random attack outranks a random legitimate record; ties count half."""
     attacks = [r[score] for r in rows if r["is_ddos"]]
